@@ -1,0 +1,121 @@
+"""Result tables on shared storage: append per batch, read, reset.
+
+A result table is a folder ``root`` holding generations, ``root/generation=G``, each a set
+of committed batches ``batch_id=B``. Readers see the newest generation only. A reset
+starts an empty generation and reports how many rows the previous one held, so nothing
+is ever deleted and a reader never sees a half-emptied table. A batch is written to a
+staging folder first and committed with one rename; a replayed batch whose id is already
+committed is skipped, which makes stream sinks built on it exactly-once.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def generations(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("generation="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def current_generation(spark: SparkSession, root: str) -> int | None:
+    gens = generations(spark, root)
+    return gens[-1] if gens else None
+
+
+def _generation_path(root: str, gen: int) -> str:
+    return f"{root.rstrip('/')}/generation={gen}"
+
+
+def read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of the newest generation (an empty DataFrame when the table does not exist)."""
+    gen = current_generation(spark, root)
+    if gen is None:
+        return spark.createDataFrame([], schema)
+    path = _generation_path(root, gen)
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return df.select(*[f.name for f in schema.fields])
+
+
+def create(spark: SparkSession, root: str, schema: T.StructType) -> None:
+    """Create the table empty if it does not exist."""
+    if current_generation(spark, root) is None:
+        _start_generation(spark, root, 0, schema)
+
+
+def _start_generation(spark: SparkSession, root: str, gen: int, schema: T.StructType) -> None:
+    empty = spark.createDataFrame([], schema).coalesce(1)
+    empty.write.mode("errorifexists").parquet(f"{_generation_path(root, gen)}/batch_id=-1")
+
+
+def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    gen = current_generation(spark, root)
+    return gen is not None and exists(spark, f"{_generation_path(root, gen)}/batch_id={batch_id}")
+
+
+def append(spark: SparkSession, df: DataFrame, root: str, batch_id: int, schema: T.StructType) -> bool:
+    """Commit ``df`` as batch ``batch_id`` of the current generation.
+
+    Returns False, writing nothing, when that batch id is already committed.
+    """
+    create(spark, root, schema)
+    gen = current_generation(spark, root)
+    target = f"{_generation_path(root, gen)}/batch_id={batch_id}"
+    if exists(spark, target):
+        return False
+    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(staging)
+    fs, src = _fs(spark, staging)
+    if not fs.rename(src, _path(spark, target)):
+        raise RuntimeError(f"could not commit batch {batch_id} of {root}")
+    return True
+
+
+def overwrite(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType) -> int:
+    """Replace the table's rows by ``df`` as a new generation; returns that generation.
+
+    Readers switch to the new rows at once, when the new generation folder appears.
+    """
+    gen = (current_generation(spark, root) or 0) + 1
+    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{staging}/batch_id=0")
+    fs, src = _fs(spark, staging)
+    if not fs.rename(src, _path(spark, _generation_path(root, gen))):
+        raise RuntimeError(f"could not publish generation {gen} of {root}")
+    return gen
+
+
+def reset(spark: SparkSession, root: str, schema: T.StructType) -> int:
+    """Empty the table and return how many rows it held (0 when it did not exist)."""
+    gen = current_generation(spark, root)
+    if gen is None:
+        _start_generation(spark, root, 0, schema)
+        return 0
+    removed = read(spark, root, schema).count()
+    _start_generation(spark, root, gen + 1, schema)
+    return removed
