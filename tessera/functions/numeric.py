@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 
 def dot_literal(vec: Column, weights: Sequence[float], bias: float) -> Column:
-    """``weights · vec + bias`` with the weights inlined as constants.
+    """``weights · vec + bias`` with the weights inlined as one constant array.
 
-    Written as plain arithmetic so that it stays inside whole-stage code generation.
+    The products are summed left to right, starting from 0; the bias is added last.
     """
-    terms = [vec.getItem(i).cast("double") * F.lit(float(w)) for i, w in enumerate(weights)]
-    total = F.lit(float(bias))
-    for t in terms:
-        total = total + t
-    return total
+    w = F.lit([float(x) for x in weights])
+    products = F.zip_with(vec, w, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x) + F.lit(float(bias))
 
 
 def logsumexp3(z0: Column, z1: Column, z2: Column) -> Column:
