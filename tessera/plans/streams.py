@@ -20,3 +20,56 @@ def frame_stream_ingest_deduped(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "frame-ingest-deduped")
     return sf.ingest_table(spark, table_path(folder, "frame_messages"), f"{work}/counts", f"{work}/checkpoint",
                            deduped=True, reject_root=f"{work}/rejects")
+
+
+def _resolver(spark: SparkSession, folder: str, extra_decisions: str | None = None):
+    from functools import reduce
+
+    from tessera.operators.models import HEAD_COLUMNS
+    from tessera.sources.tables import read_table
+    from tessera.streaming.reviews import ChampionResolver
+
+    def heads():
+        return read_table(spark, folder, "model_heads", *HEAD_COLUMNS)
+
+    def decisions():
+        log = read_table(spark, folder, "promotion_log", "timestamp", "model_version", "status")
+        if extra_decisions and result_tables_exists(spark, extra_decisions):
+            more = spark.read.parquet(extra_decisions).select("timestamp", "model_version", "status")
+            return reduce(lambda a, b: a.unionByName(b), [log, more])
+        return log
+
+    return ChampionResolver(heads, decisions)
+
+
+def result_tables_exists(spark: SparkSession, path: str) -> bool:
+    from tessera.sources import result_tables
+    return result_tables.exists(spark, path)
+
+
+def _score_topic(spark: SparkSession, folder: str, work: str, extra_decisions: str | None = None) -> DataFrame:
+    from tessera.sources import result_tables
+    from tessera.sources.topics import table_stream
+    from tessera.streaming.reviews import SCORED, ScoringSink, run_with_idle_stop, start_scoring
+
+    sink = ScoringSink(f"{work}/results", _resolver(spark, folder, extra_decisions))
+    query = start_scoring(table_stream(spark, table_path(folder, "review_messages")), sink, f"{work}/checkpoint")
+    run_with_idle_stop(query, sink)
+    return result_tables.read(spark, f"{work}/results", SCORED)
+
+
+def review_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the review topic, labelling every message with the champion of its batch."""
+    return _score_topic(spark, folder, run_folder(spark, "review-scoring"))
+
+
+def review_stream_hot_swap(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the review topic while decisions may be appended to a log below the run folder.
+
+    Every micro-batch looks the champion up again, so a promotion written to that log
+    (or to the promotion table) before a batch starts is used by that batch.
+    """
+    work = run_folder(spark, "review-hot-swap")
+    scored = _score_topic(spark, folder, work, extra_decisions=f"{work}/decisions")
+    return scored.select("partition", "offset", "model_version", *[c for c in scored.columns
+                                                                     if c not in ("partition", "offset", "id", "text", "model_version")])
