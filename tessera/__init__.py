@@ -11,3 +11,16 @@ the work; Python runs on executors only around caller-supplied models and codecs
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value, so executors need not
+    have it installed (Arrow UDFs and the trainer's chunk steps use it)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -140,3 +140,9 @@ def vehicle_dashboard(spark: SparkSession, folder: str, n: int = RECENT_ROWS) ->
             "freshness", None, ["records", "recent_records", "last_update_epoch"]),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def reset_table(spark: SparkSession, root: str, schema=COUNT_TABLE) -> DataFrame:
+    """Empty the result table at ``root`` (created empty if missing); one row: ``removed``."""
+    removed = result_tables.reset(spark, root, schema)
+    return spark.createDataFrame([(removed,)], "removed bigint")

@@ -116,3 +116,24 @@ def video_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("motorbike_count").alias("motorbike_count"),
         F.count(F.lit(1)).alias("frames_processed"),
     )
+
+
+def object_detection(spark: SparkSession, folder: str, detector_factory=None) -> DataFrame:
+    """Objects detected on every sampled readable frame: class id, confidence and corners.
+
+    With ``detector_factory`` the caller's detector runs on the executors; without one,
+    the detector output recorded in ``frame_boxes`` is used for the sampled frames.
+    """
+    from tessera.operators import media
+
+    frames = published_frames(spark, folder)
+    if detector_factory is not None:
+        return media.detect_objects(frames, detector_factory)
+    return media.recorded_detections(frames, read_table(spark, folder, "frame_boxes"))
+
+
+def frame_thumbnail(spark: SparkSession, folder: str, codec_factory=None) -> DataFrame:
+    """Every sampled readable frame as a 320 × 240 JPEG thumbnail at quality 70."""
+    from tessera.operators import media
+
+    return media.thumbnails(published_frames(spark, folder), codec_factory or media.available_codec)
