@@ -178,6 +178,7 @@ def encode_frame_value() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
 
 
+CORRUPT = "_corrupt_record"
 _RAW_DETECTION = "array<struct<type:string,confidence:string,bbox:string>>"
 _INT_TEXT = "^-?[0-9]+$"
 
@@ -195,11 +196,12 @@ def decode_frame_fields(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) ->
     JSON object gives null in every field.
     """
     fields = list(fields)
-    raw_schema = ", ".join(f"{f} string" for f in fields)
-    parsed = F.from_json(text, raw_schema)
-    out: dict[str, Column] = {"_parsed": parsed}
+    raw_schema = ", ".join(f"{f} string" for f in [*fields, CORRUPT])
+    parsed = F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": CORRUPT})
+    is_object = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    out: dict[str, Column] = {"_parsed": F.when(is_object, parsed)}
     for f in fields:
-        raw = parsed[f]
+        raw = F.when(is_object, parsed[f])
         if f == "video_id" or f == "frame_base64":
             out[f] = raw
         elif f in ("frame_number", "total_vehicles"):
