@@ -146,3 +146,81 @@ def reset_table(spark: SparkSession, root: str, schema=COUNT_TABLE) -> DataFrame
     """Empty the result table at ``root`` (created empty if missing); one row: ``removed``."""
     removed = result_tables.reset(spark, root, schema)
     return spark.createDataFrame([(removed,)], "removed bigint")
+
+
+# --------------------------------------------------------------------------- SQL statements
+# What the jobs above return, written as SQL over the tables (one view per table name);
+# the test suite runs them with DuckDB and compares.
+
+_VALUES = "capture_time, car_count, bus_count, truck_count, motorbike_count, total_vehicles"
+_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in ["video_id", "frame_number", *_VALUES.split(", ")])
+_RECENT = f"""
+recent AS (
+  SELECT row_number() OVER (ORDER BY processed_at DESC, {_TIES})::INT AS seq, *
+  FROM frame_counts QUALIFY seq <= 500)"""
+
+ROWS_AND_VEHICLES_PER_CAMERA_SQL = """
+SELECT video_id, count(*)::BIGINT AS frames, sum(total_vehicles)::BIGINT AS vehicles
+FROM frame_counts GROUP BY video_id
+"""
+
+CLASS_SUMS_PER_CAMERA_SQL = """
+SELECT video_id, coalesce(sum(total_vehicles), 0)::BIGINT AS total_vehicles,
+  coalesce(sum(car_count), 0)::BIGINT AS car_count, coalesce(sum(bus_count), 0)::BIGINT AS bus_count,
+  coalesce(sum(truck_count), 0)::BIGINT AS truck_count,
+  coalesce(sum(motorbike_count), 0)::BIGINT AS motorbike_count, count(frame_number)::BIGINT AS frames_processed
+FROM {rows} WHERE video_id IS NOT NULL GROUP BY video_id
+"""
+
+WHOLE_TABLE_CLASS_SUMS_PER_CAMERA_SQL = CLASS_SUMS_PER_CAMERA_SQL.format(rows="frame_counts")
+
+FRAMES_STORED_TWICE_SQL = f"""
+SELECT video_id, frame_number, count(*)::BIGINT AS copies, min(processed_at) AS first_processed_at,
+  max(processed_at) AS last_processed_at, count(DISTINCT ({_VALUES}))::BIGINT AS variants
+FROM frame_counts WHERE video_id IS NOT NULL AND frame_number IS NOT NULL
+GROUP BY video_id, frame_number HAVING count(*) >= 2
+"""
+
+EARLIEST_COPY_PER_FRAME_SQL = f"""
+SELECT video_id, frame_number, {_VALUES}, processed_at FROM frame_counts
+WHERE video_id IS NOT NULL AND frame_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY video_id, frame_number
+  ORDER BY processed_at, {", ".join(c + " ASC NULLS FIRST" for c in _VALUES.split(", "))}) = 1
+"""
+
+MOST_RECENT_ROWS_SQL = f"WITH {_RECENT} SELECT * FROM recent"
+
+RECENT_HEADLINE_TOTALS_SQL = f"""
+WITH {_RECENT}
+SELECT coalesce(sum(total_vehicles), 0)::BIGINT AS total_vehicles, coalesce(sum(car_count), 0)::BIGINT AS cars,
+  coalesce(sum(bus_count), 0)::BIGINT AS buses, coalesce(sum(truck_count), 0)::BIGINT AS trucks,
+  coalesce(sum(motorbike_count), 0)::BIGINT AS motorbikes
+FROM recent
+"""
+
+RECENT_CLASS_SHARES_SQL = f"""
+WITH {_RECENT},
+sums AS (SELECT 'car' AS vehicle_class, coalesce(sum(car_count), 0)::BIGINT AS vehicles FROM recent
+  UNION ALL SELECT 'bus', coalesce(sum(bus_count), 0)::BIGINT FROM recent
+  UNION ALL SELECT 'truck', coalesce(sum(truck_count), 0)::BIGINT FROM recent
+  UNION ALL SELECT 'motorbike', coalesce(sum(motorbike_count), 0)::BIGINT FROM recent)
+SELECT vehicle_class, vehicles,
+  CASE WHEN sum(vehicles) OVER () = 0 THEN NULL ELSE vehicles / sum(vehicles) OVER () END AS share
+FROM sums
+"""
+
+RECENT_CLASS_SUMS_PER_CAMERA_SQL = f"WITH {_RECENT} " + CLASS_SUMS_PER_CAMERA_SQL.format(rows="recent")
+
+RECENT_TIMELINE_SQL = f"""
+WITH {_RECENT}
+SELECT row_number() OVER (ORDER BY processed_at ASC NULLS FIRST, {_TIES})::INT AS seq, processed_at,
+  car_count, bus_count, truck_count, motorbike_count
+FROM recent
+"""
+
+RECENT_PREVIEW_SQL = f"WITH {_RECENT} SELECT * FROM recent WHERE seq <= 100"
+
+TABLE_SIZE_AND_FRESHNESS_SQL = """
+SELECT count(*)::BIGINT AS records, least(count(*), 500)::BIGINT AS recent_records, max(processed_at) AS last_update
+FROM frame_counts
+"""

@@ -70,3 +70,65 @@ def write_prepared(spark: SparkSession, folder: str, out: str, rate: float = TRA
     ds.summary(rows, rate, seed).coalesce(1).write.mode("errorifexists").json(paths["metadata"])
     ds.quarantine(rows).write.mode("errorifexists").json(paths["rejected"])
     return paths
+
+
+# --------------------------------------------------------------------------- SQL statements
+# What the jobs above return, written as SQL over the tables (one view per table name);
+# the test suite runs them with DuckDB and compares.
+
+_ASPECTS = ["price", "shipping", "outlook", "quality", "size", "shop_service", "general", "others"]
+_WS = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+       "\\x{202F}\\x{205F}\\x{3000}]")
+_MISSING = "'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'"
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _class(col: str) -> str:
+    num = f"TRY_CAST({_strip(col)} AS DECIMAL(38,18))"
+    return (f"CASE WHEN {num} IS NULL THEN NULL WHEN trunc({num}) = -1 THEN 0 WHEN trunc({num}) = 0 THEN 1 "
+            f"WHEN trunc({num}) IN (1, 2) THEN 2 ELSE 1 END")
+
+
+_TEXT = (f"CASE WHEN review IS NULL OR review IN ({_MISSING}) OR length({_strip('review')}) = 0 THEN NULL "
+         f"ELSE {_strip('review')} END")
+_ROWS = ("rows AS (SELECT row_id, split, " + ", ".join(f"{a} AS raw_{a}" for a in _ASPECTS) + f", {_TEXT} AS text, "
+         + ", ".join(f"({_class(a)})::INT AS {a}" for a in _ASPECTS) + " FROM labelled_reviews), "
+         "checked AS (SELECT *, text IS NOT NULL AND " + " AND ".join(f"{a} IS NOT NULL" for a in _ASPECTS)
+         + " AS valid FROM rows)")
+_SAMPLED = (_ROWS + ", candidates AS (SELECT * FROM checked WHERE valid AND split = 'train'), "
+            "sampled AS (SELECT * FROM candidates QUALIFY row_number() OVER (ORDER BY md5('42:' || row_id), row_id) "
+            "<= (SELECT floor(count(*) * 0.1) FROM candidates))")
+
+STRIPPED_REVIEW_TEXT_SQL = f"WITH {_ROWS} SELECT row_id, split, text FROM checked WHERE text IS NOT NULL"
+
+LABEL_CLASS_IDS_SQL = "SELECT row_id, " + ", ".join(f"({_class(a)})::INT AS {a}" for a in _ASPECTS) + \
+    " FROM labelled_reviews"
+
+TRAINING_SAMPLE_ROW_IDS_SQL = f"WITH {_SAMPLED} SELECT row_id FROM sampled"
+
+PREPARED_DATASET_SQL = (f"WITH {_SAMPLED} SELECT row_id, split, text, {', '.join(_ASPECTS)} FROM sampled "
+                        f"UNION ALL SELECT row_id, split, text, {', '.join(_ASPECTS)} FROM checked "
+                        "WHERE valid AND split = 'val'")
+
+LEFT_OUT_ROWS_SQL = (f"WITH {_ROWS} SELECT row_id, split, "
+                     "CASE WHEN text IS NULL THEN 'empty_text' ELSE 'bad_label' END AS reason, "
+                     "CASE WHEN text IS NULL THEN NULL ELSE coalesce("
+                     + ", ".join(f"CASE WHEN {a} IS NULL THEN '{a}' END" for a in _ASPECTS) + ") END AS aspect, "
+                     "CASE WHEN text IS NULL THEN NULL "
+                     + " ".join(f"WHEN {a} IS NULL THEN raw_{a}" for a in _ASPECTS)
+                     + " END AS raw FROM checked WHERE NOT valid")
+
+PREPARED_DATASET_COUNTS_SQL = (
+    f"WITH {_ROWS} SELECT count(*) FILTER (WHERE split = 'train')::BIGINT AS train_loaded, "
+    "count(*) FILTER (WHERE split = 'train' AND valid)::BIGINT AS train_valid, "
+    "count(*) FILTER (WHERE split = 'val')::BIGINT AS val_loaded, "
+    "count(*) FILTER (WHERE split = 'val' AND valid)::BIGINT AS val_valid, "
+    "floor(count(*) FILTER (WHERE split = 'train' AND valid) * 0.1)::BIGINT AS train_samples, "
+    "count(*) FILTER (WHERE split = 'val' AND valid)::BIGINT AS val_samples, "
+    "(floor(count(*) FILTER (WHERE split = 'train' AND valid) * 0.1) "
+    "+ count(*) FILTER (WHERE split = 'val' AND valid))::BIGINT AS total_samples, "
+    "['price', 'shipping', 'outlook', 'quality', 'size', 'shop_service', 'general', 'others'] AS aspects "
+    "FROM checked")

@@ -141,3 +141,24 @@ def multi_aspect_loss(spark: SparkSession, folder: str, model_version: str | Non
         raise ValueError(f"split {split!r} has no examples")
     return mt.mean_loss(ex, model).select(
         F.lit(model.version).alias("model_version"), F.lit(split).alias("split"), "pairs", "loss")
+
+
+# --------------------------------------------------------------------------- SQL statements
+# What the jobs above return, written as SQL over the tables (one view per table name);
+# the test suite runs them with DuckDB and compares.
+
+SERVING_CHAMPION_SQL = """
+WITH promoted AS (SELECT * FROM promotion_log WHERE status = 'UPDATED'),
+first_model AS (SELECT model_version FROM model_heads ORDER BY created_at, model_version LIMIT 1)
+SELECT coalesce((SELECT model_version FROM promoted ORDER BY timestamp DESC LIMIT 1),
+                (SELECT model_version FROM first_model)) AS model_version,
+       (SELECT max(timestamp) FROM promoted) AS since,
+       (SELECT count(*) FROM promoted)::BIGINT AS promotions
+"""
+
+UNDECIDED_VERSIONS_SQL = """
+SELECT model_version, min(created_at) AS created_at FROM model_heads
+WHERE model_version NOT IN (SELECT model_version FROM promotion_log)
+  AND model_version <> (SELECT model_version FROM model_heads ORDER BY created_at, model_version LIMIT 1)
+GROUP BY model_version
+"""

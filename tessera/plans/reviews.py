@@ -42,3 +42,10 @@ def review_tokenise(spark: SparkSession, folder: str, max_len: int = MAX_TOKENS)
     both = stream.unionByName(labelled)
     ids, mask = rv.hashing_tokens(F.col("text"), max_len)
     return both.select("source", "key", ids.alias("input_ids"), mask.alias("attention_mask"))
+
+
+# --------------------------------------------------------------------------- SQL statements
+# What the jobs above return, written as SQL over the tables (one view per table name);
+# the test suite runs them with DuckDB and compares.
+
+FIRST_HUNDRED_FEED_LINES_SQL = "SELECT line_no, text, shop FROM review_feed ORDER BY line_no LIMIT 100"

@@ -80,3 +80,39 @@ def sentiment_dashboard(spark: SparkSession, folder: str, n: int = SENTIMENT_SAM
         F.explode(F.array(*[F.struct(F.lit(c).alias("m"), F.col(c).alias("v")) for c in st.RESULT_COLUMNS])).alias("kv"),
     ).select("panel", "item", F.col("kv.m").alias("metric"), F.col("kv.v").alias("value"))
     return reduce(DataFrame.unionByName, [bars, pie, panel])
+
+
+# --------------------------------------------------------------------------- SQL statements
+# What the jobs above return, written as SQL over the tables (one view per table name);
+# the test suite runs them with DuckDB and compares.
+
+_ASPECTS = ["price", "shipping", "outlook", "quality", "size", "shop_service", "general", "others"]
+_COLUMNS = ["text", *_ASPECTS]
+_KEY = "concat_ws(chr(31), '42', " + ", ".join(f"coalesce({c}, '\\N')" for c in _COLUMNS) + ")"
+_SAMPLE = f"""
+sample AS (
+  SELECT row_number() OVER (ORDER BY md5({_KEY}), {_KEY})::INT AS seq, {", ".join(_COLUMNS)}
+  FROM sentiment_results QUALIFY seq <= 300)"""
+_CELLS = " UNION ALL ".join(
+    f"SELECT '{a}' AS aspect, '{s}' AS sentiment, count(*) FILTER (WHERE {a} = '{s}')::BIGINT AS reviews FROM {{rows}}"
+    for a in _ASPECTS for s in ["POS", "NEU", "NEG"])
+_MIX = """
+mix AS (SELECT sentiment, sum(reviews)::BIGINT AS labels FROM counts GROUP BY sentiment)
+SELECT sentiment, labels, CASE WHEN sum(labels) OVER () = 0 THEN NULL ELSE labels / sum(labels) OVER () END AS share
+FROM mix"""
+
+HASH_ORDERED_SAMPLE_SQL = f"WITH {_SAMPLE} SELECT * FROM sample"
+
+SAMPLED_ASPECT_SENTIMENT_COUNTS_SQL = f"WITH {_SAMPLE} " + _CELLS.format(rows="sample")
+
+SAMPLED_SENTIMENT_MIX_SQL = f"WITH {_SAMPLE}, counts AS ({_CELLS.format(rows='sample')}), {_MIX}"
+
+LAST_TEN_SAMPLED_ROWS_SQL = f"WITH {_SAMPLE} SELECT * FROM sample WHERE seq > (SELECT max(seq) FROM sample) - 10"
+
+ALL_ROWS_ASPECT_SENTIMENT_COUNTS_SQL = _CELLS.format(rows="sentiment_results")
+
+ALL_ROWS_SENTIMENT_MIX_SQL = f"WITH counts AS ({_CELLS.format(rows='sentiment_results')}), {_MIX}"
+
+NON_LABEL_VALUES_SQL = "SELECT aspect, value, count(*)::BIGINT AS rows FROM (" + " UNION ALL ".join(
+    f"SELECT '{a}' AS aspect, {a} AS value FROM sentiment_results" for a in _ASPECTS
+) + ") WHERE value IS NULL OR value NOT IN ('POS', 'NEU', 'NEG') GROUP BY aspect, value"

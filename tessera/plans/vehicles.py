@@ -137,3 +137,47 @@ def frame_thumbnail(spark: SparkSession, folder: str, codec_factory=None) -> Dat
     from tessera.operators import media
 
     return media.thumbnails(published_frames(spark, folder), codec_factory or media.available_codec)
+
+
+# --------------------------------------------------------------------------- SQL statements
+# What the jobs above return, written as SQL over the tables (one view per table name);
+# the test suite runs them with DuckDB and compares.
+
+EVERY_FIFTH_FRAME_SQL = """
+SELECT video_id, frame_number, pos_ms, decoded_at FROM video_frames WHERE frame_number % 5 = 0
+"""
+
+READABLE_FRAMES_BEFORE_FIRST_FAILURE_SQL = """
+WITH first_failure AS (
+  SELECT video_id, min(frame_number) AS f FROM video_frames WHERE jpeg IS NULL GROUP BY video_id)
+SELECT v.video_id, v.frame_number, v.pos_ms, v.jpeg
+FROM video_frames v LEFT JOIN first_failure ff ON v.video_id = ff.video_id
+WHERE v.video_id IN (SELECT video_id FROM cameras WHERE video_id IS NOT NULL)
+  AND (ff.f IS NULL OR v.frame_number < ff.f)
+"""
+
+NAMED_VEHICLE_BOXES_SQL = """
+SELECT DISTINCT video_id, frame_number, box_no,
+  CASE class_id WHEN 2 THEN 'car' WHEN 5 THEN 'bus' WHEN 7 THEN 'truck' WHEN 3 THEN 'motorbike' END AS type,
+  confidence, bbox
+FROM frame_boxes WHERE class_id IN (2, 5, 7, 3)
+"""
+
+CLASS_COUNTS_PER_READABLE_FRAME_SQL = """
+WITH boxes AS (SELECT DISTINCT video_id, frame_number, box_no, class_id FROM frame_boxes),
+counts AS (
+  SELECT video_id, frame_number,
+    count(*) FILTER (WHERE class_id = 2) AS car, count(*) FILTER (WHERE class_id = 5) AS bus,
+    count(*) FILTER (WHERE class_id = 7) AS truck, count(*) FILTER (WHERE class_id = 3) AS motorbike
+  FROM boxes GROUP BY video_id, frame_number)
+SELECT f.video_id, f.frame_number,
+  coalesce(car, 0)::INT AS car, coalesce(bus, 0)::INT AS bus, coalesce(truck, 0)::INT AS truck,
+  coalesce(motorbike, 0)::INT AS motorbike,
+  (coalesce(car, 0) + coalesce(bus, 0) + coalesce(truck, 0) + coalesce(motorbike, 0))::INT AS total_vehicles
+FROM video_frames f LEFT JOIN counts c ON f.video_id = c.video_id AND f.frame_number = c.frame_number
+WHERE f.jpeg IS NOT NULL
+"""
+
+FRAME_IMAGE_BASE64_SQL = """
+SELECT video_id, frame_number, base64(jpeg) AS frame_base64 FROM video_frames WHERE jpeg IS NOT NULL
+"""
