@@ -17,7 +17,7 @@ from tessera.operators.models import Model, predicted_name, sentiment_logits
 
 def require_servable(model: Model) -> None:
     bad = [a for a in ASPECTS if not model.sentiment_ok(a)
-           or sorted(n for n, _ in model.sentiment[a].values()) != sorted(CLASS_NAMES)]
+           or sorted(str(n) for n, _ in model.sentiment[a].values()) != sorted(CLASS_NAMES)]
     if bad:
         raise ValueError(f"model {model.version} fails head validation for aspects {bad}")
 

@@ -118,6 +118,19 @@ def video_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def topic_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-camera vehicle totals as the frame consumer sees them on the topic.
+
+    Every message is decoded and flattened, each (video_id, frame_number) is kept once
+    (its earliest delivery), and the class counts are summed per camera; messages
+    without a camera are left out.
+    """
+    from tessera.operators import counts as ct
+
+    flat = fr.flatten_messages(_messages(spark, folder, "partition", "offset", "value"))
+    return ct.per_video_stats(fr.first_per_key(flat, ["partition", "offset"]))
+
+
 def object_detection(spark: SparkSession, folder: str, detector_factory=None) -> DataFrame:
     """Objects detected on every sampled readable frame: class id, confidence and corners.
 
