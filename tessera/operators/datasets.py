@@ -78,12 +78,16 @@ def training_sample(valid_train: DataFrame, rate: float = TRAIN_SAMPLE_RATE, see
     return take_first(keyed, lambda n: math.floor(n * rate), "_h", "row_id").drop("_h")
 
 
-def prepare(labelled: DataFrame, rate: float = TRAIN_SAMPLE_RATE, seed: int = SEED) -> DataFrame:
+def prepare(labelled: DataFrame, rate: float = TRAIN_SAMPLE_RATE, seed: int = SEED,
+            splits: tuple[str, ...] = ("train", "val")) -> DataFrame:
     """Valid validation rows and the sampled valid training rows, with class ids."""
     rows = with_validity(labelled).where("valid").select("row_id", "split", "text", *ASPECTS)
-    train = training_sample(rows.where(F.col("split") == "train"), rate, seed)
-    val = rows.where(F.col("split") == "val")
-    return train.unionByName(val)
+    parts = []
+    if "train" in splits:
+        parts.append(training_sample(rows.where(F.col("split") == "train"), rate, seed))
+    if "val" in splits:
+        parts.append(rows.where(F.col("split") == "val"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def quarantine(labelled: DataFrame) -> DataFrame:

@@ -179,6 +179,7 @@ def encode_frame_value() -> Column:
 
 
 CORRUPT = "_corrupt_record"
+_DETECTIONS = "array<struct<type:string,confidence:double,bbox:array<double>>>"
 _RAW_DETECTION = "array<struct<type:string,confidence:string,bbox:string>>"
 _INT_TEXT = "^-?[0-9]+$"
 
@@ -187,19 +188,26 @@ def _int_field(raw: Column) -> Column:
     return F.when(raw.rlike(_INT_TEXT), raw.try_cast("int"))
 
 
-def decode_frame_fields(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> dict[str, Column]:
-    """Typed message fields from JSON text, each field converted on its own.
+def parse_raw(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> Column:
+    """One JSON parse of a message, every requested field kept as raw JSON text.
 
-    The text is parsed once with every requested field read as raw JSON text, so that a
-    wrongly typed field turns only itself to null. Detection confidences and boxes
-    written as strings are read as the number or array they hold. A text that is not a
-    JSON object gives null in every field.
+    Reading each field as text means that a wrongly typed field turns only itself to
+    null. Project this into its own column before extracting fields, so the message is
+    parsed once per row rather than once per field.
     """
-    fields = list(fields)
     raw_schema = ", ".join(f"{f} string" for f in [*fields, CORRUPT])
-    parsed = F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def typed_fields(parsed: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> dict[str, Column]:
+    """Typed message fields from a :func:`parse_raw` column, each converted on its own.
+
+    Detection confidences and boxes written as strings are read as the number or array
+    they hold. A text that is not a JSON object gives null in every field; ``_object``
+    tells whether it was one.
+    """
     is_object = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    out: dict[str, Column] = {"_parsed": F.when(is_object, parsed)}
+    out: dict[str, Column] = {"_object": is_object}
     for f in fields:
         raw = F.when(is_object, parsed[f])
         if f == "video_id" or f == "frame_base64":
@@ -211,7 +219,10 @@ def decode_frame_fields(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) ->
         elif f == "vehicle_counts":
             out[f] = F.from_json(raw, "map<string,int>")
         elif f == "detections":
-            out[f] = F.transform(
+            # Typed parsing is the fast path; only a message that writes a confidence or a
+            # box as a string takes the per-element conversion.
+            stringly = raw.rlike('"(confidence|bbox)"\\s*:\\s*"')
+            converted = F.transform(
                 F.from_json(raw, _RAW_DETECTION),
                 lambda d: F.struct(
                     d["type"].alias("type"),
@@ -219,17 +230,26 @@ def decode_frame_fields(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) ->
                     F.from_json(d["bbox"], "array<double>").alias("bbox"),
                 ),
             )
+            out[f] = F.when(stringly, converted).otherwise(F.from_json(raw, _DETECTIONS))
     return out
 
 
+def decoded(messages: DataFrame, fields: Iterable[str], keep: Iterable[str]) -> DataFrame:
+    """``keep`` columns and the typed ``fields`` of each message, parsed once per row."""
+    fields, keep = list(fields), list(keep)
+    staged = messages.select(*keep, parse_raw(F.col("value").cast("string"), fields).alias("_p"))
+    cols = typed_fields(F.col("_p"), fields)
+    return staged.select(*keep, cols["_object"].alias("_object"), *[cols[f].alias(f) for f in fields])
+
+
 def decode_frame_messages(messages: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """Decode raw topic records into the seven typed fields plus two size columns."""
-    cols = decode_frame_fields(F.col("value").cast("string"))
-    return messages.select(
-        *keep,
-        *[cols[f].alias(f) for f in MESSAGE_FIELDS[:6]],
-        F.size(cols["detections"]).alias("n_detections"),
-        F.length(cols["frame_base64"]).alias("thumbnail_chars"),
+    keep = list(keep)
+    dec = decoded(messages, MESSAGE_FIELDS, keep)
+    return dec.select(
+        *keep, *MESSAGE_FIELDS[:6],
+        F.size("detections").alias("n_detections"),
+        F.length("frame_base64").alias("thumbnail_chars"),
     ).withColumn("n_detections", F.when(F.col("detections").isNotNull(), F.col("n_detections")))
 
 
@@ -256,9 +276,7 @@ def flatten_counts(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 def flatten_messages(messages: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """Raw topic records to count rows, decoding only the five fields the count needs."""
-    cols = decode_frame_fields(F.col("value").cast("string"), COUNT_FIELDS)
-    decoded = messages.select(*keep, *[cols[f].alias(f) for f in COUNT_FIELDS])
-    return flatten_counts(decoded, keep)
+    return flatten_counts(decoded(messages, COUNT_FIELDS, keep), keep)
 
 
 COUNT_VALUE_COLUMNS = ["capture_time", "car_count", "bus_count", "truck_count",
@@ -290,32 +308,40 @@ def first_per_key(flat: DataFrame, order: list[str], key: list[str] = FRAME_KEY)
 
 def dedup_batch(flat: DataFrame) -> DataFrame:
     """One row per (video_id, frame_number), the smallest (partition, offset) surviving,
-    with ``removed``: input rows minus output rows."""
-    kept = first_per_key(flat, ["partition", "offset"])
-    removed = flat.select(F.count(F.lit(1))).scalar() - kept.select(F.count(F.lit(1))).scalar()
-    return kept.select(
-        "partition", "offset", *FRAME_KEY, *COUNT_VALUE_COLUMNS, removed.cast("long").alias("removed")
+    with ``removed``: input rows minus output rows.
+
+    ``removed`` is a scalar subquery over the same grouping (rows per key minus one,
+    summed), so Spark reuses the grouping's exchange instead of decoding the batch again.
+    """
+    rest = [c for c in flat.columns if c not in FRAME_KEY]
+    grouped = flat.groupBy(*FRAME_KEY).agg(
+        F.min(F.struct("partition", "offset", *[c for c in rest if c not in ("partition", "offset")])).alias("_s"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    removed = grouped.select((F.sum("_n") - F.count(F.lit(1))).cast("long")).scalar()
+    return grouped.select(
+        *[F.col("_s")[c].alias(c) for c in ("partition", "offset")], *FRAME_KEY,
+        *[F.col("_s")[c].alias(c) for c in COUNT_VALUE_COLUMNS], removed.alias("removed"),
     )
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become a usable count row, with the first failed check."""
-    text = F.col("value").cast("string")
-    cols = decode_frame_fields(text, COUNT_FIELDS)
-    counts = cols["vehicle_counts"]
+    dec = decoded(messages, COUNT_FIELDS, ["partition", "offset", "broker_time", "value"])
+    counts = F.col("vehicle_counts")
     has_all = F.lit(True)
     for n in VEHICLE_NAMES:
         has_all = has_all & F.array_contains(F.map_keys(counts), n)
     total_sum = sum((counts.getItem(n) for n in VEHICLE_NAMES[1:]), counts.getItem("car"))
     reason = (
-        F.when(cols["_parsed"].isNull(), F.lit("unparseable"))
-        .when(cols["video_id"].isNull(), F.lit("no_video_id"))
-        .when(cols["frame_number"].isNull(), F.lit("no_frame_number"))
+        F.when(~F.col("_object"), F.lit("unparseable"))
+        .when(F.col("video_id").isNull(), F.lit("no_video_id"))
+        .when(F.col("frame_number").isNull(), F.lit("no_frame_number"))
         .when(counts.isNull() | ~has_all, F.lit("missing_counts"))
-        .when(~cols["total_vehicles"].eqNullSafe(total_sum), F.lit("total_mismatch"))
+        .when(~F.col("total_vehicles").eqNullSafe(total_sum), F.lit("total_mismatch"))
     )
     return (
-        messages.select("partition", "offset", "broker_time", "value", reason.alias("reason"))
+        dec.select("partition", "offset", "broker_time", "value", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", "broker_time", "reason", utf8_text(F.col("value")).alias("raw"))
     )
@@ -327,18 +353,16 @@ def key_redeliveries(messages: DataFrame) -> DataFrame:
     Payloads are compared through their SHA-256 so that the shuffle carries 32 bytes per
     message instead of the whole value.
     """
-    cols = decode_frame_fields(F.col("value").cast("string"), COUNT_FIELDS)
-    counts = cols["vehicle_counts"]
-    decoded = messages.select(
-        cols["video_id"].alias("video_id"),
-        cols["frame_number"].alias("frame_number"),
-        "broker_time",
+    dec = decoded(messages, COUNT_FIELDS, ["broker_time", "value"])
+    counts = F.col("vehicle_counts")
+    keyed = dec.select(
+        "video_id", "frame_number", "broker_time",
         F.sha2(F.col("value"), 256).alias("_digest"),
         F.struct(*[counts.getItem(n).alias(n) for n in VEHICLE_NAMES],
-                 cols["total_vehicles"].alias("total")).alias("_counts"),
+                 F.col("total_vehicles").alias("total")).alias("_counts"),
     ).where(F.col("video_id").isNotNull() & F.col("frame_number").isNotNull())
     return (
-        decoded.groupBy(*FRAME_KEY)
+        keyed.groupBy(*FRAME_KEY)
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.count_distinct("_digest").alias("distinct_values"),

@@ -40,12 +40,14 @@ def decode_review_messages(messages: DataFrame, keep: tuple[str, ...] = ("partit
     some CSV producers for blank cells) is read as the text ``NaN``.
     """
     raw = F.col("value").cast("string")
-    parsed = F.from_json(raw, "id string, review string, _corrupt_record string",
-                         {"columnNameOfCorruptRecord": "_corrupt_record"})
+    staged = messages.select(*keep, raw.alias("_raw"), F.from_json(
+        raw, "id string, review string, _corrupt_record string",
+        {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("_p"))
+    parsed = F.col("_p")
     is_object = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
     review = F.when(is_object, parsed["review"])
-    bare_nan = raw.rlike('"review"\\s*:\\s*NaN\\s*[,}]') & (review == F.lit('"NaN"'))
-    return messages.select(
+    bare_nan = F.col("_raw").rlike('"review"\\s*:\\s*NaN\\s*[,}]') & (review == F.lit('"NaN"'))
+    return staged.select(
         *keep, F.when(is_object, parsed["id"]).alias("id"),
         F.when(bare_nan, F.lit("NaN")).otherwise(review).alias("text"),
     )

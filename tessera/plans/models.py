@@ -83,9 +83,9 @@ def model_version_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def examples(spark: SparkSession, folder: str, split: str | None = None,
              rate: float = TRAIN_SAMPLE_RATE, seed: int = SEED) -> DataFrame:
-    prepared = ds.prepare(labelled(spark, folder), rate, seed)
-    ex = ds.examples(prepared, _vectors(spark, folder))
-    return ex if split is None else ex.where(F.col("split") == split)
+    """Model-ready examples of one split (or both); the validation split needs no sample."""
+    prepared = ds.prepare(labelled(spark, folder), rate, seed, splits=(split,) if split else ("train", "val"))
+    return ds.examples(prepared, _vectors(spark, folder))
 
 
 def prediction_label_alignment(spark: SparkSession, folder: str, model_version: str | None = None) -> DataFrame:
