@@ -16,10 +16,10 @@ from tessera.operators.models import Model, predicted_name, sentiment_logits
 
 
 def require_servable(model: Model) -> None:
-    bad = [a for a in ASPECTS if not model.sentiment_ok(a)
-           or sorted(str(n) for n, _ in model.sentiment[a].values()) != sorted(CLASS_NAMES)]
-    if bad:
-        raise ValueError(f"model {model.version} fails head validation for aspects {bad}")
+    """Raise unless the model passes head validation (a missing mention head is allowed)."""
+    blocking = [p for p in model.problems() if p != "missing_mention_head"]
+    if blocking:
+        raise ValueError(f"model {model.version} fails head validation: {blocking}")
 
 
 def prediction_pairs(examples: DataFrame, model: Model) -> DataFrame:

@@ -45,6 +45,28 @@ class Model:
         rows = self.sentiment.get(aspect, {})
         return set(rows) == {0, 1, 2} and all(h.valid for _, h in rows.values())
 
+    def problems(self) -> list[str]:
+        """The failed head checks, as :func:`shape_problems` lists them for stored heads."""
+        found = set()
+        mappings = set()
+        for a in ASPECTS:
+            rows = self.sentiment.get(a, {})
+            if set(rows) != {0, 1, 2}:
+                found.add("missing_sentiment_row")
+            names = sorted(str(n) for n, _ in rows.values())
+            if names != sorted(CLASS_NAMES):
+                found.add("class_names")
+            mappings.add(tuple(sorted((k, str(n)) for k, (n, _) in rows.items())))
+            if any(not h.valid for _, h in rows.values()):
+                found.add("weights_length")
+            if a not in self.mention:
+                found.add("missing_mention_head")
+            elif not self.mention[a].valid:
+                found.add("weights_length")
+        if len(mappings) > 1:
+            found.add("class_names")
+        return sorted(found)
+
     def class_name(self, aspect: str, class_id: int) -> str:
         return self.sentiment[aspect][class_id][0]
 

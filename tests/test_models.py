@@ -126,3 +126,14 @@ def test_evaluation_is_stored_once(spark, sf001, scratch):
     assert first == second and len(first) == 9
     overall = [r for r in first if r[1] == "overall"][0]
     assert overall[2] == 8 * val.count()
+
+
+def test_python_checks_agree_with_stored_head_checks(spark, data_dir):
+    import os
+
+    for sub in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, sub)
+        heads = pm.heads(spark, folder)
+        stored = {r["model_version"]: r["problems"] for r in md.shape_problems(heads).collect()}
+        for version, problems in stored.items():
+            assert md.load_model(heads, version).problems() == problems, (sub, version)
