@@ -49,3 +49,12 @@ def review_tokenise(spark: SparkSession, folder: str, max_len: int = MAX_TOKENS)
 # the test suite runs them with DuckDB and compares.
 
 FIRST_HUNDRED_FEED_LINES_SQL = "SELECT line_no, text, shop FROM review_feed ORDER BY line_no LIMIT 100"
+
+
+def publish_reviews(spark: SparkSession, folder: str, servers: str | None = None, path: str | None = None) -> None:
+    """Publish one message per review-file line to the review topic (Kafka, or files),
+    acknowledged by all replicas, with retries."""
+    from tessera.constants import REVIEW_TOPIC
+    from tessera.sources.topics import publish
+
+    publish(review_publish(spark, folder), REVIEW_TOPIC, servers=servers, path=path, acks="all", retries=3)

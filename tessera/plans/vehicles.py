@@ -194,3 +194,15 @@ WHERE f.jpeg IS NOT NULL
 FRAME_IMAGE_BASE64_SQL = """
 SELECT video_id, frame_number, base64(jpeg) AS frame_base64 FROM video_frames WHERE jpeg IS NOT NULL
 """
+
+
+def publish_frames(spark: SparkSession, folder: str, servers: str | None = None, path: str | None = None) -> None:
+    """Publish every sampled frame's message to the frame topic (Kafka, or files at ``path``).
+
+    All cameras share the topic and are told apart by ``video_id``; messages are keyless
+    and may be up to 10 MB.
+    """
+    from tessera.constants import FRAME_TOPIC
+    from tessera.sources.topics import publish
+
+    publish(frame_publish(spark, folder), FRAME_TOPIC, servers=servers, path=path)
