@@ -34,7 +34,9 @@ def new_frames(stored: DataFrame, flat: DataFrame, processed_at: Column | None =
     """
     when = processed_at if processed_at is not None else F.current_timestamp()
     candidates = first_per_key(flat.where(_key_present()), ["partition", "offset"])
-    stored_keys = stored.select(*FRAME_KEY).where(_key_present())
+    # Distinct first: copies of a stored key collapse map-side instead of piling into
+    # one partition of the anti-join.
+    stored_keys = stored.select(*FRAME_KEY).where(_key_present()).distinct()
     return candidates.join(stored_keys, FRAME_KEY, "left_anti").select(
         *FRAME_KEY, "capture_time", *CLASS_COLUMNS, "total_vehicles", when.alias("processed_at")
     )
