@@ -97,17 +97,16 @@ def oldest_first() -> list[Column]:
     return [F.col("processed_at").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in TIE_BREAK]
 
 
-def recent_window(stored: DataFrame, n: int | None = RECENT_ROWS) -> DataFrame:
+def recent_window(stored: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The ``n`` most recently processed rows, newest first, with their 1-based ``seq``.
 
     The cut is a top-k (each task keeps its best ``n`` rows), so only ``n`` rows per task
-    reach the final merge; ``seq`` is then numbered over those ``n`` rows. With
-    ``n=None`` the whole table is numbered by a global sort.
+    reach the final merge; ``seq`` is then numbered over those ``n`` rows. Figures over
+    the whole table (``per_video_stats`` on all rows, ``load_check``) aggregate the table
+    directly instead of numbering it.
     """
-    rows = stored.select(*COUNT_COLUMNS)
-    if n is not None:
-        rows = rows.orderBy(*newest_first()).limit(n)
-    return rows.select(F.row_number().over(Window.orderBy(*newest_first())).cast("int").alias("seq"), *COUNT_COLUMNS)
+    top = stored.select(*COUNT_COLUMNS).orderBy(*newest_first()).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*newest_first())).cast("int").alias("seq"), *COUNT_COLUMNS)
 
 
 def headline_totals(recent: DataFrame) -> DataFrame:
