@@ -17,20 +17,24 @@ from tessera.functions.text import is_missing_token, strip_whitespace
 from tessera.operators.sampling import take_first
 
 
+def _drop_text(review: Column, stripped: Column) -> Column:
+    return review.isNull() | is_missing_token(review, ("",)) | (F.length(stripped) == 0)
+
+
 def clean_text(review: Column) -> Column:
     """Stripped review text, or null when missing, a missing-value token or blank."""
     stripped = strip_whitespace(review)
-    drop = review.isNull() | is_missing_token(review, ("",)) | (F.length(stripped) == 0)
-    return F.when(~drop, stripped)
+    return F.when(~_drop_text(review, stripped), stripped)
 
 
-def label_class(token: Column) -> Column:
-    """Class id of a raw label token; null when the token is not a decimal number.
+def label_number(token: Column) -> Column:
+    """A raw label token read as a decimal after stripping white space (null if not one)."""
+    return strip_whitespace(token).try_cast("decimal(38,18)")
 
-    The stripped token is read as a decimal and truncated toward zero: -1 gives 0 (NEG),
-    0 gives 1 (NEU), 1 and 2 give 2 (POS), any other integer gives 1.
-    """
-    number = strip_whitespace(token).try_cast("decimal(38,18)")
+
+def class_of_number(number: Column) -> Column:
+    """Class id of a decimal label truncated toward zero: -1 gives 0 (NEG), 0 gives 1
+    (NEU), 1 and 2 give 2 (POS), any other integer gives 1; null stays null."""
     whole = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
     expr = F.when(number.isNull(), F.lit(None).cast("int"))
     for raw, cls in RAW_LABEL_TO_CLASS.items():
@@ -38,24 +42,42 @@ def label_class(token: Column) -> Column:
     return expr.otherwise(F.lit(DEFAULT_CLASS))
 
 
+def label_class(token: Column) -> Column:
+    """Class id of a raw label token; null when the token is not a decimal number."""
+    return class_of_number(label_number(token))
+
+
 def normalise_labels(labelled: DataFrame) -> DataFrame:
-    """``row_id`` and the eight class ids (null for a bad token) of every labelled row."""
-    return labelled.select("row_id", *[label_class(F.col(a)).alias(a) for a in ASPECTS])
+    """``row_id`` and the eight class ids (null for a bad token) of every labelled row.
+
+    Tokens are parsed in one projection and mapped in the next, so each token is
+    stripped and cast once per row.
+    """
+    numbers = labelled.select("row_id", *[label_number(F.col(a)).alias(a) for a in ASPECTS])
+    return numbers.select("row_id", *[class_of_number(F.col(a)).alias(a) for a in ASPECTS])
 
 
 def cleaned_reviews(labelled: DataFrame) -> DataFrame:
     """Rows whose text survives cleaning, with the stripped ``text``."""
+    staged = labelled.select("row_id", "split", "review", strip_whitespace(F.col("review")).alias("_s"))
     return (
-        labelled.select("row_id", "split", clean_text(F.col("review")).alias("text"))
+        staged.select("row_id", "split", F.when(~_drop_text(F.col("review"), F.col("_s")), F.col("_s")).alias("text"))
         .where(F.col("text").isNotNull())
     )
 
 
 def with_validity(labelled: DataFrame) -> DataFrame:
     """Every labelled row with its cleaned text, class ids and a ``valid`` flag."""
-    labels = [label_class(F.col(a)).alias(a) for a in ASPECTS]
-    rows = labelled.select("row_id", "split", "review", *[F.col(a).alias(f"raw_{a}") for a in ASPECTS],
-                           clean_text(F.col("review")).alias("text"), *labels)
+    staged = labelled.select(
+        "row_id", "split", "review", *[F.col(a).alias(f"raw_{a}") for a in ASPECTS],
+        strip_whitespace(F.col("review")).alias("_s"),
+        *[label_number(F.col(a)).alias(f"_n_{a}") for a in ASPECTS],
+    )
+    rows = staged.select(
+        "row_id", "split", "review", *[f"raw_{a}" for a in ASPECTS],
+        F.when(~_drop_text(F.col("review"), F.col("_s")), F.col("_s")).alias("text"),
+        *[class_of_number(F.col(f"_n_{a}")).alias(a) for a in ASPECTS],
+    )
     all_labels = F.lit(True)
     for a in ASPECTS:
         all_labels = all_labels & F.col(a).isNotNull()
