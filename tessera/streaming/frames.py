@@ -18,8 +18,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,27 +50,31 @@ class BatchDedupSink:
         spark = batch.sparkSession
         if result_tables.committed(spark, self.table_root, batch_id):
             return
+        if batch.isEmpty():
+            return
         started = _now()
-        flat = fr.flatten_messages(batch).persist()
+        tag = uuid.uuid4().hex[:8]
+        before, after = Observation(f"frames_in_{tag}"), Observation(f"frames_out_{tag}")
+        # Totals before de-duplication and the rows kept are observed while the batch is
+        # written, so the batch is decoded once and no extra pass counts it.
+        flat = fr.flatten_messages(batch).observe(
+            before,
+            F.count(F.lit(1)).alias("frames"), F.sum("total_vehicles").alias("total"),
+            F.sum("car_count").alias("cars"), F.sum("bus_count").alias("buses"),
+            F.sum("truck_count").alias("trucks"), F.sum("motorbike_count").alias("motorbikes"),
+        )
+        kept = fr.first_per_key(flat, ["partition", "offset"])
+        rows = kept.select(*COUNT_COLUMNS[:-1], F.lit(started).cast("timestamp").alias("processed_at")) \
+            .observe(after, F.count(F.lit(1)).alias("kept"))
         try:
-            totals = fr.batch_totals(flat).first().asDict()
-            if totals["frames"] == 0:
-                return
-            kept = fr.first_per_key(flat, ["partition", "offset"])
-            rows = kept.select(*COUNT_COLUMNS[:-1], F.lit(started).cast("timestamp").alias("processed_at")).persist()
-            try:
-                n_kept = rows.count()
-                result_tables.append(spark, rows, self.table_root, batch_id, COUNT_TABLE)
-            except Exception:
-                rows.show(self.show_on_failure, truncate=False)
-                raise
-            finally:
-                rows.unpersist()
-            stat = {"batch_id": batch_id, **totals, "removed": totals["frames"] - n_kept}
-            self.stats.append(stat)
-            log.info("frame batch %s", stat)
-        finally:
-            flat.unpersist()
+            result_tables.append(spark, rows, self.table_root, batch_id, COUNT_TABLE)
+        except Exception:
+            rows.show(self.show_on_failure, truncate=False)
+            raise
+        totals = before.get
+        stat = {"batch_id": batch_id, **totals, "removed": totals["frames"] - after.get["kept"]}
+        self.stats.append(stat)
+        log.info("frame batch %s", stat)
 
 
 def start_frame_ingest(messages: DataFrame, table_root: str, checkpoint: str, name: str = "frame_ingest",
