@@ -107,16 +107,19 @@ def dataset_fingerprint(examples_df: DataFrame) -> str:
     return f"{row['n']}-{row['h']}"
 
 
-def evaluate_stored(spark: SparkSession, val_examples: DataFrame, model: md.Model, store: str | None = None) -> DataFrame:
+def evaluate_stored(spark: SparkSession, val_examples: DataFrame, model: md.Model, store: str | None = None,
+                    fingerprint: str | None = None) -> DataFrame:
     """Model metrics on a validation set, scored once per model version and dataset.
 
     Metrics are kept below ``store`` (default: a metrics folder in the checkpoint root)
     keyed by version and dataset fingerprint; a second call with the same pair reads them
-    back instead of scoring again.
+    back instead of scoring again. Pass ``fingerprint`` when scoring several models on
+    one snapshot.
     """
     mt.require_servable(model)
     store = store or f"{checkpoint_root(spark).rstrip('/')}/tessera-metrics"
-    key = f"{store}/model_version={model.version}/dataset={dataset_fingerprint(val_examples)}"
+    fingerprint = fingerprint or dataset_fingerprint(val_examples)
+    key = f"{store}/model_version={model.version}/dataset={fingerprint}"
     schema = "model_version string, aspect string, pairs bigint, accuracy double, f1 double"
     if not result_tables.exists(spark, key):
         staging = f"{store}/_staging/{uuid.uuid4().hex}"

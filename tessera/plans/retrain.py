@@ -118,12 +118,13 @@ def compare(reg: Registry, challenger: str | None = None) -> tuple[str, str | No
     new_model = md.load_model(heads, challenger)
     mt.require_servable(new_model)
     snapshot = pm.examples(spark, reg.folder, "val").checkpoint()
-    new = pm.evaluate_stored(spark, snapshot, new_model)
+    fingerprint = pm.dataset_fingerprint(snapshot)
+    new = pm.evaluate_stored(spark, snapshot, new_model, fingerprint=fingerprint)
     champion = reg.champion()
     old = None
     try:
         old_model = md.load_model(heads, champion)
-        old = pm.evaluate_stored(spark, snapshot, old_model)
+        old = pm.evaluate_stored(spark, snapshot, old_model, fingerprint=fingerprint)
     except (LookupError, ValueError):
         old = None
     return challenger, champion, old, new
