@@ -22,37 +22,14 @@ def frame_stream_ingest_deduped(spark: SparkSession, folder: str) -> DataFrame:
                            deduped=True, reject_root=f"{work}/rejects")
 
 
-def _resolver(spark: SparkSession, folder: str, extra_decisions: str | None = None):
-    from functools import reduce
-
-    from tessera.operators.models import HEAD_COLUMNS
-    from tessera.sources.tables import read_table
-    from tessera.streaming.reviews import ChampionResolver
-
-    def heads():
-        return read_table(spark, folder, "model_heads", *HEAD_COLUMNS)
-
-    def decisions():
-        log = read_table(spark, folder, "promotion_log", "timestamp", "model_version", "status")
-        if extra_decisions and result_tables_exists(spark, extra_decisions):
-            more = spark.read.parquet(extra_decisions).select("timestamp", "model_version", "status")
-            return reduce(lambda a, b: a.unionByName(b), [log, more])
-        return log
-
-    return ChampionResolver(heads, decisions)
-
-
-def result_tables_exists(spark: SparkSession, path: str) -> bool:
-    from tessera.sources import result_tables
-    return result_tables.exists(spark, path)
-
-
-def _score_topic(spark: SparkSession, folder: str, work: str, extra_decisions: str | None = None) -> DataFrame:
+def _score_topic(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    from tessera.plans.retrain import registry_for
     from tessera.sources import result_tables
     from tessera.sources.topics import table_stream
-    from tessera.streaming.reviews import SCORED, ScoringSink, run_with_idle_stop, start_scoring
+    from tessera.streaming.reviews import SCORED, ChampionResolver, ScoringSink, run_with_idle_stop, start_scoring
 
-    sink = ScoringSink(f"{work}/results", _resolver(spark, folder, extra_decisions))
+    reg = registry_for(spark, folder, work)
+    sink = ScoringSink(f"{work}/results", ChampionResolver(reg.heads, reg.decisions))
     query = start_scoring(table_stream(spark, table_path(folder, "review_messages")), sink, f"{work}/checkpoint")
     run_with_idle_stop(query, sink)
     return result_tables.read(spark, f"{work}/results", SCORED)
@@ -64,13 +41,14 @@ def review_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_stream_hot_swap(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the review topic while decisions may be appended to a log below the run folder.
+    """Score the review topic against a model registry that promotions may change meanwhile.
 
-    Every micro-batch looks the champion up again, so a promotion written to that log
-    (or to the promotion table) before a batch starts is used by that batch.
+    Every micro-batch looks the champion up again in the registry (the head and decision
+    tables plus the run's own model store and decision log, where the retraining cycle
+    writes), so a promotion committed before a batch starts is used by that batch.
     """
     work = run_folder(spark, "review-hot-swap")
-    scored = _score_topic(spark, folder, work, extra_decisions=f"{work}/decisions")
+    scored = _score_topic(spark, folder, work)
     return scored.select("partition", "offset", "model_version", *[c for c in scored.columns
                                                                      if c not in ("partition", "offset", "id", "text", "model_version")])
 
@@ -103,6 +81,10 @@ def score_reviews_from_kafka(spark: SparkSession, servers: str, folder: str, tab
 
     stream = kafka_stream(spark, servers, topic or REVIEW_TOPIC, max_offsets=REVIEW_MAX_OFFSETS,
                           fail_on_data_loss=False)
-    sink = ScoringSink(table_root, _resolver(spark, folder))
+    from tessera.plans.retrain import registry_for
+    from tessera.streaming.reviews import ChampionResolver
+
+    reg = registry_for(spark, folder, table_root + "_registry")
+    sink = ScoringSink(table_root, ChampionResolver(reg.heads, reg.decisions))
     query = start_scoring(stream, sink, checkpoint, drain=drain)
     run_with_idle_stop(query, sink)

@@ -164,3 +164,19 @@ def test_idle_stop_waits_for_a_quiet_period(spark, sf001, scratch):
     assert not q.isActive
     assert (dt.datetime.now() - start).total_seconds() >= 3
     assert sf.result_tables.read(spark, f"{scratch}/results", sr.SCORED).count() == 400
+
+
+def test_promotion_reaches_the_next_batch(spark, sf001, scratch):
+    from tessera.operators import promotion as pr
+    from tessera.plans import retrain
+
+    reg = retrain.registry_for(spark, sf001, f"{scratch}/registry")
+    sink = sr.ScoringSink(f"{scratch}/results", sr.ChampionResolver(reg.heads, reg.decisions), preview_rows=0)
+    msgs = spark.read.parquet(f"{sf001}/review_messages.parquet")
+    sink(msgs.where("offset < 50"), 0)
+    before = reg.champion()
+    record = retrain.decide(reg, "absa-20260310_073000").first()
+    assert record["status"] == "UPDATED"
+    sink(msgs.where("offset >= 50"), 1)
+    assert sink.versions == [(0, before), (1, "absa-20260310_073000")]
+    assert pr.read_log(spark, reg.decision_log).count() == 1
