@@ -61,3 +61,18 @@ def test_examples_need_a_full_vector(spark):
     vectors = spark.createDataFrame([(1, [0.5] * 32), (2, [0.5] * 31)], "row_id long, vec array<float>")
     got = ds.examples(prepared, vectors).collect()
     assert [r["row_id"] for r in got] == [1] and got[0]["labels"] == [1] * 8
+
+
+def test_mix_estimate_error_bound(spark, sf001):
+    from tessera.operators import sentiment as st
+
+    results = spark.read.parquet(f"{sf001}/sentiment_results.parquet").cache()
+    exact = {r["sentiment"]: r["share"] for r in st.overall_mix(st.aspect_counts(results)).collect()}
+    bound = 1.6 / math.sqrt(100)
+    for seed in range(8):
+        est = {r["sentiment"]: r for r in st.mix_estimate(results, 100, seed).collect()}
+        assert abs(sum(r["share"] for r in est.values()) - 1) < 1e-9
+        assert all(r["sampled_rows"] == 100 for r in est.values())
+        assert all(abs(est[s]["share"] - exact[s]) <= bound for s in exact)
+    full = {r["sentiment"]: r["share"] for r in st.mix_estimate(results, 10**6, 1).collect()}
+    assert all(abs(full[s] - exact[s]) < 1e-12 for s in exact)

@@ -37,3 +37,20 @@ def test_hashing_tokens_shape(spark):
     for r in rows:
         assert len(r["i"]) == 64 and len(r["m"]) == 64 and r["i"][0] == rv.BOS
     assert sum(rows[0]["m"]) == 5 and sum(rows[1]["m"]) == 2 and sum(rows[2]["m"]) == 64
+
+
+def test_caller_tokenizer_runs_per_task(spark):
+    def factory():
+        from tokenizers import Tokenizer
+        from tokenizers.models import WordLevel
+        from tokenizers.pre_tokenizers import Whitespace
+
+        vocab = {"<s>": 0, "<pad>": 1, "</s>": 2, "<unk>": 3, "giao": 4, "hàng": 5, "nhanh": 6}
+        tok = Tokenizer(WordLevel(vocab, unk_token="<unk>"))
+        tok.pre_tokenizer = Whitespace()
+        return tok
+
+    df = spark.createDataFrame([("giao hàng nhanh",), ("lạ",), (None,)], "text string")
+    rows = rv.tokenise_with(df, "text", factory, max_len=6).collect()
+    assert rows[0]["input_ids"] == [4, 5, 6, 1, 1, 1] and rows[0]["attention_mask"] == [1, 1, 1, 0, 0, 0]
+    assert rows[1]["input_ids"][0] == 3 and rows[2]["attention_mask"] == [0] * 6
