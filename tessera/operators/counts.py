@@ -145,3 +145,26 @@ def size_freshness(stored: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
         F.least(F.count(F.lit(1)), F.lit(n).cast("long")).alias("recent_records"),
         F.max("processed_at").alias("last_update"),
     )
+
+
+def site_totals(stored: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Vehicle sums per camera site, sites compared after trimming and lower-casing.
+
+    Per-camera sums are computed first (combined map-side), so the join with the camera
+    list carries one row per camera; cameras without a site fall under a null site.
+    """
+    from tessera.functions.text import strip_whitespace
+
+    per_camera = per_video_stats(stored)
+    sites = cameras.select("video_id", F.lower(strip_whitespace(F.col("site"))).alias("site"))
+    sites = sites.withColumn("site", F.when(F.length("site") > 0, F.col("site")))
+    return (
+        per_camera.join(sites, "video_id", "left")
+        .groupBy("site")
+        .agg(
+            F.count(F.lit(1)).alias("cameras"),
+            F.sum("frames_processed").alias("frames_processed"),
+            F.sum("total_vehicles").alias("total_vehicles"),
+            *[F.sum(c).alias(c) for c in CLASS_COLUMNS],
+        )
+    )

@@ -372,3 +372,23 @@ def key_redeliveries(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") >= 2)
     )
+
+
+def delivery_delays(messages: DataFrame, late_after_seconds: float = 60.0, accuracy: int = 10_000) -> DataFrame:
+    """Per camera: messages with a timestamp, how many reached the topic late, and the
+    delay between detection time and broker time (maximum, median and 95th percentile).
+
+    Percentiles come from a bounded-memory sketch (``percentile_approx``), so a camera
+    with a large share of the messages never gathers its delays in one place.
+    """
+    dec = decoded(messages, ["video_id", "timestamp"], ["broker_time"])
+    delay = (F.unix_micros("broker_time") / F.lit(1_000_000.0)) - F.col("timestamp")
+    rows = dec.where(F.col("video_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "video_id", delay.alias("delay"))
+    return rows.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("delay") > late_after_seconds).alias("late_messages"),
+        F.max("delay").alias("max_delay_s"),
+        F.percentile_approx("delay", 0.5, accuracy).alias("median_delay_s"),
+        F.percentile_approx("delay", 0.95, accuracy).alias("p95_delay_s"),
+    )

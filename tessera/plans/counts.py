@@ -59,6 +59,11 @@ def count_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return ct.compact(_stored(spark, folder))
 
 
+def site_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored frames and vehicles per camera site over the whole count table."""
+    return ct.site_totals(_stored(spark, folder), read_table(spark, folder, "cameras", "video_id", "site"))
+
+
 def stored_duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames stored more than once, with the spread of their processing times."""
     return ct.stored_duplicates(_stored(spark, folder))
@@ -220,6 +225,22 @@ FROM recent
 
 RECENT_PREVIEW_SQL = f"WITH {_RECENT} SELECT * FROM recent WHERE seq <= 100"
 
+VEHICLES_PER_SITE_SQL = """
+WITH per_camera AS (
+  SELECT video_id, coalesce(sum(total_vehicles), 0) AS total_vehicles, coalesce(sum(car_count), 0) AS car_count,
+    coalesce(sum(bus_count), 0) AS bus_count, coalesce(sum(truck_count), 0) AS truck_count,
+    coalesce(sum(motorbike_count), 0) AS motorbike_count, count(frame_number) AS frames_processed
+  FROM frame_counts WHERE video_id IS NOT NULL GROUP BY video_id),
+sites AS (
+  SELECT video_id, nullif(lower(regexp_replace(site, '^{ws}+|{ws}+$', '', 'g')), '') AS site FROM cameras)
+SELECT s.site, count(*)::BIGINT AS cameras, sum(frames_processed)::BIGINT AS frames_processed,
+  sum(total_vehicles)::BIGINT AS total_vehicles, sum(car_count)::BIGINT AS car_count,
+  sum(bus_count)::BIGINT AS bus_count, sum(truck_count)::BIGINT AS truck_count,
+  sum(motorbike_count)::BIGINT AS motorbike_count
+FROM per_camera p LEFT JOIN sites s ON p.video_id = s.video_id GROUP BY s.site
+""".replace("{ws}", "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+            "\\x{202F}\\x{205F}\\x{3000}]")
+
 TABLE_SIZE_AND_FRESHNESS_SQL = """
 SELECT count(*)::BIGINT AS records, least(count(*), 500)::BIGINT AS recent_records, max(processed_at) AS last_update
 FROM frame_counts

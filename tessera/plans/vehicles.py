@@ -131,6 +131,11 @@ def topic_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ct.per_video_stats(fr.first_per_key(flat, ["partition", "offset"]))
 
 
+def late_frame_report(spark: SparkSession, folder: str, late_after_seconds: float = 60.0) -> DataFrame:
+    """Per camera: how many frame messages reached the topic late and by how much."""
+    return fr.delivery_delays(_messages(spark, folder, "broker_time", "value"), late_after_seconds)
+
+
 def object_detection(spark: SparkSession, folder: str, detector_factory=None) -> DataFrame:
     """Objects detected on every sampled readable frame: class id, confidence and corners.
 

@@ -199,3 +199,21 @@ def test_vehicle_box_filter_and_counts_example(spark):
     assert (got[1]["car"], got[1]["bus"], got[1]["truck"], got[1]["motorbike"], got[1]["total_vehicles"]) == (2, 0, 1, 0, 3)
     assert got[2]["total_vehicles"] == 0
     assert [r["type"] for r in fr.vehicle_boxes(boxes).orderBy("box_no").collect()] == ["car", "car", "truck"]
+
+
+def test_late_frame_report_matches_python(spark, sf001):
+    table = pq.read_table(f"{sf001}/frame_messages.parquet").to_pylist()
+    delays: dict = {}
+    for rec in table:
+        j = _python_decode(rec["value"])
+        if not j or j.get("video_id") is None or not isinstance(j.get("timestamp"), (int, float)):
+            continue
+        delays.setdefault(j["video_id"], []).append(rec["broker_time"].timestamp() - j["timestamp"])
+    got = {r["video_id"]: r for r in vehicles.late_frame_report(spark, sf001).collect()}
+    assert set(got) == set(delays)
+    for vid, ds_ in delays.items():
+        assert got[vid]["messages"] == len(ds_)
+        assert got[vid]["late_messages"] == sum(1 for d in ds_ if d > 60)
+        assert abs(got[vid]["max_delay_s"] - max(ds_)) < 1e-3
+        ranked = sorted(ds_)
+        assert ranked[0] - 1e-3 <= got[vid]["median_delay_s"] <= ranked[-1] + 1e-3
