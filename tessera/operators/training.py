@@ -139,7 +139,8 @@ def position_rows(examples: DataFrame, seed: int, epoch: int, batch_size: int, c
         "row_id", "features", "labels",
         F.xxhash64(F.lit(seed), F.lit(epoch), F.col("row_id")).alias("_key"),
     )
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    # Range partitions sized like any shuffle of the session, so they grow with the data.
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ordered = keyed.repartitionByRange(parts, "_key", "row_id").sortWithinPartitions("_key", "row_id") \
         .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     pid = F.shiftright(F.col("_mid"), 33)
