@@ -57,18 +57,26 @@ def write_prepared(spark: SparkSession, folder: str, out: str, rate: float = TRA
                    seed: int = SEED) -> dict[str, str]:
     """Write the train and validation sets, the metadata and the rejected rows below ``out``.
 
-    Each run writes to its own folder; the paths are returned. An empty training sample
-    is an error, as a trainer could not learn from it.
+    Each output is a result table whose newest generation replaces the earlier one, so
+    readers switch to the new dataset at once and nothing is deleted. An empty training
+    sample is an error, as a trainer could not learn from it.
     """
+    from tessera.sources import result_tables
+
     rows = labelled(spark, folder)
-    prepared = ds.prepare(rows, rate, seed).cache()
+    prepared = ds.prepare(rows, rate, seed).checkpoint()
     if prepared.where(F.col("split") == "train").limit(1).count() == 0:
         raise ValueError("the sampled training set is empty")
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in ["train", "val", "metadata", "rejected"]}
-    prepared.where(F.col("split") == "train").write.mode("errorifexists").json(paths["train"])
-    prepared.where(F.col("split") == "val").write.mode("errorifexists").json(paths["val"])
-    ds.summary(rows, rate, seed).coalesce(1).write.mode("errorifexists").json(paths["metadata"])
-    ds.quarantine(rows).write.mode("errorifexists").json(paths["rejected"])
+    outputs = {
+        "train": prepared.where(F.col("split") == "train"),
+        "val": prepared.where(F.col("split") == "val"),
+        "metadata": ds.summary(rows, rate, seed),
+        "rejected": ds.quarantine(rows),
+    }
+    paths = {}
+    for name, df in outputs.items():
+        paths[name] = f"{out.rstrip('/')}/{name}"
+        result_tables.overwrite(spark, df, paths[name], df.schema)
     return paths
 
 

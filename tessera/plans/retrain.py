@@ -55,6 +55,13 @@ class Registry:
         md.heads_frame(self.spark, model).drop("model_version").write.mode("errorifexists").parquet(path)
         return path
 
+    def store_run(self, run: tr.TrainingRun) -> str:
+        """Store a trained challenger and its training summary beside the model store."""
+        path = self.store(run.model)
+        summary_frame(self.spark, run).coalesce(1).write.mode("errorifexists").json(
+            f"{self.model_store.rstrip('/')}_summaries/model_version={run.model.version}")
+        return path
+
 
 def registry_for(spark: SparkSession, folder: str, work: str | None = None) -> Registry:
     work = work or run_folder(spark, "registry")
@@ -81,11 +88,21 @@ def train_challenger(reg: Registry, rate: float = TRAIN_SAMPLE_RATE, seed: int =
     return tr.train(train_rows, champion, new_version(existing), epochs, batch_size, lr, seed)
 
 
+def summary_frame(spark: SparkSession, run: tr.TrainingRun) -> DataFrame:
+    """One row: settings, examples, steps and the mean training loss of a run."""
+    return spark.createDataFrame(
+        [(run.model.version, run.epochs, run.batch_size, run.learning_rate, run.train_samples, run.steps,
+          run.avg_loss)],
+        "model_version string, epochs int, batch_size int, learning_rate double, train_samples bigint, "
+        "steps bigint, avg_loss double",
+    )
+
+
 def challenger_training(spark: SparkSession, folder: str) -> DataFrame:
     """Heads of a challenger trained from the champion on the sampled training examples."""
     reg = registry_for(spark, folder)
     run = train_challenger(reg)
-    reg.store(run.model)
+    reg.store_run(run)
     return md.heads_frame(spark, run.model).drop("created_at").select(
         "model_version", "head", "aspect", "class_id", "class_name", "weights", "bias")
 
@@ -94,13 +111,8 @@ def training_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Settings, sizes and mean loss of a challenger training run."""
     reg = registry_for(spark, folder)
     run = train_challenger(reg)
-    reg.store(run.model)
-    return spark.createDataFrame(
-        [(run.model.version, run.epochs, run.batch_size, run.learning_rate, run.train_samples, run.steps,
-          run.avg_loss)],
-        "model_version string, epochs int, batch_size int, learning_rate double, train_samples bigint, "
-        "steps bigint, avg_loss double",
-    )
+    reg.store_run(run)
+    return summary_frame(spark, run)
 
 
 def _latest_pending(reg: Registry) -> str:
@@ -158,7 +170,7 @@ def retrain_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """
     reg = registry_for(spark, folder)
     run = train_challenger(reg)
-    reg.store(run.model)
+    reg.store_run(run)
     record = decide(reg, run.model.version).first()
     return spark.createDataFrame(
         [(run.model.version, run.train_samples, run.avg_loss, record["old_f1"], record["new_f1"],

@@ -76,3 +76,15 @@ def test_mix_estimate_error_bound(spark, sf001):
         assert all(abs(est[s]["share"] - exact[s]) <= bound for s in exact)
     full = {r["sentiment"]: r["share"] for r in st.mix_estimate(results, 10**6, 1).collect()}
     assert all(abs(full[s] - exact[s]) < 1e-12 for s in exact)
+
+
+def test_prepared_outputs_replace_earlier_ones(spark, sf001, scratch):
+    from tessera.plans import datasets as pd_
+    from tessera.sources import result_tables
+
+    first = pd_.write_prepared(spark, sf001, scratch)
+    again = pd_.write_prepared(spark, sf001, scratch)
+    assert first == again
+    train = result_tables.read(spark, first["train"], spark.read.parquet(f"{first['train']}/generation=2").schema)
+    assert train.count() == pd_.dataset_summary(spark, sf001).first()["train_samples"]
+    assert result_tables.generations(spark, first["train"]) == [1, 2]
