@@ -1,4 +1,4 @@
-"""Column expressions for times, base64 and repeatable hash orders."""
+"""Column expressions for times, base64 and null-marked text."""
 
 from __future__ import annotations
 
@@ -26,11 +26,6 @@ def time_label(ts: Column, zone: str = "UTC") -> Column:
     return F.date_format(F.to_utc_timestamp(ts, zone) if zone != "UTC" else ts, "yyyyMMdd_HHmmss")
 
 
-def md5_order(*parts: Column, sep: str = "\u001f") -> Column:
-    """Lowercase hex MD5 of the parts joined by ``sep``: a repeatable uniform order."""
-    return F.md5(F.concat_ws(sep, *parts))
-
-
 def null_marked(col: Column) -> Column:
     """Text of a value with null written as ``\\N``."""
     return F.coalesce(col.cast("string"), F.lit("\\N"))

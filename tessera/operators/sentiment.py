@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.constants import ASPECTS, SEED, SENTIMENT_SAMPLE_ROWS, SENTIMENTS
-from tessera.functions.encoding import md5_order, null_marked
+from tessera.functions.encoding import null_marked
 
 RESULT_COLUMNS = ["text", *ASPECTS]
 

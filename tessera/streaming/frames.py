@@ -31,9 +31,6 @@ from tessera.sources import result_tables
 
 log = logging.getLogger("tessera.frames")
 
-REJECT_TABLE_COLUMNS = ["partition", "offset", *COUNT_COLUMNS]
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 

@@ -4,7 +4,6 @@ read, the stride is applied while decoding, detectors and thumbnails run per tas
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tessera.operators import media
 
