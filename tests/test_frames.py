@@ -217,3 +217,57 @@ def test_late_frame_report_matches_python(spark, sf001):
         assert abs(got[vid]["max_delay_s"] - max(ds_)) < 1e-3
         ranked = sorted(ds_)
         assert ranked[0] - 1e-3 <= got[vid]["median_delay_s"] <= ranked[-1] + 1e-3
+
+
+def _py_fields(j):
+    """Typed fields of a decoded message, as the decoder promises them."""
+    def as_int(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+    def as_float(v):
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    def num(v):
+        if isinstance(v, str):
+            try:
+                return float(v)
+            except ValueError:
+                return None
+        return as_float(v)
+
+    def box(v):
+        if isinstance(v, str):
+            try:
+                v = json.loads(v)
+            except ValueError:
+                return None
+        return [float(x) for x in v] if isinstance(v, list) else None
+
+    dets = j.get("detections")
+    det_rows = None
+    if isinstance(dets, list):
+        det_rows = [(d.get("type"), num(d.get("confidence")), box(d.get("bbox"))) for d in dets]
+    base = j.get("frame_base64")
+    return (j.get("video_id"), as_int(j.get("frame_number")), as_float(j.get("timestamp")),
+            j.get("vehicle_counts"), as_int(j.get("total_vehicles")), det_rows,
+            len(dets) if isinstance(dets, list) else None, len(base) if isinstance(base, str) else None)
+
+
+def test_decode_matches_python_on_both_table_sets(spark, data_dir):
+    import os
+
+    for sub in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, sub)
+        table = pq.read_table(f"{folder}/frame_messages.parquet").to_pylist()
+        got = {(r["partition"], r["offset"]): r for r in vehicles.frame_message_decode(spark, folder).collect()}
+        for rec in table:
+            r = got[(rec["partition"], rec["offset"])]
+            j = _python_decode(rec["value"])
+            if j is None:
+                assert r["video_id"] is None and r["detections"] is None and r["timestamp"] is None
+                continue
+            want = _py_fields(j)
+            dets = None if r["detections"] is None else [(d["type"], d["confidence"], d["bbox"]) for d in r["detections"]]
+            have = (r["video_id"], r["frame_number"], r["timestamp"], r["vehicle_counts"], r["total_vehicles"], dets,
+                    r["n_detections"], r["thumbnail_chars"])
+            assert have == want, (sub, rec["offset"])
