@@ -54,3 +54,29 @@ def test_caller_tokenizer_runs_per_task(spark):
     rows = rv.tokenise_with(df, "text", factory, max_len=6).collect()
     assert rows[0]["input_ids"] == [4, 5, 6, 1, 1, 1] and rows[0]["attention_mask"] == [1, 1, 1, 0, 0, 0]
     assert rows[1]["input_ids"][0] == 3 and rows[2]["attention_mask"] == [0] * 6
+
+
+def test_decode_matches_python_on_both_table_sets(spark, data_dir):
+    import math
+    import os
+
+    import pyarrow.parquet as pq
+
+    for sub in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, sub)
+        msgs = spark.read.parquet(f"{folder}/review_messages.parquet")
+        got = {(r["partition"], r["offset"]): r for r in rv.decode_review_messages(msgs).collect()}
+        for rec in pq.read_table(f"{folder}/review_messages.parquet").to_pylist():
+            try:
+                j = json.loads(rec["value"].decode("utf-8"))
+            except ValueError:
+                j = None
+            if not isinstance(j, dict):
+                want = (None, None)
+            else:
+                i, t = j.get("id"), j.get("review")
+                i = str(i) if isinstance(i, int) and not isinstance(i, bool) else (i if isinstance(i, str) else None)
+                t = "NaN" if isinstance(t, float) and math.isnan(t) else (t if isinstance(t, str) else None)
+                want = (i, t)
+            r = got[(rec["partition"], rec["offset"])]
+            assert (r["id"], r["text"]) == want, (sub, rec["offset"], rec["value"][:80])
