@@ -211,3 +211,23 @@ def publish_frames(spark: SparkSession, folder: str, servers: str | None = None,
     from tessera.sources.topics import publish
 
     publish(frame_publish(spark, folder), FRAME_TOPIC, servers=servers, path=path)
+
+VEHICLES_PER_CAMERA_FROM_SAMPLED_FRAMES_SQL = """
+WITH first_failure AS (
+  SELECT video_id, min(frame_number) AS f FROM video_frames WHERE jpeg IS NULL GROUP BY video_id),
+sampled AS (
+  SELECT v.video_id, v.frame_number FROM video_frames v LEFT JOIN first_failure ff ON v.video_id = ff.video_id
+  WHERE v.video_id IN (SELECT video_id FROM cameras WHERE video_id IS NOT NULL)
+    AND (ff.f IS NULL OR v.frame_number < ff.f) AND v.frame_number % 5 = 0),
+boxes AS (SELECT DISTINCT video_id, frame_number, box_no, class_id FROM frame_boxes),
+per_frame AS (
+  SELECT s.video_id, s.frame_number,
+    count(b.box_no) FILTER (WHERE b.class_id = 2) AS car, count(b.box_no) FILTER (WHERE b.class_id = 5) AS bus,
+    count(b.box_no) FILTER (WHERE b.class_id = 7) AS truck, count(b.box_no) FILTER (WHERE b.class_id = 3) AS motorbike
+  FROM sampled s LEFT JOIN boxes b ON s.video_id = b.video_id AND s.frame_number = b.frame_number
+  GROUP BY s.video_id, s.frame_number)
+SELECT video_id, sum(car + bus + truck + motorbike)::BIGINT AS total_vehicles, sum(car)::BIGINT AS car_count,
+  sum(bus)::BIGINT AS bus_count, sum(truck)::BIGINT AS truck_count, sum(motorbike)::BIGINT AS motorbike_count,
+  count(*)::BIGINT AS frames_processed
+FROM per_frame GROUP BY video_id
+"""

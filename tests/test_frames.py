@@ -271,3 +271,29 @@ def test_decode_matches_python_on_both_table_sets(spark, data_dir):
             have = (r["video_id"], r["frame_number"], r["timestamp"], r["vehicle_counts"], r["total_vehicles"], dets,
                     r["n_detections"], r["thumbnail_chars"])
             assert have == want, (sub, rec["offset"])
+
+
+def test_quarantine_matches_python_on_both_table_sets(spark, data_dir):
+    import os
+
+    for sub in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, sub)
+        want = {}
+        for rec in pq.read_table(f"{folder}/frame_messages.parquet").to_pylist():
+            j = _python_decode(rec["value"])
+            counts = j.get("vehicle_counts") if j else None
+            if j is None:
+                reason = "unparseable"
+            elif j.get("video_id") is None:
+                reason = "no_video_id"
+            elif not isinstance(j.get("frame_number"), int):
+                reason = "no_frame_number"
+            elif not isinstance(counts, dict) or any(k not in counts for k in ("car", "bus", "truck", "motorbike")):
+                reason = "missing_counts"
+            elif j.get("total_vehicles") != sum(counts[k] for k in ("car", "bus", "truck", "motorbike")):
+                reason = "total_mismatch"
+            else:
+                continue
+            want[(rec["partition"], rec["offset"])] = reason
+        got = {(r["partition"], r["offset"]): r["reason"] for r in vehicles.frame_message_quarantine(spark, folder).collect()}
+        assert got == want, sub

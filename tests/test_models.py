@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.constants import ASPECTS
@@ -137,3 +138,38 @@ def test_python_checks_agree_with_stored_head_checks(spark, data_dir):
         stored = {r["model_version"]: r["problems"] for r in md.shape_problems(heads).collect()}
         for version, problems in stored.items():
             assert md.load_model(heads, version).problems() == problems, (sub, version)
+
+
+def test_evaluation_matches_numpy_from_the_tables(spark, sf001):
+    from tessera.plans import datasets as pds
+    from tests.oracle import duck
+
+    con = duck(sf001)
+    val = con.execute(f"SELECT * FROM ({pds.PREPARED_DATASET_SQL}) WHERE split = 'val'").fetchall()
+    cols = [d[0] for d in con.description]
+    vecs = {r[0]: r[1] for r in con.execute("SELECT row_id, vec FROM review_vectors WHERE len(vec) = 32").fetchall()}
+    model = pm.load(spark, sf001)
+    names = ["NEG", "NEU", "POS"]
+    pairs = {a: [] for a in ASPECTS}
+    for row in val:
+        rec = dict(zip(cols, row))
+        if rec["row_id"] not in vecs:
+            continue
+        x = np.array(vecs[rec["row_id"]], dtype=np.float64)
+        for a in ASPECTS:
+            z = [np.dot(model.sentiment[a][k][1].weights, x) + model.sentiment[a][k][1].bias for k in range(3)]
+            pairs[a].append((names[rec[a]], model.class_name(a, int(np.argmax(z)))))
+
+    def score(ps):
+        acc = sum(l == p for l, p in ps) / len(ps)
+        classes = {c for pair in ps for c in pair}
+        f1 = np.mean([2 * sum(l == p == c for l, p in ps) / (sum(l == c for l, _ in ps) + sum(p == c for _, p in ps))
+                      for c in classes])
+        return acc, f1
+
+    got = {r["aspect"]: r for r in pm.model_evaluation(spark, sf001).collect()}
+    for a in ASPECTS:
+        acc, f1 = score(pairs[a])
+        assert got[a]["accuracy"] == pytest.approx(acc) and got[a]["f1"] == pytest.approx(f1)
+    acc, f1 = score([p for a in ASPECTS for p in pairs[a]])
+    assert got["overall"]["accuracy"] == pytest.approx(acc) and got["overall"]["f1"] == pytest.approx(f1)

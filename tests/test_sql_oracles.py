@@ -16,6 +16,7 @@ CASES = [
     (vehicles.vehicle_box_filter, vehicles.NAMED_VEHICLE_BOXES_SQL),
     (vehicles.per_frame_class_counts, vehicles.CLASS_COUNTS_PER_READABLE_FRAME_SQL),
     (vehicles.thumbnail_base64, vehicles.FRAME_IMAGE_BASE64_SQL),
+    (vehicles.video_vehicle_totals, vehicles.VEHICLES_PER_CAMERA_FROM_SAMPLED_FRAMES_SQL),
     (counts.per_video_load_check, counts.ROWS_AND_VEHICLES_PER_CAMERA_SQL),
     (counts.per_video_stats_full, counts.WHOLE_TABLE_CLASS_SUMS_PER_CAMERA_SQL),
     (counts.stored_duplicate_frames, counts.FRAMES_STORED_TWICE_SQL),
