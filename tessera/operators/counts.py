@@ -168,3 +168,18 @@ def site_totals(stored: DataFrame, cameras: DataFrame) -> DataFrame:
             *[F.sum(c).alias(c) for c in CLASS_COLUMNS],
         )
     )
+
+
+def hourly_counts(stored: DataFrame) -> DataFrame:
+    """Stored frames and vehicles per camera and hour of capture (UTC), a time series
+    that, unlike the raw timeline, does not grow with the frame rate."""
+    hour = F.date_trunc("hour", F.col("capture_time"))
+    return (
+        stored.where(F.col("video_id").isNotNull() & F.col("capture_time").isNotNull())
+        .groupBy("video_id", hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("frames"),
+            F.coalesce(F.sum("total_vehicles"), F.lit(0)).cast("long").alias("total_vehicles"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in CLASS_COLUMNS],
+        )
+    )

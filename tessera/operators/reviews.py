@@ -143,3 +143,22 @@ def tokenise_with(df: DataFrame, text_col: str, tokenizer_factory: Callable[[],
 
     return df.withColumn("_tok", tokens(F.col(text_col))).select(
         *[c for c in df.columns], "_tok.input_ids", "_tok.attention_mask")
+
+
+def id_reuse(messages: DataFrame) -> DataFrame:
+    """Per review id: messages, exact redeliveries and how many different texts it names.
+
+    Producer runs restart ids at 0, so one id can name many texts; a redelivery repeats
+    the same bytes at a later offset. Payloads are compared through their SHA-256.
+    """
+    dec = decode_review_messages(messages.select("partition", "offset", "value"),
+                                 keep=("partition", "offset", "value"))
+    keyed = dec.where(F.col("id").isNotNull()).select(
+        "id", "offset", F.sha2(F.col("value"), 256).alias("_digest"), F.sha2(F.col("text"), 256).alias("_text"))
+    return keyed.groupBy("id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        (F.count(F.lit(1)) - F.count_distinct("_digest")).alias("redeliveries"),
+        F.count_distinct("_text").alias("distinct_texts"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )

@@ -64,6 +64,11 @@ def site_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ct.site_totals(_stored(spark, folder), read_table(spark, folder, "cameras", "video_id", "site"))
 
 
+def hourly_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames and vehicles per camera and capture hour over the whole count table."""
+    return ct.hourly_counts(_stored(spark, folder))
+
+
 def stored_duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames stored more than once, with the spread of their processing times."""
     return ct.stored_duplicates(_stored(spark, folder))
@@ -241,6 +246,15 @@ FROM per_camera p LEFT JOIN sites s ON p.video_id = s.video_id GROUP BY s.site
 """.replace("{ws}", "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
             "\\x{202F}\\x{205F}\\x{3000}]")
 
+HOURLY_VEHICLES_PER_CAMERA_SQL = """
+SELECT video_id, date_trunc('hour', capture_time) AS hour, count(*)::BIGINT AS frames,
+  coalesce(sum(total_vehicles), 0)::BIGINT AS total_vehicles, coalesce(sum(car_count), 0)::BIGINT AS car_count,
+  coalesce(sum(bus_count), 0)::BIGINT AS bus_count, coalesce(sum(truck_count), 0)::BIGINT AS truck_count,
+  coalesce(sum(motorbike_count), 0)::BIGINT AS motorbike_count
+FROM frame_counts WHERE video_id IS NOT NULL AND capture_time IS NOT NULL
+GROUP BY video_id, date_trunc('hour', capture_time)
+"""
+
 TABLE_SIZE_AND_FRESHNESS_SQL = """
 SELECT count(*)::BIGINT AS records, least(count(*), 500)::BIGINT AS recent_records, max(processed_at) AS last_update
 FROM frame_counts

@@ -26,6 +26,11 @@ def review_message_decode(spark: SparkSession, folder: str) -> DataFrame:
     return rv.decode_review_messages(read_table(spark, folder, "review_messages", "partition", "offset", "value"))
 
 
+def review_id_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review id on the topic: messages, exact redeliveries and distinct texts."""
+    return rv.id_reuse(read_table(spark, folder, "review_messages", "partition", "offset", "value"))
+
+
 def review_tokenise(spark: SparkSession, folder: str, max_len: int = MAX_TOKENS) -> DataFrame:
     """Token ids and attention masks of streamed and labelled review texts.
 

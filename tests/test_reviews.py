@@ -80,3 +80,23 @@ def test_decode_matches_python_on_both_table_sets(spark, data_dir):
                 want = (i, t)
             r = got[(rec["partition"], rec["offset"])]
             assert (r["id"], r["text"]) == want, (sub, rec["offset"], rec["value"][:80])
+
+
+def test_id_reuse_matches_python(spark, sf001):
+    import hashlib
+
+    import pyarrow.parquet as pq
+
+    msgs = spark.read.parquet(f"{sf001}/review_messages.parquet")
+    got = {r["id"]: r for r in rv.id_reuse(msgs).collect()}
+    decoded = {(r["partition"], r["offset"]): r for r in rv.decode_review_messages(msgs).collect()}
+    groups: dict = {}
+    for rec in pq.read_table(f"{sf001}/review_messages.parquet").to_pylist():
+        d = decoded[(rec["partition"], rec["offset"])]
+        if d["id"] is not None:
+            groups.setdefault(d["id"], []).append((rec["value"], d["text"], rec["offset"]))
+    assert set(got) == set(groups)
+    for i, items in groups.items():
+        assert got[i]["messages"] == len(items)
+        assert got[i]["redeliveries"] == len(items) - len({hashlib.sha256(v).digest() for v, _, _ in items})
+        assert got[i]["distinct_texts"] == len({t for _, t, _ in items if t is not None})

@@ -29,6 +29,7 @@ CASES = [
     (counts.recent_frames_preview, counts.RECENT_PREVIEW_SQL),
     (counts.table_size_freshness, counts.TABLE_SIZE_AND_FRESHNESS_SQL),
     (counts.site_vehicle_totals, counts.VEHICLES_PER_SITE_SQL),
+    (counts.hourly_vehicle_counts, counts.HOURLY_VEHICLES_PER_CAMERA_SQL),
     (sentiment.sentiment_sample, sentiment.HASH_ORDERED_SAMPLE_SQL),
     (sentiment.aspect_sentiment_counts, sentiment.SAMPLED_ASPECT_SENTIMENT_COUNTS_SQL),
     (sentiment.overall_sentiment_mix, sentiment.SAMPLED_SENTIMENT_MIX_SQL),
