@@ -14,7 +14,7 @@ from tessera.operators import training as tr
 from tessera.plans import models as pm
 
 
-def _reference_steps(w, b, x, t, batches, lr, wd, trained):
+def _plain_loop_steps(w, b, x, t, batches, lr, wd, trained):
     """Plain per-parameter AdamW over mean cross-entropy, written as loops."""
     w, b = w.copy(), b.copy()
     m_w, v_w, m_b, v_b = np.zeros_like(w), np.zeros_like(w), np.zeros_like(b), np.zeros_like(b)
@@ -39,7 +39,7 @@ def _reference_steps(w, b, x, t, batches, lr, wd, trained):
     return w, b
 
 
-def test_chunk_steps_match_reference():
+def test_chunk_steps_match_plain_loops():
     rng = np.random.default_rng(1)
     n = 11
     x = rng.normal(size=(n, 32))
@@ -50,7 +50,7 @@ def test_chunk_steps_match_reference():
              "vb": np.zeros_like(b), "step": np.array(0), "loss_sum": np.array(0.0), "seen": np.array(0)}
     batch = np.arange(n) // 4
     got = tr.adamw_chunk(state, x, t, batch, trained, 1e-2, 0.01)
-    want_w, want_b = _reference_steps(w, b, x, t, [list(range(i, min(i + 4, n))) for i in range(0, n, 4)],
+    want_w, want_b = _plain_loop_steps(w, b, x, t, [list(range(i, min(i + 4, n))) for i in range(0, n, 4)],
                                       1e-2, 0.01, trained)
     assert np.allclose(got["w"], want_w) and np.allclose(got["b"], want_b)
     assert int(got["step"]) == 3 and int(got["seen"]) == n
