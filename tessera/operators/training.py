@@ -132,8 +132,10 @@ def _target_map(model: Model, trained: np.ndarray) -> np.ndarray:
     return out
 
 
-def position_rows(examples: DataFrame, seed: int, epoch: int, batch_size: int, chunk_batches: int) -> DataFrame:
-    """Examples in a repeatable shuffled order with exact ``pos``, ``batch`` and ``chunk``."""
+def position_rows(examples: DataFrame, seed: int, epoch: int, batch_size: int,
+                  chunk_batches: int) -> tuple[DataFrame, int]:
+    """Examples in a repeatable shuffled order with exact ``pos``, ``batch`` and ``chunk``,
+    and the number of examples (summed from the per-partition counts)."""
     spark = examples.sparkSession
     keyed = examples.select(
         "row_id", "features", "labels",
@@ -151,27 +153,30 @@ def position_rows(examples: DataFrame, seed: int, epoch: int, batch_size: int, c
         total += c
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     pos = F.element_at(F.create_map(*offsets), pid) + local
-    return ordered.select(
+    rows = ordered.select(
         "row_id", "features", "labels", pos.alias("pos"),
     ).withColumn("batch", F.floor(F.col("pos") / batch_size)).withColumn(
         "chunk", F.floor(F.col("batch") / chunk_batches))
+    return rows, total
 
 
 def train(examples: DataFrame, champion: Model, version: str, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE,
           lr: float = LEARNING_RATE, seed: int = SEED, weight_decay: float = WEIGHT_DECAY,
           chunk_batches: int = CHUNK_BATCHES) -> TrainingRun:
     """Fine-tune the champion's sentiment heads on ``examples`` (``features``, ``labels``)."""
+    if epochs < 1:
+        raise ValueError("training needs at least one epoch")
     spark: SparkSession = examples.sparkSession
-    n = examples.count()
-    if n == 0:
-        raise ValueError("cannot train a challenger: the training set is empty")
     state, trained = _initial_state(champion)
     targets_of = _target_map(champion, trained)
     work = run_folder(spark, "challenger-training")
     epoch_losses = []
+    n = 0
     for epoch in range(epochs):
         path = f"{work}/epoch={epoch}"
-        rows = position_rows(examples, seed, epoch, batch_size, chunk_batches)
+        rows, n = position_rows(examples, seed, epoch, batch_size, chunk_batches)
+        if n == 0:
+            raise ValueError("cannot train a challenger: the training set is empty")
         rows.repartition("chunk").sortWithinPartitions("pos").write.partitionBy("chunk").parquet(path)
         chunks = math.ceil(math.ceil(n / batch_size) / chunk_batches)
         state["loss_sum"], state["seen"] = np.array(0.0), np.array(0)
