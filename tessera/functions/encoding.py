@@ -21,9 +21,16 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
-def time_label(ts: Column, zone: str = "UTC") -> Column:
-    """``yyyyMMdd_HHmmss`` label of a timestamp, in UTC."""
-    return F.date_format(F.to_utc_timestamp(ts, zone) if zone != "UTC" else ts, "yyyyMMdd_HHmmss")
+def time_label(ts: Column, session_zone: str = "UTC") -> Column:
+    """``yyyyMMdd_HHmmss`` label of a timestamp in UTC, whatever the session time zone."""
+    utc = ts if session_zone == "UTC" else F.to_utc_timestamp(ts, session_zone)
+    return F.date_format(utc, "yyyyMMdd_HHmmss")
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour holding a timestamp, independent of the session time zone."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
 def null_marked(col: Column) -> Column:

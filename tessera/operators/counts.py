@@ -173,7 +173,9 @@ def site_totals(stored: DataFrame, cameras: DataFrame) -> DataFrame:
 def hourly_counts(stored: DataFrame) -> DataFrame:
     """Stored frames and vehicles per camera and hour of capture (UTC), a time series
     that, unlike the raw timeline, does not grow with the frame rate."""
-    hour = F.date_trunc("hour", F.col("capture_time"))
+    from tessera.functions.encoding import utc_hour
+
+    hour = utc_hour(F.col("capture_time"))
     return (
         stored.where(F.col("video_id").isNotNull() & F.col("capture_time").isNotNull())
         .groupBy("video_id", hour.alias("hour"))

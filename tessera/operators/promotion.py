@@ -59,9 +59,10 @@ def _summary(metrics: DataFrame | None) -> Column:
 
 
 def decision(challenger: str, old: DataFrame | None, new: DataFrame, clock: Column | None = None,
-             backup_path: str | None = None, zone: str = "UTC") -> DataFrame:
+             backup_path: str | None = None) -> DataFrame:
     """The one-row decision record for ``challenger`` from both models' metrics."""
     now = clock if clock is not None else F.current_timestamp()
+    zone = new.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     overall = pairing(old, new).where(F.col("aspect") == "overall")
     st = status(F.col("old_f1"), F.col("new_f1"))
     return overall.select(

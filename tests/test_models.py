@@ -173,3 +173,16 @@ def test_evaluation_matches_numpy_from_the_tables(spark, sf001):
         assert got[a]["accuracy"] == pytest.approx(acc) and got[a]["f1"] == pytest.approx(f1)
     acc, f1 = score([p for a in ASPECTS for p in pairs[a]])
     assert got["overall"]["accuracy"] == pytest.approx(acc) and got["overall"]["f1"] == pytest.approx(f1)
+
+
+def test_decision_label_is_utc_in_any_session_zone(spark):
+    one = spark.createDataFrame([("overall", 0.5), ("price", 0.5)], "aspect string, f1 double").withColumn(
+        "accuracy", F.lit(1.0))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        # 17:00:05 at UTC+7 is 10:00:05 UTC.
+        clock = F.lit("2026-03-02 17:00:05").cast("timestamp")
+        label = pr.decision("c", None, one, clock=clock).first()["timestamp"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert label == "20260302_100005"
