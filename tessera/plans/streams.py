@@ -55,14 +55,15 @@ def review_stream_hot_swap(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_frames_from_kafka(spark: SparkSession, servers: str, table_root: str, checkpoint: str,
                              deduped: bool = False, drain: bool = True, deadline_seconds: float | None = None,
-                             topic: str | None = None) -> None:
+                             topic: str | None = None, max_offsets: int | None = None) -> None:
     """Run the frame consumer against a Kafka topic with its defaults: the earliest
-    offset, at most 50 messages per micro-batch, a 10 s trigger when not draining, and
-    failure on lost offsets."""
+    offset, at most 50 messages per micro-batch (``max_offsets``; raise it for large
+    topics), a 10 s trigger when not draining, and failure on lost offsets."""
     from tessera.constants import FRAME_MAX_OFFSETS, FRAME_TOPIC
     from tessera.sources.topics import kafka_stream
 
-    stream = kafka_stream(spark, servers, topic or FRAME_TOPIC, max_offsets=FRAME_MAX_OFFSETS, fail_on_data_loss=True)
+    stream = kafka_stream(spark, servers, topic or FRAME_TOPIC, max_offsets=max_offsets or FRAME_MAX_OFFSETS,
+                          fail_on_data_loss=True)
     if deduped:
         query = sf.start_deduped_ingest(stream, table_root, f"{table_root}_rejects", checkpoint, drain=drain)
     else:
@@ -71,15 +72,15 @@ def ingest_frames_from_kafka(spark: SparkSession, servers: str, table_root: str,
 
 
 def score_reviews_from_kafka(spark: SparkSession, servers: str, folder: str, table_root: str, checkpoint: str,
-                             drain: bool = False, topic: str | None = None) -> None:
+                             drain: bool = False, topic: str | None = None, max_offsets: int | None = None) -> None:
     """Run the review consumer against a Kafka topic with its defaults: the earliest
-    offset, at most 5 messages per micro-batch, a 5 s trigger, tolerance of lost offsets,
-    and a stop 120 s after the last non-empty batch began."""
+    offset, at most 5 messages per micro-batch (``max_offsets``), a 5 s trigger,
+    tolerance of lost offsets, and a stop 120 s after the last non-empty batch began."""
     from tessera.constants import REVIEW_MAX_OFFSETS, REVIEW_TOPIC
     from tessera.sources.topics import kafka_stream
     from tessera.streaming.reviews import ScoringSink, run_with_idle_stop, start_scoring
 
-    stream = kafka_stream(spark, servers, topic or REVIEW_TOPIC, max_offsets=REVIEW_MAX_OFFSETS,
+    stream = kafka_stream(spark, servers, topic or REVIEW_TOPIC, max_offsets=max_offsets or REVIEW_MAX_OFFSETS,
                           fail_on_data_loss=False)
     from tessera.plans.retrain import registry_for
     from tessera.streaming.reviews import ChampionResolver
