@@ -178,68 +178,74 @@ def encode_frame_value() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
 
 
-CORRUPT = "_corrupt_record"
-_DETECTIONS = "array<struct<type:string,confidence:double,bbox:array<double>>>"
-_RAW_DETECTION = "array<struct<type:string,confidence:string,bbox:string>>"
-_INT_TEXT = "^-?[0-9]+$"
+_INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _int_field(raw: Column) -> Column:
-    return F.when(raw.rlike(_INT_TEXT), raw.try_cast("int"))
+def _type_of(v: Column) -> Column:
+    return F.schema_of_variant(v)
 
 
-def parse_raw(text: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> Column:
-    """One JSON parse of a message, every requested field kept as raw JSON text.
+def _is_number(t: Column) -> Column:
+    return t.isin(*_INT_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
-    Reading each field as text means that a wrongly typed field turns only itself to
-    null. Project this into its own column before extracting fields, so the message is
-    parsed once per row rather than once per field.
-    """
-    raw_schema = ", ".join(f"{f} string" for f in [*fields, CORRUPT])
-    return F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": CORRUPT})
+
+def _as(v: Column, types: list[str], target: str) -> Column:
+    return F.when(_type_of(v).isin(*types), F.try_variant_get(v, "$", target))
+
+
+def _detection(d: Column) -> Column:
+    """One detection: a confidence or box written as a string is read as what it holds."""
+    conf, box = F.variant_get(d, "$.confidence", "variant"), F.variant_get(d, "$.bbox", "variant")
+    return F.struct(
+        _as(F.variant_get(d, "$.type", "variant"), ["STRING"], "string").alias("type"),
+        F.when(_type_of(conf) == "STRING", F.try_variant_get(conf, "$", "string").try_cast("double"))
+        .otherwise(F.try_variant_get(conf, "$", "double")).alias("confidence"),
+        F.when(_type_of(box) == "STRING", F.from_json(F.try_variant_get(box, "$", "string"), "array<double>"))
+        .otherwise(F.try_variant_get(box, "$", "array<double>")).alias("bbox"),
+    )
 
 
-def typed_fields(parsed: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> dict[str, Column]:
-    """Typed message fields from a :func:`parse_raw` column, each converted on its own.
+def typed_fields(fields: Iterable[str] = MESSAGE_FIELDS) -> dict[str, Column]:
+    """Typed message fields from the per-field variant columns that :func:`decoded` stages.
 
-    Detection confidences and boxes written as strings are read as the number or array
-    they hold. A text that is not a JSON object gives null in every field; ``_object``
-    tells whether it was one.
+    A field holding the wrong JSON type (a string frame number, a numeric video id) is
+    null while the others keep their values.
     """
-    is_object = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    out: dict[str, Column] = {"_object": is_object}
+    out: dict[str, Column] = {}
     for f in fields:
-        raw = F.when(is_object, parsed[f])
-        if f == "video_id" or f == "frame_base64":
-            out[f] = raw
+        v = F.col(f"_v_{f}")
+        if f in ("video_id", "frame_base64"):
+            out[f] = _as(v, ["STRING"], "string")
         elif f in ("frame_number", "total_vehicles"):
-            out[f] = _int_field(raw)
+            out[f] = _as(v, _INT_TYPES, "int")
         elif f == "timestamp":
-            out[f] = raw.try_cast("double")
+            out[f] = F.when(_is_number(_type_of(v)), F.try_variant_get(v, "$", "double"))
         elif f == "vehicle_counts":
-            out[f] = F.from_json(raw, "map<string,int>")
+            out[f] = F.when(_type_of(v).startswith("OBJECT"), F.try_variant_get(v, "$", "map<string,int>"))
         elif f == "detections":
-            # Typed parsing is the fast path; only a message that writes a confidence or a
-            # box as a string takes the per-element conversion.
-            stringly = raw.rlike('"(confidence|bbox)"\\s*:\\s*"')
-            converted = F.transform(
-                F.from_json(raw, _RAW_DETECTION),
-                lambda d: F.struct(
-                    d["type"].alias("type"),
-                    d["confidence"].try_cast("double").alias("confidence"),
-                    F.from_json(d["bbox"], "array<double>").alias("bbox"),
-                ),
-            )
-            out[f] = F.when(stringly, converted).otherwise(F.from_json(raw, _DETECTIONS))
+            out[f] = F.transform(F.try_variant_get(v, "$", "array<variant>"), _detection)
     return out
 
 
 def decoded(messages: DataFrame, fields: Iterable[str], keep: Iterable[str]) -> DataFrame:
-    """``keep`` columns and the typed ``fields`` of each message, parsed once per row."""
+    """``keep`` columns, ``_object`` (the value is a JSON object) and the typed ``fields``.
+
+    Each message is parsed once into a variant; the requested fields are pulled out in
+    the next projection and typed in the one after, so no step repeats the parse.
+    """
     fields, keep = list(fields), list(keep)
-    staged = messages.select(*keep, parse_raw(F.col("value").cast("string"), fields).alias("_p"))
-    cols = typed_fields(F.col("_p"), fields)
-    return staged.select(*keep, cols["_object"].alias("_object"), *[cols[f].alias(f) for f in fields])
+    text = F.col("value").cast("string")
+    parsed = messages.select(
+        *keep, F.try_parse_json(text).alias("_j"),
+        text.rlike("^[ \\t\\r\\n]*\\{").alias("_brace"),
+    )
+    is_object = F.col("_j").isNotNull() & F.col("_brace")
+    staged = parsed.select(
+        *keep, is_object.alias("_object"),
+        *[F.when(is_object, F.variant_get("_j", f"$.{f}", "variant")).alias(f"_v_{f}") for f in fields],
+    )
+    cols = typed_fields(fields)
+    return staged.select(*keep, "_object", *[cols[f].alias(f) for f in fields])
 
 
 def decode_frame_messages(messages: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:

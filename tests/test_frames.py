@@ -297,3 +297,23 @@ def test_quarantine_matches_python_on_both_table_sets(spark, data_dir):
             want[(rec["partition"], rec["offset"])] = reason
         got = {(r["partition"], r["offset"]): r["reason"] for r in vehicles.frame_message_quarantine(spark, folder).collect()}
         assert got == want, sub
+
+
+def test_wrongly_typed_fields_are_null_and_quarantined(spark):
+    # Messages made up for the test: each carries one field of the wrong JSON type.
+    raws = [
+        json.dumps({"video_id": 12, "frame_number": 5, "timestamp": 1.0,
+                    "vehicle_counts": {"car": 1, "bus": 0, "truck": 0, "motorbike": 0}, "total_vehicles": 1}),
+        json.dumps({"video_id": "a", "frame_number": "5", "timestamp": 1.0,
+                    "vehicle_counts": {"car": 1, "bus": 0, "truck": 0, "motorbike": 0}, "total_vehicles": 1}),
+        json.dumps({"video_id": "a", "frame_number": 5.0, "timestamp": "1.0",
+                    "vehicle_counts": {"car": 1, "bus": 0, "truck": 0, "motorbike": 0}, "total_vehicles": "1"}),
+        ' \n {"video_id": "b", "frame_number": 10, "timestamp": 2, "vehicle_counts": [], "total_vehicles": 0}',
+    ]
+    rows = {r["offset"]: r for r in fr.decode_frame_messages(_messages(spark, raws)).collect()}
+    assert rows[0]["video_id"] is None and rows[0]["frame_number"] == 5
+    assert rows[1]["video_id"] == "a" and rows[1]["frame_number"] is None
+    assert rows[2]["frame_number"] is None and rows[2]["timestamp"] is None and rows[2]["total_vehicles"] is None
+    assert rows[3]["video_id"] == "b" and rows[3]["timestamp"] == 2.0 and rows[3]["vehicle_counts"] is None
+    reasons = {r["offset"]: r["reason"] for r in fr.quarantine_messages(_messages(spark, raws)).collect()}
+    assert reasons == {0: "no_video_id", 1: "no_frame_number", 2: "no_frame_number", 3: "missing_counts"}
