@@ -235,9 +235,12 @@ def decoded(messages: DataFrame, fields: Iterable[str], keep: Iterable[str]) ->
     """
     fields, keep = list(fields), list(keep)
     text = F.col("value").cast("string")
+    # The always-true partition-id test makes this projection non-deterministic, which
+    # stops Catalyst from pushing later filters on decoded fields below it (it would
+    # inline the parse into the filter and so parse every message twice).
     parsed = messages.select(
         *keep, F.try_parse_json(text).alias("_j"),
-        text.rlike("^[ \\t\\r\\n]*\\{").alias("_brace"),
+        (text.rlike("^[ \\t\\r\\n]*\\{") & (F.spark_partition_id() >= F.lit(0))).alias("_brace"),
     )
     is_object = F.col("_j").isNotNull() & F.col("_brace")
     staged = parsed.select(
@@ -346,11 +349,9 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
         .when(counts.isNull() | ~has_all, F.lit("missing_counts"))
         .when(~F.col("total_vehicles").eqNullSafe(total_sum), F.lit("total_mismatch"))
     )
-    return (
-        dec.select("partition", "offset", "broker_time", "value", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "broker_time", "reason", utf8_text(F.col("value")).alias("raw"))
-    )
+    flagged = dec.select("partition", "offset", "broker_time", "value", reason.alias("reason"))
+    return flagged.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "broker_time", "reason", utf8_text(F.col("value")).alias("raw"))
 
 
 def key_redeliveries(messages: DataFrame) -> DataFrame:

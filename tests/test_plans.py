@@ -81,3 +81,11 @@ def test_null_camera_dropped_by_stats_kept_by_load_check(spark):
     check = {r["video_id"]: r for r in ct.load_check(rows).collect()}
     assert set(stats) == {"v"} and set(check) == {"v", None}
     assert check[None]["frames"] == 2 and check[None]["vehicles"] == 4
+
+
+@pytest.mark.parametrize("job", [vehicles.frame_key_redeliveries, vehicles.frame_message_quarantine,
+                                 vehicles.late_frame_report, vehicles.topic_vehicle_totals,
+                                 vehicles.frame_message_decode],
+                         ids=lambda j: j.__name__)
+def test_each_message_is_parsed_once(spark, sf001, job):
+    assert _plan(job(spark, sf001)).count("parseJson") == 1
