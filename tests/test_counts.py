@@ -50,3 +50,13 @@ def test_reset_reports_rows_and_leaves_an_empty_table(spark, sf001, scratch):
     assert pc.reset_table(spark, table).first()["removed"] == stored.count()
     empty = result_tables.read(spark, table, COUNT_TABLE)
     assert empty.count() == 0 and empty.schema.fieldNames() == COUNT_TABLE.fieldNames()
+
+
+def test_compaction_replaces_the_table_by_a_new_generation(spark, sf001, scratch):
+    table = f"{scratch}/counts"
+    stored = spark.read.parquet(f"{sf001}/frame_counts.parquet")
+    result_tables.append(spark, stored, table, 0, COUNT_TABLE)
+    gen = pc.compact_table(spark, table)
+    assert gen == 1 and result_tables.generations(spark, table) == [0, 1]
+    cols = COUNT_TABLE.fieldNames()
+    assert _rows(result_tables.read(spark, table, COUNT_TABLE), cols) == _rows(ct.compact(stored), cols)
