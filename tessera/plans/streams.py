@@ -1,12 +1,17 @@
-"""Streaming jobs over a folder of tables: the topic tables are replayed as streams."""
+"""Streaming jobs: the frame and review consumers, over Kafka or a replayed topic table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.constants import ASPECTS, FRAME_MAX_OFFSETS, FRAME_TOPIC, REVIEW_MAX_OFFSETS, REVIEW_TOPIC
+from tessera.plans.retrain import Registry, registry_for
 from tessera.session import run_folder
+from tessera.sources import result_tables
 from tessera.sources.tables import table_path
+from tessera.sources.topics import kafka_stream, table_stream
 from tessera.streaming import frames as sf
+from tessera.streaming.reviews import SCORED, ChampionResolver, ScoringSink, run_with_idle_stop, start_scoring
 
 
 def frame_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,16 +27,19 @@ def frame_stream_ingest_deduped(spark: SparkSession, folder: str) -> DataFrame:
                            deduped=True, reject_root=f"{work}/rejects")
 
 
-def _score_topic(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    from tessera.plans.retrain import registry_for
-    from tessera.sources import result_tables
-    from tessera.sources.topics import table_stream
-    from tessera.streaming.reviews import SCORED, ChampionResolver, ScoringSink, run_with_idle_stop, start_scoring
-
-    reg = registry_for(spark, folder, work)
-    sink = ScoringSink(f"{work}/results", ChampionResolver(reg.heads, reg.decisions))
-    query = start_scoring(table_stream(spark, table_path(folder, "review_messages")), sink, f"{work}/checkpoint")
+def score_stream(messages: DataFrame, registry: Registry, table_root: str, checkpoint: str,
+                 drain: bool = True) -> ScoringSink:
+    """Score a review stream into ``table_root``, the champion looked up in ``registry``
+    at every micro-batch, until it is drained or has been idle for the stop period."""
+    sink = ScoringSink(table_root, ChampionResolver(registry.heads, registry.decisions))
+    query = start_scoring(messages, sink, checkpoint, drain=drain)
     run_with_idle_stop(query, sink)
+    return sink
+
+
+def _score_topic(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    stream = table_stream(spark, table_path(folder, "review_messages"))
+    score_stream(stream, registry_for(spark, folder, work), f"{work}/results", f"{work}/checkpoint")
     return result_tables.read(spark, f"{work}/results", SCORED)
 
 
@@ -47,10 +55,8 @@ def review_stream_hot_swap(spark: SparkSession, folder: str) -> DataFrame:
     tables plus the run's own model store and decision log, where the retraining cycle
     writes), so a promotion committed before a batch starts is used by that batch.
     """
-    work = run_folder(spark, "review-hot-swap")
-    scored = _score_topic(spark, folder, work)
-    return scored.select("partition", "offset", "model_version", *[c for c in scored.columns
-                                                                     if c not in ("partition", "offset", "id", "text", "model_version")])
+    scored = _score_topic(spark, folder, run_folder(spark, "review-hot-swap"))
+    return scored.select("partition", "offset", "model_version", *ASPECTS)
 
 
 def ingest_frames_from_kafka(spark: SparkSession, servers: str, table_root: str, checkpoint: str,
@@ -59,9 +65,6 @@ def ingest_frames_from_kafka(spark: SparkSession, servers: str, table_root: str,
     """Run the frame consumer against a Kafka topic with its defaults: the earliest
     offset, at most 50 messages per micro-batch (``max_offsets``; raise it for large
     topics), a 10 s trigger when not draining, and failure on lost offsets."""
-    from tessera.constants import FRAME_MAX_OFFSETS, FRAME_TOPIC
-    from tessera.sources.topics import kafka_stream
-
     stream = kafka_stream(spark, servers, topic or FRAME_TOPIC, max_offsets=max_offsets or FRAME_MAX_OFFSETS,
                           fail_on_data_loss=True)
     if deduped:
@@ -71,21 +74,13 @@ def ingest_frames_from_kafka(spark: SparkSession, servers: str, table_root: str,
     sf.run_until_done(query, deadline_seconds)
 
 
-def score_reviews_from_kafka(spark: SparkSession, servers: str, folder: str, table_root: str, checkpoint: str,
-                             drain: bool = False, topic: str | None = None, max_offsets: int | None = None) -> None:
+def score_reviews_from_kafka(spark: SparkSession, servers: str, registry: Registry, table_root: str,
+                             checkpoint: str, drain: bool = False, topic: str | None = None,
+                             max_offsets: int | None = None) -> ScoringSink:
     """Run the review consumer against a Kafka topic with its defaults: the earliest
     offset, at most 5 messages per micro-batch (``max_offsets``), a 5 s trigger,
-    tolerance of lost offsets, and a stop 120 s after the last non-empty batch began."""
-    from tessera.constants import REVIEW_MAX_OFFSETS, REVIEW_TOPIC
-    from tessera.sources.topics import kafka_stream
-    from tessera.streaming.reviews import ScoringSink, run_with_idle_stop, start_scoring
-
+    tolerance of lost offsets, and a stop 120 s after the last non-empty batch began.
+    Pass the registry the retraining cycle writes to, so promotions reach the stream."""
     stream = kafka_stream(spark, servers, topic or REVIEW_TOPIC, max_offsets=max_offsets or REVIEW_MAX_OFFSETS,
                           fail_on_data_loss=False)
-    from tessera.plans.retrain import registry_for
-    from tessera.streaming.reviews import ChampionResolver
-
-    reg = registry_for(spark, folder, table_root + "_registry")
-    sink = ScoringSink(table_root, ChampionResolver(reg.heads, reg.decisions))
-    query = start_scoring(stream, sink, checkpoint, drain=drain)
-    run_with_idle_stop(query, sink)
+    return score_stream(stream, registry, table_root, checkpoint, drain=drain)
