@@ -43,6 +43,21 @@ def stride_sample(frames: DataFrame, every: int = FRAME_STRIDE) -> DataFrame:
     return frames.where(F.col("frame_number") % F.lit(every) == 0)
 
 
+# Per-video tables up to this many rows are broadcast (a few tens of MB at most).
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
+
+    The size is checked, not assumed: the frame is checkpointed (so the count and the
+    join read the same rows, computed once) and counted. Beyond the bound the planner
+    keeps a shuffle join, where AQE splits skewed partitions.
+    """
+    fixed = df.checkpoint()
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+
+
 def readable_prefix(frames: DataFrame, videos: DataFrame, every: int | None = None) -> DataFrame:
     """Frames of listed videos that come before the video's first failed read.
 
@@ -50,10 +65,10 @@ def readable_prefix(frames: DataFrame, videos: DataFrame, every: int | None = No
     failure is still found among all frames.
 
     ``frames`` holds what the decoder yielded per video, a null ``jpeg`` marking a failed
-    read; ``videos`` lists the videos (``video_id``). The first failure per video is a
-    one-row-per-video aggregate, so the joins on ``video_id`` are broadcast by the
-    planner (AQE measures it at run time) and the frames of a busy camera are never
-    gathered into one task.
+    read; ``videos`` lists the videos (``video_id``). The listed videos and the first
+    failure per video are one row per video; behind a size check they are broadcast, so
+    the frames (with their image bytes) are not shuffled by camera and a busy camera
+    never lands in one task.
     """
     first_failure = (
         frames.where(F.col("jpeg").isNull())
@@ -61,10 +76,10 @@ def readable_prefix(frames: DataFrame, videos: DataFrame, every: int | None = No
         .agg(F.min("frame_number").alias("_first_failure"))
     )
     listed = videos.select("video_id").where(F.col("video_id").isNotNull()).distinct()
+    per_video = small_side(listed.join(first_failure, "video_id", "left"))
     kept = frames if every is None else stride_sample(frames, every)
     return (
-        kept.join(listed, "video_id", "left_semi")
-        .join(first_failure, "video_id", "left")
+        kept.join(per_video, "video_id")
         .where(F.col("_first_failure").isNull() | (F.col("frame_number") < F.col("_first_failure")))
         .drop("_first_failure")
     )
