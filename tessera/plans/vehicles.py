@@ -231,3 +231,87 @@ SELECT video_id, sum(car + bus + truck + motorbike)::BIGINT AS total_vehicles, s
   count(*)::BIGINT AS frames_processed
 FROM per_frame GROUP BY video_id
 """
+
+# Frame messages decoded in SQL: a field counts only when its JSON type is right.
+_INT_JSON = "('UBIGINT', 'BIGINT')"
+_DECODED_MESSAGES = f"""
+raw AS (SELECT "partition", "offset", broker_time, value, decode(value) AS v FROM frame_messages),
+obj AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j FROM raw),
+decoded AS (
+  SELECT "partition", "offset", broker_time, value, j IS NOT NULL AS is_object,
+    CASE WHEN json_type(j, '$.video_id') = 'VARCHAR' THEN json_extract_string(j, '$.video_id') END AS video_id,
+    CASE WHEN json_type(j, '$.frame_number') IN {_INT_JSON}
+      THEN TRY_CAST(json_extract_string(j, '$.frame_number') AS INTEGER) END AS frame_number,
+    CASE WHEN json_type(j, '$.timestamp') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+      THEN CAST(json_extract_string(j, '$.timestamp') AS DOUBLE) END AS ts,
+    json_type(j, '$.vehicle_counts') = 'OBJECT' AS has_map,
+    CASE WHEN json_type(j, '$.vehicle_counts.car') IN {_INT_JSON}
+      THEN TRY_CAST(json_extract_string(j, '$.vehicle_counts.car') AS INTEGER) END AS car_count,
+    CASE WHEN json_type(j, '$.vehicle_counts.bus') IN {_INT_JSON}
+      THEN TRY_CAST(json_extract_string(j, '$.vehicle_counts.bus') AS INTEGER) END AS bus_count,
+    CASE WHEN json_type(j, '$.vehicle_counts.truck') IN {_INT_JSON}
+      THEN TRY_CAST(json_extract_string(j, '$.vehicle_counts.truck') AS INTEGER) END AS truck_count,
+    CASE WHEN json_type(j, '$.vehicle_counts.motorbike') IN {_INT_JSON}
+      THEN TRY_CAST(json_extract_string(j, '$.vehicle_counts.motorbike') AS INTEGER) END AS motorbike_count,
+    CASE WHEN json_type(j, '$.total_vehicles') IN {_INT_JSON}
+      THEN TRY_CAST(json_extract_string(j, '$.total_vehicles') AS INTEGER) END AS total_vehicles
+  FROM obj),
+flat AS (
+  SELECT "partition", "offset", video_id, frame_number,
+    CASE WHEN ts IS NOT NULL THEN to_timestamp(CAST(trunc(ts) AS BIGINT)) END AS capture_time,
+    car_count, bus_count, truck_count, motorbike_count, total_vehicles
+  FROM decoded)"""
+
+FLATTENED_FRAME_MESSAGES_SQL = f"WITH {_DECODED_MESSAGES} SELECT * FROM flat"
+
+WHOLE_TOPIC_BATCH_TOTALS_SQL = f"""
+WITH {_DECODED_MESSAGES}
+SELECT count(*)::BIGINT AS frames, sum(total_vehicles)::BIGINT AS total, sum(car_count)::BIGINT AS cars,
+  sum(bus_count)::BIGINT AS buses, sum(truck_count)::BIGINT AS trucks, sum(motorbike_count)::BIGINT AS motorbikes
+FROM flat
+"""
+
+FIRST_DELIVERY_PER_FRAME_SQL = f"""
+WITH {_DECODED_MESSAGES},
+kept AS (SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY video_id, frame_number
+                                                      ORDER BY "partition", "offset") = 1)
+SELECT *, ((SELECT count(*) FROM flat) - (SELECT count(*) FROM kept))::BIGINT AS removed FROM kept
+"""
+
+UNUSABLE_FRAME_MESSAGES_SQL = f"""
+WITH {_DECODED_MESSAGES},
+checked AS (
+  SELECT "partition", "offset", broker_time, v,
+    CASE WHEN NOT is_object THEN 'unparseable'
+         WHEN video_id IS NULL THEN 'no_video_id'
+         WHEN frame_number IS NULL THEN 'no_frame_number'
+         WHEN NOT coalesce(has_map, false)
+           OR json_type(j_counts, '$.car') IS NULL OR json_type(j_counts, '$.bus') IS NULL
+           OR json_type(j_counts, '$.truck') IS NULL OR json_type(j_counts, '$.motorbike') IS NULL
+           THEN 'missing_counts'
+         WHEN total_vehicles IS DISTINCT FROM car_count + bus_count + truck_count + motorbike_count
+           THEN 'total_mismatch' END AS reason
+  FROM (SELECT d.*, r.v, CASE WHEN d.has_map THEN json_extract(o.j, '$.vehicle_counts') END AS j_counts
+        FROM decoded d JOIN raw r USING ("partition", "offset") JOIN obj o USING ("partition", "offset")))
+SELECT "partition", "offset", broker_time, reason, v AS raw FROM checked WHERE reason IS NOT NULL
+"""
+
+REDELIVERED_FRAME_KEYS_SQL = f"""
+WITH {_DECODED_MESSAGES}
+SELECT video_id, frame_number, count(*)::BIGINT AS deliveries, count(DISTINCT value)::BIGINT AS distinct_values,
+  min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time,
+  count(DISTINCT (car_count, bus_count, truck_count, motorbike_count, total_vehicles))::BIGINT AS count_variants
+FROM decoded WHERE video_id IS NOT NULL AND frame_number IS NOT NULL
+GROUP BY video_id, frame_number HAVING count(*) >= 2
+"""
+
+TOPIC_CLASS_SUMS_PER_CAMERA_SQL = f"""
+WITH {_DECODED_MESSAGES},
+kept AS (SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY video_id, frame_number
+                                                      ORDER BY "partition", "offset") = 1)
+SELECT video_id, coalesce(sum(total_vehicles), 0)::BIGINT AS total_vehicles,
+  coalesce(sum(car_count), 0)::BIGINT AS car_count, coalesce(sum(bus_count), 0)::BIGINT AS bus_count,
+  coalesce(sum(truck_count), 0)::BIGINT AS truck_count, coalesce(sum(motorbike_count), 0)::BIGINT AS motorbike_count,
+  count(frame_number)::BIGINT AS frames_processed
+FROM kept WHERE video_id IS NOT NULL GROUP BY video_id
+"""

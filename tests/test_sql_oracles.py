@@ -17,6 +17,12 @@ CASES = [
     (vehicles.per_frame_class_counts, vehicles.CLASS_COUNTS_PER_READABLE_FRAME_SQL),
     (vehicles.thumbnail_base64, vehicles.FRAME_IMAGE_BASE64_SQL),
     (vehicles.video_vehicle_totals, vehicles.VEHICLES_PER_CAMERA_FROM_SAMPLED_FRAMES_SQL),
+    (vehicles.frame_counts_flatten, vehicles.FLATTENED_FRAME_MESSAGES_SQL),
+    (vehicles.frame_batch_totals, vehicles.WHOLE_TOPIC_BATCH_TOTALS_SQL),
+    (vehicles.frame_batch_dedup, vehicles.FIRST_DELIVERY_PER_FRAME_SQL),
+    (vehicles.frame_message_quarantine, vehicles.UNUSABLE_FRAME_MESSAGES_SQL),
+    (vehicles.frame_key_redeliveries, vehicles.REDELIVERED_FRAME_KEYS_SQL),
+    (vehicles.topic_vehicle_totals, vehicles.TOPIC_CLASS_SUMS_PER_CAMERA_SQL),
     (counts.per_video_load_check, counts.ROWS_AND_VEHICLES_PER_CAMERA_SQL),
     (counts.per_video_stats_full, counts.WHOLE_TABLE_CLASS_SUMS_PER_CAMERA_SQL),
     (counts.stored_duplicate_frames, counts.FRAMES_STORED_TWICE_SQL),
