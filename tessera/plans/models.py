@@ -12,6 +12,7 @@ from tessera.functions.numeric import softmax3
 from tessera.operators import datasets as ds
 from tessera.operators import metrics as mt
 from tessera.operators import models as md
+from tessera.plans.datasets import PREPARED_DATASET_SQL as _PREPARED
 from tessera.plans.datasets import labelled
 from tessera.session import checkpoint_root
 from tessera.sources import result_tables
@@ -165,3 +166,104 @@ WHERE model_version NOT IN (SELECT model_version FROM promotion_log)
   AND model_version <> (SELECT model_version FROM model_heads ORDER BY created_at, model_version LIMIT 1)
 GROUP BY model_version
 """
+
+# The serving champion's heads and scores in SQL (per-aspect rows come from unnest).
+_ASPECT_LIST = "['price', 'shipping', 'outlook', 'quality', 'size', 'shop_service', 'general', 'others']"
+_CHAMPION_SCORES = f"""
+promoted AS (SELECT * FROM promotion_log WHERE status = 'UPDATED'),
+champ AS (SELECT coalesce((SELECT model_version FROM promoted ORDER BY timestamp DESC LIMIT 1),
+                          (SELECT model_version FROM model_heads ORDER BY created_at, model_version LIMIT 1))
+                 AS model_version),
+heads AS (SELECT DISTINCT head, aspect, class_id, class_name, weights, bias FROM model_heads
+          WHERE model_version = (SELECT model_version FROM champ)),
+sent AS (SELECT * FROM heads WHERE head = 'sentiment'),
+good AS (SELECT aspect FROM sent GROUP BY aspect
+         HAVING count(*) = 3 AND count(DISTINCT class_id) = 3 AND min(class_id) = 0 AND max(class_id) = 2
+            AND bool_and(len(weights) = 32)),
+mention AS (SELECT aspect, weights, bias FROM heads WHERE head = 'mention'),
+vecs AS (SELECT row_id, CAST(vec AS DOUBLE[]) AS vec FROM review_vectors WHERE len(vec) = 32),
+z AS (SELECT v.row_id, s.aspect, s.class_id, s.class_name, list_dot_product(v.vec, s.weights) + s.bias AS z
+      FROM vecs v JOIN sent s ON len(v.vec) = len(s.weights) WHERE s.aspect IN (SELECT aspect FROM good)),
+best AS (SELECT row_id, aspect, first(class_name ORDER BY z DESC, class_id) AS label FROM z GROUP BY row_id, aspect)"""
+
+CHAMPION_LOGITS_SQL = f"""
+WITH {_CHAMPION_SCORES},
+grid AS (SELECT row_id, vec, unnest({_ASPECT_LIST}) AS aspect FROM vecs),
+zl AS (SELECT row_id, aspect, list(z ORDER BY class_id) AS zs FROM z GROUP BY row_id, aspect)
+SELECT g.row_id, g.aspect, zl.zs AS sentiment_logits,
+  CASE WHEN len(m.weights) = 32 THEN list_dot_product(g.vec, m.weights) + m.bias END AS mention_logit
+FROM grid g LEFT JOIN zl ON g.row_id = zl.row_id AND g.aspect = zl.aspect
+LEFT JOIN mention m ON g.aspect = m.aspect
+"""
+
+CHAMPION_LABELS_SQL = f"""
+WITH {_CHAMPION_SCORES}
+SELECT v.row_id, (SELECT model_version FROM champ) AS model_version,
+""" + ",\n".join(
+    f"  max(CASE WHEN b.aspect = '{a}' THEN b.label END) AS {a}"
+    for a in ["price", "shipping", "outlook", "quality", "size", "shop_service", "general", "others"]
+) + """
+FROM vecs v LEFT JOIN best b ON v.row_id = b.row_id GROUP BY v.row_id
+"""
+
+_VALIDATION_PAIRS = (
+    "val AS (SELECT * FROM ({prepared}) WHERE split = 'val'), "
+    "val_long AS (SELECT row_id, unnest(" + _ASPECT_LIST + ") AS aspect, "
+    "unnest([price, shipping, outlook, quality, size, shop_service, general, others]) AS cls FROM val), "
+    "pairs AS (SELECT l.row_id, l.aspect, ['NEG', 'NEU', 'POS'][l.cls + 1] AS label, b.label AS prediction "
+    "FROM val_long l JOIN vecs v ON l.row_id = v.row_id LEFT JOIN best b ON l.row_id = b.row_id AND l.aspect = b.aspect)"
+)
+
+
+def _with_pairs(prepared_sql: str) -> str:
+    return f"WITH {_CHAMPION_SCORES}, " + _VALIDATION_PAIRS.format(prepared=prepared_sql)
+
+
+CHAMPION_VALIDATION_PAIRS_SQL = _with_pairs(_PREPARED) + " SELECT * FROM pairs"
+
+CHAMPION_CONFUSION_SQL = _with_pairs(_PREPARED) + (
+    " SELECT aspect, label, prediction, count(*)::BIGINT AS pairs FROM pairs GROUP BY aspect, label, prediction")
+
+CHAMPION_EVALUATION_SQL = _with_pairs(_PREPARED) + """,
+grouped AS (SELECT aspect, label, prediction FROM pairs
+            UNION ALL SELECT 'overall', label, prediction FROM pairs),
+classes AS (SELECT aspect, label AS cls FROM grouped UNION SELECT aspect, prediction FROM grouped),
+per_class AS (
+  SELECT c.aspect, c.cls,
+    (SELECT count(*) FROM grouped g WHERE g.aspect = c.aspect AND g.label = c.cls AND g.prediction = c.cls) AS tp,
+    (SELECT count(*) FROM grouped g WHERE g.aspect = c.aspect AND g.label = c.cls) AS n_label,
+    (SELECT count(*) FROM grouped g WHERE g.aspect = c.aspect AND g.prediction = c.cls) AS n_pred
+  FROM classes c)
+SELECT (SELECT model_version FROM champ) AS model_version, p.aspect,
+  (SELECT count(*) FROM grouped g WHERE g.aspect = p.aspect)::BIGINT AS pairs,
+  (SELECT count(*) FROM grouped g WHERE g.aspect = p.aspect AND g.label = g.prediction)
+    / (SELECT count(*) FROM grouped g WHERE g.aspect = p.aspect) AS accuracy,
+  avg(2.0 * tp / (n_label + n_pred)) AS f1
+FROM per_class p GROUP BY p.aspect
+"""
+
+_LOG_SUM_EXP = """
+zm AS (SELECT row_id, aspect, max(z) AS m FROM z GROUP BY row_id, aspect),
+zs AS (SELECT z.row_id, z.aspect, zm.m, sum(exp(z.z - zm.m)) AS s
+       FROM z JOIN zm ON z.row_id = zm.row_id AND z.aspect = zm.aspect GROUP BY z.row_id, z.aspect, zm.m)"""
+
+CHAMPION_PROBABILITIES_SQL = f"""
+WITH {_CHAMPION_SCORES}, {_LOG_SUM_EXP}
+SELECT z.row_id, z.aspect, list(exp(z.z - zs.m) / zs.s ORDER BY z.class_id) AS probs,
+  CAST(first(z.class_id ORDER BY z.z DESC, z.class_id) AS INTEGER) AS predicted
+FROM z JOIN zs ON z.row_id = zs.row_id AND z.aspect = zs.aspect GROUP BY z.row_id, z.aspect
+"""
+
+CHAMPION_TRAIN_LOSS_SQL = (
+    f"WITH {_CHAMPION_SCORES}, {_LOG_SUM_EXP}, "
+    f"train AS (SELECT * FROM ({_PREPARED}) WHERE split = 'train'), "
+    "train_long AS (SELECT row_id, unnest(" + _ASPECT_LIST + ") AS aspect, "
+    "unnest([price, shipping, outlook, quality, size, shop_service, general, others]) AS cls FROM train), "
+    "named AS (SELECT l.row_id, l.aspect, ['NEG', 'NEU', 'POS'][l.cls + 1] AS label "
+    "FROM train_long l JOIN vecs v ON l.row_id = v.row_id), "
+    "losses AS (SELECT zs.m + ln(zs.s) - z.z AS loss FROM named n "
+    "JOIN zs ON zs.row_id = n.row_id AND zs.aspect = n.aspect "
+    "JOIN z ON z.row_id = n.row_id AND z.aspect = n.aspect AND z.class_name = n.label) "
+    "SELECT (SELECT model_version FROM champ) AS model_version, 'train' AS split, count(*)::BIGINT AS pairs, "
+    "avg(loss) AS loss FROM losses"
+)

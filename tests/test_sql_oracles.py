@@ -50,6 +50,13 @@ CASES = [
     (datasets.training_data_quarantine, datasets.LEFT_OUT_ROWS_SQL),
     (datasets.dataset_summary, datasets.PREPARED_DATASET_COUNTS_SQL),
     (models.champion_version, models.SERVING_CHAMPION_SQL),
+    (models.aspect_logits, models.CHAMPION_LOGITS_SQL),
+    (models.review_labelling, models.CHAMPION_LABELS_SQL),
+    (models.prediction_label_alignment, models.CHAMPION_VALIDATION_PAIRS_SQL),
+    (models.aspect_confusion_counts, models.CHAMPION_CONFUSION_SQL),
+    (models.model_evaluation, models.CHAMPION_EVALUATION_SQL),
+    (models.aspect_probabilities, models.CHAMPION_PROBABILITIES_SQL),
+    (models.multi_aspect_loss, models.CHAMPION_TRAIN_LOSS_SQL),
     (models.pending_challengers, models.UNDECIDED_VERSIONS_SQL),
     (reviews.review_feed_first_rows, reviews.FIRST_HUNDRED_FEED_LINES_SQL),
 ]
