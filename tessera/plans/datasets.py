@@ -140,3 +140,9 @@ PREPARED_DATASET_COUNTS_SQL = (
     "+ count(*) FILTER (WHERE split = 'val' AND valid))::BIGINT AS total_samples, "
     "['price', 'shipping', 'outlook', 'quality', 'size', 'shop_service', 'general', 'others'] AS aspects "
     "FROM checked")
+
+PREPARED_EXAMPLES_WITH_VECTORS_SQL = (
+    f"SELECT p.row_id, p.split, v.vec AS features, "
+    f"CAST([{', '.join('p.' + a for a in _ASPECTS)}] AS INTEGER[]) AS labels "
+    f"FROM ({PREPARED_DATASET_SQL}) p JOIN review_vectors v ON p.row_id = v.row_id WHERE len(v.vec) = 32"
+)

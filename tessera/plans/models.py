@@ -267,3 +267,60 @@ CHAMPION_TRAIN_LOSS_SQL = (
     "SELECT (SELECT model_version FROM champ) AS model_version, 'train' AS split, count(*)::BIGINT AS pairs, "
     "avg(loss) AS loss FROM losses"
 )
+
+HEAD_PROBLEMS_SQL = f"""
+WITH versions AS (SELECT DISTINCT model_version FROM model_heads),
+grid AS (SELECT model_version, unnest({_ASPECT_LIST}) AS aspect FROM versions),
+sent AS (SELECT model_version, aspect, count(*) FILTER (WHERE class_id = 0) AS n0,
+           count(*) FILTER (WHERE class_id = 1) AS n1, count(*) FILTER (WHERE class_id = 2) AS n2, count(*) AS n,
+           list(class_name ORDER BY class_name) FILTER (WHERE class_name IS NOT NULL) AS names,
+           list(struct_pack(class_id := class_id, class_name := class_name) ORDER BY class_id, class_name) AS mapping
+         FROM model_heads WHERE head = 'sentiment' GROUP BY model_version, aspect),
+mention AS (SELECT model_version, aspect, count(*) AS m FROM model_heads WHERE head = 'mention'
+            GROUP BY model_version, aspect),
+checked AS (
+  SELECT g.model_version,
+    coalesce(n0, 0) = 1 AND coalesce(n1, 0) = 1 AND coalesce(n2, 0) = 1 AND coalesce(n, 0) = 3 AS rows_ok,
+    coalesce(names, []) = ['NEG', 'NEU', 'POS'] AS names_ok, mapping, m
+  FROM grid g LEFT JOIN sent s ON g.model_version = s.model_version AND g.aspect = s.aspect
+  LEFT JOIN mention t ON g.model_version = t.model_version AND g.aspect = t.aspect),
+per_version AS (SELECT model_version, bool_and(rows_ok) AS rows_ok, bool_and(names_ok) AS names_ok,
+                  count(DISTINCT mapping) AS mappings, bool_or(m IS NULL) AS no_mention
+                FROM checked GROUP BY model_version),
+widths AS (SELECT model_version, bool_or(coalesce(len(weights), -1) <> 32) AS bad_width
+           FROM model_heads GROUP BY model_version),
+problems AS (
+  SELECT p.model_version, list_sort(list_filter([
+      CASE WHEN NOT names_ok OR mappings > 1 THEN 'class_names' END,
+      CASE WHEN no_mention THEN 'missing_mention_head' END,
+      CASE WHEN NOT rows_ok THEN 'missing_sentiment_row' END,
+      CASE WHEN bad_width THEN 'weights_length' END], lambda x: x IS NOT NULL)) AS problems
+  FROM per_version p JOIN widths w ON p.model_version = w.model_version)
+SELECT model_version, len(list_filter(problems, lambda x: x <> 'missing_mention_head')) = 0 AS ok, problems
+FROM problems
+"""
+
+VERSION_REGISTRY_SQL = """
+WITH versions AS (SELECT model_version, min(created_at) AS created_at FROM model_heads GROUP BY model_version),
+first_model AS (SELECT model_version FROM model_heads ORDER BY created_at, model_version LIMIT 1),
+updates AS (SELECT model_version, backup_path, row_number() OVER (ORDER BY timestamp, model_version) AS k
+            FROM promotion_log WHERE status = 'UPDATED'),
+champ AS (SELECT coalesce((SELECT model_version FROM updates ORDER BY k DESC LIMIT 1),
+                          (SELECT model_version FROM first_model)) AS model_version),
+rejected AS (SELECT DISTINCT model_version FROM promotion_log WHERE status = 'SKIPPED_WORSE'),
+pending AS (SELECT model_version FROM versions
+            WHERE model_version NOT IN (SELECT model_version FROM promotion_log)
+              AND model_version NOT IN (SELECT model_version FROM first_model)),
+seqs AS (SELECT v.model_version, v.created_at,
+           coalesce(u.k, CASE WHEN v.model_version IN (SELECT model_version FROM first_model) THEN 0 END) AS seq
+         FROM versions v LEFT JOIN updates u ON v.model_version = u.model_version)
+SELECT s.model_version, s.created_at,
+  CASE WHEN s.model_version = (SELECT model_version FROM champ) THEN 'champion'
+       WHEN s.seq IS NOT NULL THEN 'retired'
+       WHEN s.model_version IN (SELECT model_version FROM rejected) THEN 'rejected'
+       WHEN s.model_version IN (SELECT model_version FROM pending) THEN 'pending' END AS role,
+  CAST(s.seq AS INTEGER) AS seq,
+  CASE WHEN s.seq IS NOT NULL AND s.model_version <> (SELECT model_version FROM champ)
+       THEN (SELECT backup_path FROM updates u WHERE u.k = s.seq + 1) END AS backup_path
+FROM seqs s
+"""

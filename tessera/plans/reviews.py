@@ -63,3 +63,24 @@ def publish_reviews(spark: SparkSession, folder: str, servers: str | None = None
     from tessera.sources.topics import publish
 
     publish(review_publish(spark, folder), REVIEW_TOPIC, servers=servers, path=path, acks="all", retries=3)
+
+REVIEW_MESSAGES_FROM_FEED_SQL = """
+SELECT line_no - 1 AS id, review,
+  json_object('id', line_no - 1, 'review', review)::VARCHAR AS value
+FROM (SELECT line_no, CASE WHEN text IS NULL OR text = '' OR text IN
+        ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE text END AS review
+      FROM review_feed)
+"""
+
+# A bare NaN review token is not JSON; it is read as the text NaN.
+DECODED_REVIEW_MESSAGES_SQL = """
+WITH raw AS (SELECT "partition", "offset",
+               regexp_replace(decode(value), '"review"\\s*:\\s*NaN(\\s*[,}])', '"review": "NaN"\\1') AS v
+             FROM review_messages),
+obj AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j FROM raw)
+SELECT "partition", "offset",
+  CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT', 'VARCHAR', 'DOUBLE') THEN json_extract_string(j, '$.id') END
+    AS id,
+  CASE WHEN json_type(j, '$.review') = 'VARCHAR' THEN json_extract_string(j, '$.review') END AS text
+FROM obj
+"""

@@ -59,6 +59,11 @@ CASES = [
     (models.multi_aspect_loss, models.CHAMPION_TRAIN_LOSS_SQL),
     (models.pending_challengers, models.UNDECIDED_VERSIONS_SQL),
     (reviews.review_feed_first_rows, reviews.FIRST_HUNDRED_FEED_LINES_SQL),
+    (reviews.review_publish, reviews.REVIEW_MESSAGES_FROM_FEED_SQL),
+    (reviews.review_message_decode, reviews.DECODED_REVIEW_MESSAGES_SQL),
+    (datasets.training_examples, datasets.PREPARED_EXAMPLES_WITH_VECTORS_SQL),
+    (models.model_shape_validation, models.HEAD_PROBLEMS_SQL),
+    (models.model_version_table, models.VERSION_REGISTRY_SQL),
 ]
 
 
