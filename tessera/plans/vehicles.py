@@ -315,3 +315,14 @@ SELECT video_id, coalesce(sum(total_vehicles), 0)::BIGINT AS total_vehicles,
   count(frame_number)::BIGINT AS frames_processed
 FROM kept WHERE video_id IS NOT NULL GROUP BY video_id
 """
+
+RECORDED_BOXES_OF_SAMPLED_FRAMES_SQL = """
+WITH first_failure AS (
+  SELECT video_id, min(frame_number) AS f FROM video_frames WHERE jpeg IS NULL GROUP BY video_id),
+sampled AS (
+  SELECT v.video_id, v.frame_number FROM video_frames v LEFT JOIN first_failure ff ON v.video_id = ff.video_id
+  WHERE v.video_id IN (SELECT video_id FROM cameras WHERE video_id IS NOT NULL)
+    AND (ff.f IS NULL OR v.frame_number < ff.f) AND v.frame_number % 5 = 0 AND v.jpeg IS NOT NULL)
+SELECT DISTINCT b.video_id, b.frame_number, b.box_no, b.class_id, b.confidence, b.bbox
+FROM frame_boxes b JOIN sampled s ON b.video_id = s.video_id AND b.frame_number = s.frame_number
+"""

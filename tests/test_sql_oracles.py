@@ -23,6 +23,7 @@ CASES = [
     (vehicles.frame_message_quarantine, vehicles.UNUSABLE_FRAME_MESSAGES_SQL),
     (vehicles.frame_key_redeliveries, vehicles.REDELIVERED_FRAME_KEYS_SQL),
     (vehicles.topic_vehicle_totals, vehicles.TOPIC_CLASS_SUMS_PER_CAMERA_SQL),
+    (vehicles.object_detection, vehicles.RECORDED_BOXES_OF_SAMPLED_FRAMES_SQL),
     (counts.per_video_load_check, counts.ROWS_AND_VEHICLES_PER_CAMERA_SQL),
     (counts.per_video_stats_full, counts.WHOLE_TABLE_CLASS_SUMS_PER_CAMERA_SQL),
     (counts.stored_duplicate_frames, counts.FRAMES_STORED_TWICE_SQL),
