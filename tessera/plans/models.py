@@ -169,11 +169,16 @@ GROUP BY model_version
 
 # The serving champion's heads and scores in SQL (per-aspect rows come from unnest).
 _ASPECT_LIST = "['price', 'shipping', 'outlook', 'quality', 'size', 'shop_service', 'general', 'others']"
-_CHAMPION_SCORES = f"""
-promoted AS (SELECT * FROM promotion_log WHERE status = 'UPDATED'),
-champ AS (SELECT coalesce((SELECT model_version FROM promoted ORDER BY timestamp DESC LIMIT 1),
+_SERVING = """SELECT coalesce((SELECT model_version FROM promoted ORDER BY timestamp DESC LIMIT 1),
                           (SELECT model_version FROM model_heads ORDER BY created_at, model_version LIMIT 1))
-                 AS model_version),
+                 AS model_version"""
+_LATEST_PENDING = """SELECT model_version FROM model_heads
+  WHERE model_version NOT IN (SELECT model_version FROM promotion_log)
+    AND model_version <> (SELECT model_version FROM model_heads ORDER BY created_at, model_version LIMIT 1)
+  GROUP BY model_version ORDER BY min(created_at) DESC, model_version DESC LIMIT 1"""
+_MODEL_SCORES = f"""
+promoted AS (SELECT * FROM promotion_log WHERE status = 'UPDATED'),
+champ AS ({{model}}),
 heads AS (SELECT DISTINCT head, aspect, class_id, class_name, weights, bias FROM model_heads
           WHERE model_version = (SELECT model_version FROM champ)),
 sent AS (SELECT * FROM heads WHERE head = 'sentiment'),
@@ -185,6 +190,7 @@ vecs AS (SELECT row_id, CAST(vec AS DOUBLE[]) AS vec FROM review_vectors WHERE l
 z AS (SELECT v.row_id, s.aspect, s.class_id, s.class_name, list_dot_product(v.vec, s.weights) + s.bias AS z
       FROM vecs v JOIN sent s ON len(v.vec) = len(s.weights) WHERE s.aspect IN (SELECT aspect FROM good)),
 best AS (SELECT row_id, aspect, first(class_name ORDER BY z DESC, class_id) AS label FROM z GROUP BY row_id, aspect)"""
+_CHAMPION_SCORES = _MODEL_SCORES.replace("{model}", _SERVING)
 
 CHAMPION_LOGITS_SQL = f"""
 WITH {_CHAMPION_SCORES},
@@ -224,7 +230,7 @@ CHAMPION_VALIDATION_PAIRS_SQL = _with_pairs(_PREPARED) + " SELECT * FROM pairs"
 CHAMPION_CONFUSION_SQL = _with_pairs(_PREPARED) + (
     " SELECT aspect, label, prediction, count(*)::BIGINT AS pairs FROM pairs GROUP BY aspect, label, prediction")
 
-CHAMPION_EVALUATION_SQL = _with_pairs(_PREPARED) + """,
+_EVALUATION_TAIL = """,
 grouped AS (SELECT aspect, label, prediction FROM pairs
             UNION ALL SELECT 'overall', label, prediction FROM pairs),
 classes AS (SELECT aspect, label AS cls FROM grouped UNION SELECT aspect, prediction FROM grouped),
@@ -242,6 +248,21 @@ SELECT (SELECT model_version FROM champ) AS model_version, p.aspect,
 FROM per_class p GROUP BY p.aspect
 """
 
+CHAMPION_EVALUATION_SQL = _with_pairs(_PREPARED) + _EVALUATION_TAIL
+
+
+def _evaluation_of(model_sql: str) -> str:
+    scores = _MODEL_SCORES.replace("{model}", model_sql)
+    return f"WITH {scores}, " + _VALIDATION_PAIRS.format(prepared=_PREPARED) + _EVALUATION_TAIL
+
+
+CHAMPION_AND_CHALLENGER_F1_SQL = f"""
+WITH old AS ({_evaluation_of(_SERVING)}),
+new AS ({_evaluation_of(_LATEST_PENDING)})
+SELECT n.aspect, coalesce(o.f1, 0.0) AS old_f1, n.f1 AS new_f1, n.f1 - coalesce(o.f1, 0.0) AS improvement
+FROM new n LEFT JOIN old o ON n.aspect = o.aspect
+"""
+
 _LOG_SUM_EXP = """
 zm AS (SELECT row_id, aspect, max(z) AS m FROM z GROUP BY row_id, aspect),
 zs AS (SELECT z.row_id, z.aspect, zm.m, sum(exp(z.z - zm.m)) AS s

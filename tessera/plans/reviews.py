@@ -84,3 +84,13 @@ SELECT "partition", "offset",
   CASE WHEN json_type(j, '$.review') = 'VARCHAR' THEN json_extract_string(j, '$.review') END AS text
 FROM obj
 """
+
+REVIEW_ID_REUSE_SQL = f"""
+WITH decoded AS ({DECODED_REVIEW_MESSAGES_SQL}),
+keyed AS (SELECT d.id, d.text, d."offset", m.value FROM decoded d
+          JOIN review_messages m ON d."partition" = m."partition" AND d."offset" = m."offset"
+          WHERE d.id IS NOT NULL)
+SELECT id, count(*)::BIGINT AS messages, (count(*) - count(DISTINCT value))::BIGINT AS redeliveries,
+  count(DISTINCT text)::BIGINT AS distinct_texts, min("offset") AS first_offset, max("offset") AS last_offset
+FROM keyed GROUP BY id
+"""

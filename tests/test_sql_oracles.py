@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tessera.plans import counts, datasets, models, reviews, sentiment, vehicles
+from tessera.plans import counts, datasets, models, retrain, reviews, sentiment, vehicles
 from tests.oracle import duck, duck_rows, spark_rows
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     (datasets.training_examples, datasets.PREPARED_EXAMPLES_WITH_VECTORS_SQL),
     (models.model_shape_validation, models.HEAD_PROBLEMS_SQL),
     (models.model_version_table, models.VERSION_REGISTRY_SQL),
+    (retrain.champion_challenger_pairing, models.CHAMPION_AND_CHALLENGER_F1_SQL),
+    (reviews.review_id_reuse, reviews.REVIEW_ID_REUSE_SQL),
 ]
 
 
@@ -73,8 +75,16 @@ def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
+# In the odd tables the newest challenger's heads are malformed, which must stop a comparison.
+REFUSED_ON_ODD = {"champion_challenger_pairing"}
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, folder, job, sql):
+    if folder.endswith("odd") and job.__name__ in REFUSED_ON_ODD:
+        with pytest.raises(ValueError, match="fails head validation"):
+            job(spark, folder)
+        return
     df = job(spark, folder)
     cols, want = duck_rows(duck(folder), sql)
     assert df.columns == cols
