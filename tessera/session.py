@@ -34,7 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, stream checkpoints and lineage cuts below it. When the
-    setting is missing (a local run), a fresh temporary folder is made and set.
+    setting is missing, a local-mode session gets a fresh temporary folder; any other
+    session must name shared storage, so the call fails instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -43,6 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; jobs write their "
+                               "tables, stream checkpoints and lineage cuts there")
         root = tempfile.mkdtemp(prefix="tessera-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
