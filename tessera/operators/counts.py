@@ -185,3 +185,29 @@ def hourly_counts(stored: DataFrame) -> DataFrame:
             *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in CLASS_COLUMNS],
         )
     )
+
+
+def frame_gaps(stored: DataFrame, every: int = 5) -> DataFrame:
+    """Per camera, sampled frames missing from the count table between its first and last
+    stored sampled frame, and how many separate gaps they form.
+
+    No window over a camera's frames is needed (a busy camera would land in one task):
+    counts come from aggregates, and a gap starts at each stored frame whose successor
+    (``frame_number + every``) is not stored, found with an anti-join on the frame key.
+    """
+    frames = (
+        stored.where(_key_present() & (F.col("frame_number") % F.lit(every) == 0))
+        .select(*FRAME_KEY).distinct()
+    )
+    successors = frames.select("video_id", (F.col("frame_number") - F.lit(every)).alias("frame_number"))
+    gap_starts = frames.join(successors, FRAME_KEY, "left_anti").groupBy("video_id").agg(
+        (F.count(F.lit(1)) - F.lit(1)).alias("gaps"))
+    spans = frames.groupBy("video_id").agg(
+        F.min("frame_number").alias("first_frame"),
+        F.max("frame_number").alias("last_frame"),
+        F.count(F.lit(1)).alias("stored_frames"),
+    )
+    missing = ((F.col("last_frame") - F.col("first_frame")) / F.lit(every) + 1 - F.col("stored_frames")).cast("long")
+    return spans.join(gap_starts, "video_id").select(
+        "video_id", "first_frame", "last_frame", "stored_frames", missing.alias("missing_frames"),
+        F.col("gaps").cast("long").alias("gaps"))

@@ -69,6 +69,11 @@ def hourly_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ct.hourly_counts(_stored(spark, folder))
 
 
+def frame_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled frames missing from the count table per camera, to find lost messages."""
+    return ct.frame_gaps(read_table(spark, folder, "frame_counts", "video_id", "frame_number"))
+
+
 def stored_duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames stored more than once, with the spread of their processing times."""
     return ct.stored_duplicates(_stored(spark, folder))
@@ -255,6 +260,18 @@ FROM frame_counts WHERE video_id IS NOT NULL AND capture_time IS NOT NULL
 GROUP BY video_id, date_trunc('hour', capture_time)
 """
 
+MISSING_SAMPLED_FRAMES_SQL = """
+WITH frames AS (SELECT DISTINCT video_id, frame_number FROM frame_counts
+                WHERE video_id IS NOT NULL AND frame_number IS NOT NULL AND frame_number % 5 = 0),
+ordered AS (SELECT video_id, frame_number,
+              lead(frame_number) OVER (PARTITION BY video_id ORDER BY frame_number) AS next_frame FROM frames)
+SELECT video_id, min(frame_number) AS first_frame, max(frame_number) AS last_frame,
+  count(*)::BIGINT AS stored_frames,
+  ((max(frame_number) - min(frame_number)) // 5 + 1 - count(*))::BIGINT AS missing_frames,
+  count(*) FILTER (WHERE next_frame IS NOT NULL AND next_frame <> frame_number + 5)::BIGINT AS gaps
+FROM ordered GROUP BY video_id
+"""
+
 TABLE_SIZE_AND_FRESHNESS_SQL = """
 SELECT count(*)::BIGINT AS records, least(count(*), 500)::BIGINT AS recent_records, max(processed_at) AS last_update
 FROM frame_counts

@@ -37,6 +37,7 @@ CASES = [
     (counts.table_size_freshness, counts.TABLE_SIZE_AND_FRESHNESS_SQL),
     (counts.site_vehicle_totals, counts.VEHICLES_PER_SITE_SQL),
     (counts.hourly_vehicle_counts, counts.HOURLY_VEHICLES_PER_CAMERA_SQL),
+    (counts.frame_gap_report, counts.MISSING_SAMPLED_FRAMES_SQL),
     (sentiment.sentiment_sample, sentiment.HASH_ORDERED_SAMPLE_SQL),
     (sentiment.aspect_sentiment_counts, sentiment.SAMPLED_ASPECT_SENTIMENT_COUNTS_SQL),
     (sentiment.overall_sentiment_mix, sentiment.SAMPLED_SENTIMENT_MIX_SQL),
