@@ -9,6 +9,7 @@ from tessera.plans.retrain import Registry, registry_for
 from tessera.session import run_folder
 from tessera.sources import result_tables
 from tessera.sources.tables import table_path
+from tessera.operators.reviews import Encoder
 from tessera.sources.topics import kafka_stream, table_stream
 from tessera.streaming import frames as sf
 from tessera.streaming.reviews import SCORED, ChampionResolver, ScoringSink, run_with_idle_stop, start_scoring
@@ -28,10 +29,11 @@ def frame_stream_ingest_deduped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_stream(messages: DataFrame, registry: Registry, table_root: str, checkpoint: str,
-                 drain: bool = True) -> ScoringSink:
+                 drain: bool = True, encoder: Encoder | None = None) -> ScoringSink:
     """Score a review stream into ``table_root``, the champion looked up in ``registry``
-    at every micro-batch, until it is drained or has been idle for the stop period."""
-    sink = ScoringSink(table_root, ChampionResolver(registry.heads, registry.decisions))
+    at every micro-batch, until it is drained or has been idle for the stop period.
+    ``encoder`` maps a text column to the 32-number vector (default: feature hashing)."""
+    sink = ScoringSink(table_root, ChampionResolver(registry.heads, registry.decisions), encoder)
     query = start_scoring(messages, sink, checkpoint, drain=drain)
     run_with_idle_stop(query, sink)
     return sink
@@ -76,11 +78,11 @@ def ingest_frames_from_kafka(spark: SparkSession, servers: str, table_root: str,
 
 def score_reviews_from_kafka(spark: SparkSession, servers: str, registry: Registry, table_root: str,
                              checkpoint: str, drain: bool = False, topic: str | None = None,
-                             max_offsets: int | None = None) -> ScoringSink:
+                             max_offsets: int | None = None, encoder: Encoder | None = None) -> ScoringSink:
     """Run the review consumer against a Kafka topic with its defaults: the earliest
     offset, at most 5 messages per micro-batch (``max_offsets``), a 5 s trigger,
     tolerance of lost offsets, and a stop 120 s after the last non-empty batch began.
     Pass the registry the retraining cycle writes to, so promotions reach the stream."""
     stream = kafka_stream(spark, servers, topic or REVIEW_TOPIC, max_offsets=max_offsets or REVIEW_MAX_OFFSETS,
                           fail_on_data_loss=False)
-    return score_stream(stream, registry, table_root, checkpoint, drain=drain)
+    return score_stream(stream, registry, table_root, checkpoint, drain=drain, encoder=encoder)
