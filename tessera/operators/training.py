@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -160,27 +161,89 @@ def position_rows(examples: DataFrame, seed: int, epoch: int, batch_size: int,
     return rows, total
 
 
+def _commit(spark: SparkSession, df: DataFrame, staging: str, target: str) -> None:
+    """Write ``df`` to a fresh staging folder and publish it at ``target`` by one rename,
+    so a failed attempt never leaves a partial state where a resume would read it."""
+    df.write.mode("errorifexists").parquet(staging)
+    _rename(spark, staging, target)
+
+
+def _rename(spark: SparkSession, staging: str, target: str) -> None:
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not commit {target}")
+
+
+def _last_committed(spark: SparkSession, work: str, epoch: int) -> tuple[int, bytes] | None:
+    """The newest committed chunk of an epoch and its optimiser state, if any.
+
+    Chunks commit in order, so only the folder names are listed and one small state is
+    read, however many chunks the epoch has.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{work}/state/epoch={epoch}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    chunks = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+              if st.isDirectory() and st.getPath().getName().startswith("chunk=")]
+    if not chunks:
+        return None
+    last = max(chunks)
+    state = spark.read.parquet(f"{work}/state/epoch={epoch}/chunk={last}").first()["state"]
+    return last, bytes(state)
+
+
+def _positioned(spark: SparkSession, examples: DataFrame, path: str, seed: int, epoch: int, batch_size: int,
+                chunk_batches: int) -> int:
+    """Commit the epoch's positioned chunks at ``path`` (once) and return the row count."""
+    from tessera.sources import result_tables
+
+    if result_tables.exists(spark, path):
+        return spark.read.parquet(path).count()
+    rows, n = position_rows(examples, seed, epoch, batch_size, chunk_batches)
+    if n:
+        staged = rows.repartition("chunk").sortWithinPartitions("pos").write.partitionBy("chunk")
+        staging = f"{path.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex}"
+        staged.parquet(staging)
+        _rename(spark, staging, path)
+    return n
+
+
 def train(examples: DataFrame, champion: Model, version: str, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE,
           lr: float = LEARNING_RATE, seed: int = SEED, weight_decay: float = WEIGHT_DECAY,
-          chunk_batches: int = CHUNK_BATCHES) -> TrainingRun:
-    """Fine-tune the champion's sentiment heads on ``examples`` (``features``, ``labels``)."""
+          chunk_batches: int = CHUNK_BATCHES, work: str | None = None) -> TrainingRun:
+    """Fine-tune the champion's sentiment heads on ``examples`` (``features``, ``labels``).
+
+    Every chunk's optimiser state is committed below ``work`` (a new folder in the
+    checkpoint root by default). Calling again with the same ``work`` after a failure
+    reuses the positioned chunks and continues after the last committed state, giving
+    the same result as an uninterrupted run.
+    """
     if epochs < 1:
         raise ValueError("training needs at least one epoch")
     spark: SparkSession = examples.sparkSession
     state, trained = _initial_state(champion)
     targets_of = _target_map(champion, trained)
-    work = run_folder(spark, "challenger-training")
+    work = work or run_folder(spark, "challenger-training")
     epoch_losses = []
     n = 0
     for epoch in range(epochs):
         path = f"{work}/epoch={epoch}"
-        rows, n = position_rows(examples, seed, epoch, batch_size, chunk_batches)
+        n = _positioned(spark, examples, path, seed, epoch, batch_size, chunk_batches)
         if n == 0:
             raise ValueError("cannot train a challenger: the training set is empty")
-        rows.repartition("chunk").sortWithinPartitions("pos").write.partitionBy("chunk").parquet(path)
         chunks = math.ceil(math.ceil(n / batch_size) / chunk_batches)
         state["loss_sum"], state["seen"] = np.array(0.0), np.array(0)
-        for c in range(chunks):
+        resume = _last_committed(spark, work, epoch)
+        first = 0
+        if resume is not None:
+            first, blob = resume[0] + 1, resume[1]
+            state = _unpack(blob)
+        for c in range(first, chunks):
             blob = _pack(state)
 
             def run(batches, blob=blob):
@@ -192,7 +255,10 @@ def train(examples: DataFrame, champion: Model, version: str, epochs: int = EPOC
                 yield pd.DataFrame({"state": [_pack(new)]})
 
             chunk_df = spark.read.parquet(f"{path}/chunk={c}").coalesce(1)
-            state = _unpack(chunk_df.mapInPandas(run, "state binary").first()["state"])
+            out = chunk_df.mapInPandas(run, "state binary").coalesce(1)
+            target = f"{work}/state/epoch={epoch}/chunk={c}"
+            _commit(spark, out, f"{work}/state/_staging/{uuid.uuid4().hex}", target)
+            state = _unpack(bytes(spark.read.parquet(target).first()["state"]))
         epoch_losses.append(float(state["loss_sum"]) / max(int(state["seen"]), 1))
     model = Model(version, mention=dict(champion.mention))
     for i, a in enumerate(ASPECTS):

@@ -90,3 +90,31 @@ def test_empty_training_set_is_an_error(spark, sf001):
     ex = pm.examples(spark, sf001, "train").limit(0)
     with pytest.raises(ValueError, match="empty"):
         tr.train(ex, pm.load(spark, sf001), "never")
+
+
+def test_training_resumes_after_a_failure(spark, sf001, scratch, monkeypatch):
+    champion = pm.load(spark, sf001)
+    ex = pm.examples(spark, sf001, "train").cache()
+    whole = tr.train(ex, champion, "c1", chunk_batches=2, work=f"{scratch}/whole")
+
+    real = tr._unpack
+    calls = {"n": 0}
+
+    def failing(blob):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("driver lost")
+        return real(blob)
+
+    # Fails while the driver reads back the second committed chunk state (or, in the
+    # task that receives a copy of this counter, while running the second chunk).
+    monkeypatch.setattr(tr, "_unpack", failing)
+    with pytest.raises(Exception):
+        tr.train(ex, champion, "c2", chunk_batches=2, work=f"{scratch}/resumed")
+    monkeypatch.setattr(tr, "_unpack", real)
+    resumed = tr.train(ex, champion, "c2", chunk_batches=2, work=f"{scratch}/resumed")
+    for a in ASPECTS:
+        if champion.sentiment_ok(a):
+            for k in range(3):
+                assert resumed.model.sentiment[a][k][1].weights == whole.model.sentiment[a][k][1].weights
+    assert resumed.avg_loss == whole.avg_loss
