@@ -180,3 +180,17 @@ def test_promotion_reaches_the_next_batch(spark, sf001, scratch):
     sink(msgs.where("offset >= 50"), 1)
     assert sink.versions == [(0, before), (1, "absa-20260310_073000")]
     assert pr.read_log(spark, reg.decision_log).count() == 1
+
+
+def test_deadline_stops_a_running_ingest_between_batches(spark, topic_dir, scratch):
+    import time
+
+    table, ckpt = f"{scratch}/counts", f"{scratch}/ckpt"
+    query, sink = sf.start_frame_ingest(topics.table_stream(spark, topic_dir, max_files=1), table, ckpt,
+                                        trigger="1 second", drain=False)
+    start = time.monotonic()
+    sf.run_until_done(query, deadline_seconds=8)
+    assert not query.isActive and time.monotonic() - start >= 8
+    stored = sf.result_tables.read(spark, table, sf.COUNT_TABLE)
+    # Every committed batch is whole: its rows equal its frames minus the repeats removed.
+    assert stored.count() == sum(s["frames"] - s["removed"] for s in sink.stats)
