@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.operators import datasets as ds
@@ -88,3 +90,38 @@ def test_prepared_outputs_replace_earlier_ones(spark, sf001, scratch):
     train = result_tables.read(spark, first["train"], spark.read.parquet(f"{first['train']}/generation=2").schema)
     assert train.count() == pd_.dataset_summary(spark, sf001).first()["train_samples"]
     assert result_tables.generations(spark, first["train"]) == [1, 2]
+
+
+_SPACES = ["", " ", "\t", "\n", " ", "　", "\r\n"]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["", "-", "+"]), st.integers(0, 12), st.sampled_from(["", ".", ".0", ".5", ".99"]),
+                          st.sampled_from(_SPACES), st.sampled_from(_SPACES)), min_size=1, max_size=30))
+def test_label_classes_follow_decimal_truncation(spark, tokens):
+    from decimal import Decimal
+
+    texts = [f"{lead}{sign}{whole}{frac}{trail}" for sign, whole, frac, lead, trail in tokens]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select(ds.label_class(F.col("t"))).collect()]
+    mapping = {-1: 0, 0: 1, 1: 2, 2: 2}
+    want = []
+    for t in texts:
+        core = t.strip()
+        try:
+            value = Decimal(core)
+        except Exception:
+            want.append(None)
+            continue
+        want.append(mapping.get(int(value), 1))
+    assert got == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(1, 300), st.floats(0.0, 1.0))
+def test_take_first_is_exact_for_any_size(spark, n, share):
+    df = _candidates(spark, n).withColumn("_h", F.md5(F.col("row_id").cast("string")))
+    k = int(n * share)
+    got = sorted(r["row_id"] for r in sampling.take_first(df, k, "_h", "row_id").collect())
+    want = sorted(i for i in sorted(range(1, n + 1), key=lambda i: (hashlib.md5(str(i).encode()).hexdigest(), i))[:k])
+    assert got == want
