@@ -276,3 +276,44 @@ TABLE_SIZE_AND_FRESHNESS_SQL = """
 SELECT count(*)::BIGINT AS records, least(count(*), 500)::BIGINT AS recent_records, max(processed_at) AS last_update
 FROM frame_counts
 """
+
+DASHBOARD_FIGURES_SQL = f"""
+WITH {_RECENT},
+headline AS (
+  SELECT coalesce(sum(total_vehicles), 0) AS total_vehicles, coalesce(sum(car_count), 0) AS cars,
+    coalesce(sum(bus_count), 0) AS buses, coalesce(sum(truck_count), 0) AS trucks,
+    coalesce(sum(motorbike_count), 0) AS motorbikes FROM recent),
+shares AS (
+  SELECT vehicle_class, vehicles,
+    CASE WHEN sum(vehicles) OVER () = 0 THEN NULL ELSE vehicles / sum(vehicles) OVER () END AS share
+  FROM (SELECT 'car' AS vehicle_class, coalesce(sum(car_count), 0) AS vehicles FROM recent
+        UNION ALL SELECT 'bus', coalesce(sum(bus_count), 0) FROM recent
+        UNION ALL SELECT 'truck', coalesce(sum(truck_count), 0) FROM recent
+        UNION ALL SELECT 'motorbike', coalesce(sum(motorbike_count), 0) FROM recent)),
+per_video AS (
+  SELECT video_id, coalesce(sum(total_vehicles), 0) AS total_vehicles, coalesce(sum(car_count), 0) AS car_count,
+    coalesce(sum(bus_count), 0) AS bus_count, coalesce(sum(truck_count), 0) AS truck_count,
+    coalesce(sum(motorbike_count), 0) AS motorbike_count, count(frame_number) AS frames_processed
+  FROM recent WHERE video_id IS NOT NULL GROUP BY video_id),
+timeline AS (
+  SELECT row_number() OVER (ORDER BY processed_at ASC NULLS FIRST, {_TIES}) AS seq,
+    car_count, bus_count, truck_count, motorbike_count FROM recent),
+fresh AS (SELECT count(*) AS records, least(count(*), 500) AS recent_records,
+            epoch_us(max(processed_at)) / 1e6 AS last_update_epoch FROM frame_counts)
+SELECT 'headline' AS panel, NULL::VARCHAR AS item, m AS metric, CAST(v AS DOUBLE) AS value
+  FROM headline UNPIVOT (v FOR m IN (total_vehicles, cars, buses, trucks, motorbikes))
+UNION ALL SELECT 'class_distribution', vehicle_class, 'vehicles', vehicles FROM shares
+UNION ALL SELECT 'class_distribution', vehicle_class, 'share', share FROM shares
+UNION ALL SELECT 'per_video', video_id, m, CAST(v AS DOUBLE)
+  FROM per_video UNPIVOT (v FOR m IN (total_vehicles, car_count, bus_count, truck_count, motorbike_count,
+                                      frames_processed))
+UNION ALL SELECT 'timeline', CAST(seq AS VARCHAR), m, CAST(v AS DOUBLE)
+  FROM timeline UNPIVOT INCLUDE NULLS (v FOR m IN (car_count, bus_count, truck_count, motorbike_count))
+UNION ALL SELECT 'preview', CAST(seq AS VARCHAR), m, CAST(v AS DOUBLE)
+  FROM (SELECT seq, frame_number, car_count, bus_count, truck_count, motorbike_count, total_vehicles
+        FROM recent WHERE seq <= 100)
+  UNPIVOT INCLUDE NULLS (v FOR m IN (frame_number, car_count, bus_count, truck_count, motorbike_count,
+                                     total_vehicles))
+UNION ALL SELECT 'freshness', NULL, m, CAST(v AS DOUBLE)
+  FROM fresh UNPIVOT INCLUDE NULLS (v FOR m IN (records, recent_records, last_update_epoch))
+"""
