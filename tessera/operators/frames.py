@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.constants import FRAME_STRIDE, VEHICLE_CLASSES, VEHICLE_NAMES
 from tessera.functions.encoding import base64_text, epoch_seconds, epoch_to_timestamp
 from tessera.functions.text import utf8_text
+from tessera.session import lineage_cut
 
 FRAME_KEY = ["video_id", "frame_number"]
 BOX_KEY = ["video_id", "frame_number", "box_no"]
@@ -54,7 +55,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     join read the same rows, computed once) and counted. Beyond the bound the planner
     keeps a shuffle join, where AQE splits skewed partitions.
     """
-    fixed = df.checkpoint()
+    fixed = lineage_cut(df)
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tessera.constants import (ASPECTS, BATCH_SIZE, CLASS_NAMES, EPOCHS, LEARNING_RATE, SEED,
                                VECTOR_WIDTH, WEIGHT_DECAY)
 from tessera.operators.models import Head, Model
-from tessera.session import run_folder
+from tessera.session import lineage_cut, run_folder
 
 CHUNK_BATCHES = 16_384
 
@@ -144,8 +144,8 @@ def position_rows(examples: DataFrame, seed: int, epoch: int, batch_size: int,
     )
     # Range partitions sized like any shuffle of the session, so they grow with the data.
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ordered = keyed.repartitionByRange(parts, "_key", "row_id").sortWithinPartitions("_key", "row_id") \
-        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    ordered = lineage_cut(keyed.repartitionByRange(parts, "_key", "row_id").sortWithinPartitions("_key", "row_id")
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     pid = F.shiftright(F.col("_mid"), 33)
     counts = sorted((r[0], r[1]) for r in ordered.groupBy(pid.alias("p")).count().collect())
     offsets, total = [], 0

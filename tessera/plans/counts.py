@@ -11,7 +11,7 @@ from tessera.constants import RECENT_ROWS
 from tessera.operators import counts as ct
 from tessera.operators import frames as fr
 from tessera.schemas import COUNT_COLUMNS, COUNT_TABLE
-from tessera.session import checkpoint_root, run_folder
+from tessera.session import lineage_cut, run_folder
 from tessera.sources import result_tables
 from tessera.sources.tables import read_table
 
@@ -26,9 +26,8 @@ def merge_into_table(spark: SparkSession, root: str, messages: DataFrame, batch_
     Returns the number of rows added. Stored rows are never changed; running the merge
     again adds nothing, and replaying the same ``batch_id`` is a no-op.
     """
-    checkpoint_root(spark)
     stored = result_tables.read(spark, root, COUNT_TABLE)
-    additions = ct.new_frames(stored, fr.flatten_messages(messages)).checkpoint()
+    additions = lineage_cut(ct.new_frames(stored, fr.flatten_messages(messages)))
     result_tables.append(spark, additions, root, batch_id, COUNT_TABLE)
     return additions.count()
 
@@ -49,8 +48,7 @@ def frame_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_table(spark: SparkSession, root: str) -> int:
     """Replace the count table at ``root`` by its compacted rows; returns the generation."""
-    checkpoint_root(spark)
-    rows = ct.compact(result_tables.read(spark, root, COUNT_TABLE)).checkpoint()
+    rows = lineage_cut(ct.compact(result_tables.read(spark, root, COUNT_TABLE)))
     return result_tables.overwrite(spark, rows, root, COUNT_TABLE)
 
 

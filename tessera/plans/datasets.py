@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.constants import ASPECTS, SEED, TRAIN_SAMPLE_RATE
 from tessera.operators import datasets as ds
+from tessera.session import lineage_cut
 from tessera.sources.tables import read_table
 
 
@@ -64,7 +65,7 @@ def write_prepared(spark: SparkSession, folder: str, out: str, rate: float = TRA
     from tessera.sources import result_tables
 
     rows = labelled(spark, folder)
-    prepared = ds.prepare(rows, rate, seed).checkpoint()
+    prepared = lineage_cut(ds.prepare(rows, rate, seed))
     if prepared.where(F.col("split") == "train").limit(1).count() == 0:
         raise ValueError("the sampled training set is empty")
     outputs = {

@@ -21,7 +21,7 @@ from tessera.operators import models as md
 from tessera.operators import promotion as pr
 from tessera.operators import training as tr
 from tessera.plans import models as pm
-from tessera.session import run_folder
+from tessera.session import lineage_cut, run_folder
 from tessera.sources import result_tables
 
 
@@ -129,7 +129,7 @@ def compare(reg: Registry, challenger: str | None = None) -> tuple[str, str | No
     challenger = challenger or _latest_pending(reg)
     new_model = md.load_model(heads, challenger)
     mt.require_servable(new_model)
-    snapshot = pm.examples(spark, reg.folder, "val").checkpoint()
+    snapshot = lineage_cut(pm.examples(spark, reg.folder, "val"))
     fingerprint = pm.dataset_fingerprint(snapshot)
     new = pm.evaluate_stored(spark, snapshot, new_model, fingerprint=fingerprint)
     champion = reg.champion()
@@ -152,7 +152,7 @@ def decide(reg: Registry, challenger: str | None = None) -> DataFrame:
     """Score, decide and append the decision to the registry's log; returns the record."""
     challenger, champion, old, new = compare(reg, challenger)
     backup = f"{reg.model_store.rstrip('/')}/model_version={champion}"
-    record = pr.decision(challenger, old, new, backup_path=backup).checkpoint()
+    record = lineage_cut(pr.decision(challenger, old, new, backup_path=backup))
     pr.append_decision(reg.spark, record, reg.decision_log)
     return record
 

@@ -60,3 +60,9 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def lineage_cut(df):
+    """``df`` checkpointed (eagerly, reliably) below the checkpoint folder of its session."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
