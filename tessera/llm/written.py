@@ -1,0 +1,18 @@
+"""Intermediate tables on shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tessera.session import run_folder
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the checkpoint folder and read back.
+
+    The lineage ends there, a lost executor costs nothing that was written, and Spark knows
+    the table's real size when it chooses how to join it.
+    """
+    path = f"{run_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
