@@ -113,9 +113,9 @@ class Slice:
         return np.repeat(np.arange(len(self)), counts)
 
 
-def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Cut a text column into slices of about ``max_bytes``; one longer text is a slice of its own.
-    A null is an empty text."""
+def slices(column: pa.Array, max_bytes: int = SLICE_BYTES, max_texts: int = 4096) -> Iterator[Slice]:
+    """Cut a text column into slices of at most ``max_texts`` texts and about ``max_bytes``; a
+    longer text is a slice of its own. A null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -128,7 +128,7 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
     at = 0
     while at < n:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1)
-        to = min(to, n)
+        to = min(to, at + max_texts, n)
         yield Slice(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
         at = to
 
