@@ -90,7 +90,9 @@ def peel(difference: Column, cells: int, rounds: int = 12) -> Column:
                                                F.array().cast(f"array<{CELL}>").alias("found")))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(rounds)), start, lambda s, _: F.when(F.size(s.single) == 0, s).otherwise(taken(s)),
-        lambda s: F.when(~F.exists(s.cells, lambda c: (c.n != 0) | (c.key != 0)), s.found))
+        # A mixture that passes for a digest by chance is taken out and put back, so it is found twice.
+        lambda s: F.when(~F.exists(s.cells, lambda c: (c.n != 0) | (c.key != 0))
+                         & (F.size(F.array_distinct(s.found.key)) == F.size(s.found)), s.found))
 
 
 def sections(a: Column, b: Column) -> Column:
