@@ -46,10 +46,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     members = written(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"), "near-duplicates")
     ids = members.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
     ids = ids.withColumnRenamed("doc_id", "member")
-    kept = docs.join(ids, docs["doc_id"] == ids["member"], "left").where("first is null or first = member")
+    kept = docs.hint("merge").join(ids, docs["doc_id"] == ids["member"], "left").where(
+        ids["first"].isNull() | (ids["first"] == ids["member"]))
     if not ids.where("rows > 1").isEmpty():
-        once = F.when(F.col("member").isNotNull(), F.col("member")).otherwise(F.monotonically_increasing_id())
-        kept = kept.withColumns({"_null": F.col("member").isNull(), "_once": once}).dropDuplicates(["_null", "_once"])
+        once = F.coalesce(ids["member"], F.monotonically_increasing_id())
+        kept = kept.withColumns({"_null": ids["member"].isNull(), "_once": once}).dropDuplicates(["_null", "_once"])
     return kept.select(*(docs[c] for c in docs.columns))
 
 

@@ -82,6 +82,8 @@ class LanguageModel:
 
     def predict(self, part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language, cosine and acceptance of every text."""
+        if not len(self.languages):
+            return np.full(len(part), UNKNOWN), np.zeros(len(part)), np.zeros(len(part), bool)
         counts, length = gram_counts(part)
         cosines = unit_vectors(counts, self.weights) @ self.centroids.T
         best = cosines.argmax(axis=1)
@@ -135,12 +137,14 @@ def train(labelled: DataFrame, sample: int = 3000, k: int = CENTROIDS) -> Langua
     """Fit on about ``sample`` labelled texts (doc_id, text, lang), the same number for each language.
 
     Rows without text or lang are left out. The sample depends on doc_id only, and its size
-    not on that of the table.
+    not on that of the table. Without any labelled text the model knows no language and calls
+    every text ``und``.
     """
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    nothing = LanguageModel(np.ones(1 << FEATURE_BITS), np.zeros((0, 1 << FEATURE_BITS)), np.zeros(0, str), np.ones(32))
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return nothing
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     wanted = F.create_map(*(x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(sample / len(sizes) / n))))
     grams = F.arrow_udf(gram_rows, "counts binary, letters bigint")
@@ -148,7 +152,7 @@ def train(labelled: DataFrame, sample: int = 3000, k: int = CENTROIDS) -> Langua
             .where("g.letters > 0").collect())
     rows.sort(key=lambda r: (str(r["doc_id"]), r["g"]["letters"]))
     if not rows:
-        raise ValueError("no labelled text in the sample has a letter")
+        return nothing
     counts = np.array([np.frombuffer(r["g"]["counts"], np.float16) for r in rows], np.float32)
     return fit(counts, np.array([r["g"]["letters"] for r in rows]), np.array([r["lang"] for r in rows]), k)
 

@@ -33,7 +33,8 @@ def with_next(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     shares = [F.lit(i / parts) for i in range(1, parts)]
     cuts = rows.agg(F.percentile_approx(key, F.array(*shares), F.lit(10 * parts))).first()[0] if shares else []
     bounds = sorted({*(cuts or []), *([top] if total else [])}) or [0]
-    own = F.coalesce(bucket(F.col(key), bounds), -1 - F.pmod(F.xxhash64(*columns), F.lit(parts + 1)).cast("int"))
+    own = F.when(F.col(key).isNotNull(), bucket(F.col(key), bounds)).otherwise(
+        -1 - F.pmod(F.xxhash64(*columns), F.lit(parts + 1)).cast("int"))
     # A bound is the first row of its range. It follows the range above; the highest follows the lowest range.
     follows = F.when(F.col(key) == bounds[-1], 0).when(F.col(key).isin(bounds[:-1]) if len(bounds) <= STEP else
                                                         F.array_contains(F.array(*map(F.lit, bounds[:-1])), F.col(key)), own + 1)

@@ -35,6 +35,8 @@ WORD = r"[A-Za-z0-9+/_=-]{4,}+"
 #: Characters as the models see them; every other one is the last state.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 STATES = len(ALPHABET) + 1
+#: How many sightings of a character it takes to trust what followed it as much as the general shares.
+BACK_OFF = 5
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 
@@ -105,12 +107,15 @@ def train(docs: DataFrame, sample: int = 20_000) -> RandomnessModel:
     counts = labelled.select("random", F.explode(transitions(F.col("word"))).alias("pair")).groupBy("random", "pair").count()
     seen = {(r["random"], r["pair"]): r["count"] for r in counts.collect()}  # at most two for each pair of states
 
-    def probability(random: bool, pair: int) -> float:
-        first = pair // STATES * STATES
-        return (seen.get((random, pair), 0) + 0.5) / (sum(seen.get((random, first + k), 0) for k in range(STATES)) + 0.5 * STATES)
+    def probabilities(random: bool) -> list[float]:
+        """Of each second character given the first. A rare first character leaves it to the second one's own share."""
+        pairs = [[seen.get((random, a * STATES + b), 0) for b in range(STATES)] for a in range(STATES)]
+        shares = [sum(column) + 0.5 for column in zip(*pairs)]
+        total = sum(shares)
+        return [(n + BACK_OFF * share / total) / (sum(row) + BACK_OFF) for row in pairs for n, share in zip(row, shares)]
 
-    return RandomnessModel([round(math.log((probability(True, p) + 1 / STATES) / 2 / probability(False, p)), 4)
-                            for p in range(STATES * STATES)])
+    return RandomnessModel([round(math.log((r + 1 / STATES) / 2 / o), 4)
+                            for r, o in zip(probabilities(True), probabilities(False))])
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, least: float = 1.0) -> DataFrame:
