@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.constants import RECENT_ROWS, VEHICLE_NAMES
+from tessera.constants import FRAME_STRIDE, RECENT_ROWS, VEHICLE_NAMES
 from tessera.operators.frames import FRAME_KEY, first_per_key
 from tessera.schemas import COUNT_COLUMNS
 
@@ -211,3 +211,44 @@ def frame_gaps(stored: DataFrame, every: int = 5) -> DataFrame:
     return spans.join(gap_starts, "video_id").select(
         "video_id", "first_frame", "last_frame", "stored_frames", missing.alias("missing_frames"),
         F.col("gaps").cast("long").alias("gaps"))
+
+
+def utc_day(time: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def camera_uptime(runs: DataFrame, cameras: DataFrame, stored: DataFrame, every: int = FRAME_STRIDE) -> DataFrame:
+    """Per camera and day with a run: sampled frames expected from the length of its runs, and those stored.
+
+    A run counts on the day it started, a stored frame once, on the day of its earliest
+    capture. ``uptime`` is null where nothing was expected.
+    """
+    rates = cameras.groupBy("video_id").agg(F.max("fps").alias("fps"))
+    played = F.floor(F.col("run_ms") * F.col("fps") / 1000)
+    expected = runs.join(rates, "video_id").where(F.col("started_at").isNotNull()).groupBy(
+        "video_id", utc_day(F.col("started_at")).alias("day")).agg(
+        F.sum(F.greatest(F.floor(played / every), F.lit(0))).cast("bigint").alias("expected_frames"))
+    frames = stored.where("video_id is not null and capture_time is not null").where(F.col("frame_number") % every == 0)
+    days = frames.groupBy("video_id", "frame_number").agg(utc_day(F.min("capture_time")).alias("day"))
+    arrived = days.groupBy("video_id", "day").agg(F.count("*").alias("stored_frames"))
+    return expected.join(arrived, ["video_id", "day"], "left").select(
+        "video_id", "day", "expected_frames", F.coalesce("stored_frames", F.lit(0)).alias("stored_frames"),
+        F.try_divide(F.coalesce("stored_frames", F.lit(0)).cast("double"), F.col("expected_frames")).alias("uptime"))
+
+
+def reconciliation(topic: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per camera: frames on the topic and in the count table, with equal or other counts, or on one side only.
+
+    Rows are first reduced to each frame's different counts, marked by the side they are on,
+    then to frames; neither side is joined.
+    """
+    values = [*CLASS_COLUMNS, "total_vehicles"]
+    sides = [df.select("video_id", "frame_number", *values, F.lit(side).alias("side")) for df, side in ((topic, 1), (stored, 2))]
+    both = sides[0].unionByName(sides[1]).where("video_id is not null and frame_number is not null")
+    counts = both.groupBy("video_id", "frame_number", *values).agg(F.bit_or("side").alias("side"))
+    frames = counts.groupBy("video_id", "frame_number").agg(F.bit_or("side").alias("side"), F.max(F.col("side") == 3).alias("equal"))
+    side, equal = F.col("side"), F.col("equal")
+    return frames.groupBy("video_id").agg(
+        F.count_if(side != 2).alias("topic_frames"), F.count_if(side != 1).alias("stored_frames"),
+        F.count_if(equal).alias("matching"), F.count_if((side == 3) & ~equal).alias("differing"),
+        F.count_if(side == 1).alias("missing"), F.count_if(side == 2).alias("extra"))

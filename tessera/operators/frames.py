@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tessera.constants import FRAME_STRIDE, VEHICLE_CLASSES, VEHICLE_NAMES
 from tessera.functions.encoding import base64_text, epoch_seconds, epoch_to_timestamp
-from tessera.functions.text import utf8_text
-from tessera.session import lineage_cut
+from tessera.functions.text import as_array, looks_like_object, utf8_text
+from tessera.session import lineage_cut, written
 
 FRAME_KEY = ["video_id", "frame_number"]
 BOX_KEY = ["video_id", "frame_number", "box_no"]
@@ -44,21 +44,6 @@ def stride_sample(frames: DataFrame, every: int = FRAME_STRIDE) -> DataFrame:
     return frames.where(F.col("frame_number") % F.lit(every) == 0)
 
 
-# Per-video tables up to this many rows are broadcast (a few tens of MB at most).
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
-
-    The size is checked, not assumed: the frame is checkpointed (so the count and the
-    join read the same rows, computed once) and counted. Beyond the bound the planner
-    keeps a shuffle join, where AQE splits skewed partitions.
-    """
-    fixed = lineage_cut(df)
-    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
-
-
 def readable_prefix(frames: DataFrame, videos: DataFrame, every: int | None = None) -> DataFrame:
     """Frames of listed videos that come before the video's first failed read.
 
@@ -67,9 +52,9 @@ def readable_prefix(frames: DataFrame, videos: DataFrame, every: int | None = No
 
     ``frames`` holds what the decoder yielded per video, a null ``jpeg`` marking a failed
     read; ``videos`` lists the videos (``video_id``). The listed videos and the first
-    failure per video are one row per video; behind a size check they are broadcast, so
-    the frames (with their image bytes) are not shuffled by camera and a busy camera
-    never lands in one task.
+    failure per video are one row per video. They are written first, so that Spark joins them
+    by their real size: it broadcasts a small table, which leaves the frames and their image
+    bytes where they are, and splits a busy camera's share of a shuffle.
     """
     first_failure = (
         frames.where(F.col("jpeg").isNull())
@@ -77,7 +62,7 @@ def readable_prefix(frames: DataFrame, videos: DataFrame, every: int | None = No
         .agg(F.min("frame_number").alias("_first_failure"))
     )
     listed = videos.select("video_id").where(F.col("video_id").isNotNull()).distinct()
-    per_video = small_side(listed.join(first_failure, "video_id", "left"))
+    per_video = written(listed.join(first_failure, "video_id", "left"), "videos")
     kept = frames if every is None else stride_sample(frames, every)
     return (
         kept.join(per_video, "video_id")
@@ -97,8 +82,7 @@ def unique_boxes(boxes: DataFrame) -> DataFrame:
 def vehicle_boxes(boxes: DataFrame) -> DataFrame:
     """Boxes of the four vehicle classes, named; no confidence cut is applied."""
     return (
-        unique_boxes(boxes)
-        .where(F.col("class_id").isin(*VEHICLE_CLASSES))
+        unique_boxes(boxes.where(F.col("class_id").isin(*VEHICLE_CLASSES)))
         .select(*BOX_KEY, _class_name(F.col("class_id")).alias("type"), "confidence", "bbox")
     )
 
@@ -109,9 +93,9 @@ def frame_detections(boxes: DataFrame) -> DataFrame:
     Boxes are shuffled once, by frame; the rerun duplicates are removed inside the same
     partitioning, so de-duplication and grouping share that one exchange.
     """
-    by_frame = boxes.select(*BOX_KEY, "class_id", "confidence", "bbox").repartition(*FRAME_KEY)
-    deduped = by_frame.dropDuplicates(BOX_KEY)
-    dets = deduped.where(F.col("class_id").isin(*VEHICLE_CLASSES)).select(
+    vehicles = boxes.where(F.col("class_id").isin(*VEHICLE_CLASSES))
+    by_frame = vehicles.select(*BOX_KEY, "class_id", "confidence", "bbox").repartition(*FRAME_KEY)
+    dets = by_frame.dropDuplicates(BOX_KEY).select(
         *BOX_KEY,
         F.struct(
             F.col("box_no"),
@@ -142,7 +126,8 @@ def counts_from_detections(detections: Column) -> dict[str, Column]:
 def per_frame_class_counts(frames: DataFrame, boxes: DataFrame) -> DataFrame:
     """Counts of cars, buses, trucks and motorbikes on every readable frame, zero-filled."""
     readable = frames.where(F.col("jpeg").isNotNull()).select(*FRAME_KEY)
-    by_frame = boxes.select(*BOX_KEY, "class_id").repartition(*FRAME_KEY).dropDuplicates(BOX_KEY)
+    vehicles = boxes.where(F.col("class_id").isin(*VEHICLE_CLASSES))
+    by_frame = vehicles.select(*BOX_KEY, "class_id").repartition(*FRAME_KEY).dropDuplicates(BOX_KEY)
     counts = by_frame.groupBy(*FRAME_KEY).agg(
         *[F.count_if(F.col("class_id") == cid).cast("int").alias(name)
           for cid, name in VEHICLE_CLASSES.items()]
@@ -215,7 +200,7 @@ def _detection(d: Column) -> Column:
     return F.struct(
         _as(F.variant_get(d, "$.type", "variant"), ["STRING"], "string").alias("type"),
         F.when(_type_of(conf) == "STRING", F.try_variant_get(conf, "$", "string").try_cast("double"))
-        .otherwise(F.try_variant_get(conf, "$", "double")).alias("confidence"),
+        .when(_is_number(_type_of(conf)), F.try_variant_get(conf, "$", "double")).alias("confidence"),
         F.when(_type_of(box) == "STRING", F.from_json(F.try_variant_get(box, "$", "string"), "array<double>"))
         .otherwise(F.try_variant_get(box, "$", "array<double>")).alias("bbox"),
     )
@@ -250,18 +235,21 @@ def decoded(messages: DataFrame, fields: Iterable[str], keep: Iterable[str]) ->
     the next projection and typed in the one after, so no step repeats the parse.
     """
     fields, keep = list(fields), list(keep)
+    # Of a repeated key the last value counts, as in most parsers; by default it would be an error.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
     # The always-true partition-id test makes this projection non-deterministic, which
     # stops Catalyst from pushing later filters on decoded fields below it (it would
     # inline the parse into the filter and so parse every message twice).
     parsed = messages.select(
-        *keep, F.try_parse_json(text).alias("_j"),
-        (text.rlike("^[ \\t\\r\\n]*\\{") & (F.spark_partition_id() >= F.lit(0))).alias("_brace"),
+        *keep, F.try_parse_json(as_array(text)).alias("_j"),
+        (looks_like_object(text) & (F.spark_partition_id() >= F.lit(0))).alias("_brace"),
     )
-    is_object = F.col("_j").isNotNull() & F.col("_brace")
+    is_object = F.coalesce(F.col("_brace") & F.col("_j").isNotNull() & F.variant_get("_j", "$[1]", "variant").isNull(),
+                           F.lit(False))
     staged = parsed.select(
         *keep, is_object.alias("_object"),
-        *[F.when(is_object, F.variant_get("_j", f"$.{f}", "variant")).alias(f"_v_{f}") for f in fields],
+        *[F.when(is_object, F.variant_get("_j", f"$[0].{f}", "variant")).alias(f"_v_{f}") for f in fields],
     )
     cols = typed_fields(fields)
     return staged.select(*keep, "_object", *[cols[f].alias(f) for f in fields])
@@ -335,15 +323,15 @@ def dedup_batch(flat: DataFrame) -> DataFrame:
     """One row per (video_id, frame_number), the smallest (partition, offset) surviving,
     with ``removed``: input rows minus output rows.
 
-    ``removed`` is a scalar subquery over the same grouping (rows per key minus one,
-    summed), so Spark reuses the grouping's exchange instead of decoding the batch again.
+    The grouped rows are checkpointed before they are counted, so the batch is decoded once.
     """
     rest = [c for c in flat.columns if c not in FRAME_KEY]
     grouped = flat.groupBy(*FRAME_KEY).agg(
         F.min(F.struct("partition", "offset", *[c for c in rest if c not in ("partition", "offset")])).alias("_s"),
         F.count(F.lit(1)).alias("_n"),
     )
-    removed = grouped.select((F.sum("_n") - F.count(F.lit(1))).cast("long")).scalar()
+    grouped = lineage_cut(grouped)
+    removed = F.lit(grouped.agg((F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long")).first()[0])
     return grouped.select(
         *[F.col("_s")[c].alias(c) for c in ("partition", "offset")], *FRAME_KEY,
         *[F.col("_s")[c].alias(c) for c in COUNT_VALUE_COLUMNS], removed.alias("removed"),

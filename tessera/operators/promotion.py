@@ -76,17 +76,20 @@ def decision(challenger: str, old: DataFrame | None, new: DataFrame, clock: Colu
     )
 
 
-def append_decision(spark: SparkSession, record: DataFrame, log_root: str) -> int:
-    """Append a decision as the log's next entry; returns its sequence number.
+def next_number(spark: SparkSession, log_root: str) -> int:
+    """The number of the next decision. Take it before comparing models: it is gone if another decision comes first."""
+    return result_tables.read(spark, log_root, DECISION).count()
 
-    If another writer committed that entry first, the append fails instead of
-    overwriting it.
+
+def append_decision(spark: SparkSession, record: DataFrame, log_root: str, number: int) -> None:
+    """Append a decision under the number taken before it was made.
+
+    If another decision has that number by now, the models compared may no longer be the
+    right ones, and the append fails.
     """
     result_tables.create(spark, log_root, DECISION)
-    seq = result_tables.read(spark, log_root, DECISION).count()
-    if not result_tables.append(spark, record, log_root, seq, DECISION):
-        raise RuntimeError("another decision was committed concurrently; decide again")
-    return seq
+    if not result_tables.append(spark, record, log_root, number, DECISION):
+        raise RuntimeError("another decision was committed meanwhile; compare the models again")
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:

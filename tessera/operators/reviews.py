@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.constants import MAX_TOKENS, MISSING_TOKENS, VECTOR_WIDTH
+from tessera.functions.text import as_array, looks_like_object
 
 Encoder = Callable[[Column], Column]
 
 
+def published_text(text: Column) -> Column:
+    """Review text as it is sent: null if it is blank or stands for a missing value."""
+    return F.when((text != "") & ~text.isin(*MISSING_TOKENS), text)
+
+
 def publishable_reviews(feed: DataFrame) -> DataFrame:
     """One message per feed line: ``id`` (line_no - 1), ``review`` and the JSON ``value``.
 
@@ -27,9 +33,7 @@ def publishable_reviews(feed: DataFrame) -> DataFrame:
     """
     text_col = "text" if "text" in feed.columns else [c for c in feed.columns if c != "line_no"][0]
     text = F.col(text_col)
-    review = F.when(text.isNull() | (text == "") | text.isin(*MISSING_TOKENS), F.lit(None).cast("string")) \
-        .otherwise(text)
-    out = feed.select((F.col("line_no") - 1).alias("id"), review.alias("review"))
+    out = feed.select((F.col("line_no") - 1).alias("id"), published_text(text).alias("review"))
     return out.withColumn("value", F.to_json(F.struct("id", "review"), {"ignoreNullFields": "false"}))
 
 
@@ -41,10 +45,9 @@ def decode_review_messages(messages: DataFrame, keep: tuple[str, ...] = ("partit
     """
     raw = F.col("value").cast("string")
     staged = messages.select(*keep, raw.alias("_raw"), F.from_json(
-        raw, "id string, review string, _corrupt_record string",
-        {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("_p"))
-    parsed = F.col("_p")
-    is_object = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+        as_array(raw), "array<struct<id: string, review: string>>", {"allowSingleQuotes": "false"}).alias("_p"))
+    parsed = F.get("_p", F.lit(0))
+    is_object = looks_like_object(F.col("_raw")) & (F.size("_p") == 1)
     review = F.when(is_object, parsed["review"])
     bare_nan = F.col("_raw").rlike('"review"\\s*:\\s*NaN\\s*[,}]') & (review == F.lit('"NaN"'))
     return staged.select(

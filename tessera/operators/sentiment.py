@@ -83,3 +83,24 @@ def mix_estimate(results: DataFrame, n: int = SENTIMENT_SAMPLE_ROWS, seed: int |
     mix = overall_mix(counts)
     return mix.select("sentiment", F.coalesce(F.col("share"), F.lit(0.0)).alias("share"),
                       sampled_rows.alias("sampled_rows"))
+
+
+def shop_sentiment(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per shop and aspect: its reviews, those with a stored label, and the shares of each label among them.
+
+    ``lines`` holds ``shop`` and ``review``; stored rows have no id, so they are found by
+    their text. Both sides are reduced to one row per text first, as a few short texts make up
+    a large part of either.
+    """
+    cells = F.array(*(F.struct(F.lit(a).alias("aspect"), *(
+        F.count_if(F.col(a) == s).alias(s.lower()) for s in SENTIMENTS)) for a in ASPECTS))
+    labels = stored.where("text is not null").groupBy("text").agg(cells.alias("cells"))
+    texts = lines.where("review is not null").groupBy("shop", F.col("review").alias("text")).agg(F.count("*").alias("n"))
+    nothing = F.array(*(F.struct(F.lit(a).alias("aspect"), *(F.lit(0).cast("bigint").alias(s.lower()) for s in SENTIMENTS))
+                        for a in ASPECTS))
+    rows = texts.join(labels, "text", "left").select("shop", "n", F.explode(F.coalesce("cells", nothing)).alias("c"))
+    total = F.col("c.pos") + F.col("c.neu") + F.col("c.neg")
+    return rows.groupBy("shop", F.col("c.aspect").alias("aspect")).agg(
+        F.sum("n").alias("reviews"), F.sum(F.when(total > 0, F.col("n")).otherwise(0)).alias("scored"),
+        *(F.sum(F.when(total > 0, F.col("n") * F.col(f"c.{s.lower()}") / total).otherwise(0.0)).alias(s.lower())
+          for s in ("POS", "NEU", "NEG")))

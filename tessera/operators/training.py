@@ -4,38 +4,28 @@ Training keeps the trainer's settings: one epoch over shuffled mini-batches of 4
 AdamW (decoupled weight decay 0.01, betas 0.9/0.999) at learning rate 2e-5, starting from
 the champion; the mention heads are copied unchanged.
 
-Mini-batch optimisation is sequential by nature, so the epoch is laid out for it:
-
-1. every example gets a repeatable shuffle key from (seed, epoch, row_id); a range
-   partitioned sort plus per-partition row counts gives each row its exact position
-   (no global window, no single task);
-2. rows are written in chunks of whole batches, one file per chunk, in the shared
-   checkpoint folder, so a lost executor only re-reads a chunk;
-3. chunk by chunk, one task runs that chunk's optimiser steps with NumPy and returns the
-   updated weights and optimiser state (a few thousand numbers) to the driver, which
-   hands them to the next chunk.
-
-Only the optimiser state passes through the driver; examples never do.
+Mini-batch optimisation is sequential, so an epoch is split: the shuffled examples fall into a
+fixed number of shards of about equal size, each shard is trained from the same weights by a
+task of its own, and the results are averaged by the number of examples. A task reads its
+shard as a stream and never holds it as a whole. Only weights pass through the driver.
 """
 
 from __future__ import annotations
 
-import io
 import math
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.constants import (ASPECTS, BATCH_SIZE, CLASS_NAMES, EPOCHS, LEARNING_RATE, SEED,
                                VECTOR_WIDTH, WEIGHT_DECAY)
 from tessera.operators.models import Head, Model
-from tessera.session import lineage_cut, run_folder
 
-CHUNK_BATCHES = 16_384
+SHARDS = 16
 
 
 @dataclass
@@ -49,17 +39,6 @@ class TrainingRun:
     avg_loss: float
 
 
-def _pack(arrays: dict[str, np.ndarray]) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, **arrays)
-    return buf.getvalue()
-
-
-def _unpack(blob: bytes) -> dict[str, np.ndarray]:
-    with np.load(io.BytesIO(blob)) as z:
-        return {k: z[k] for k in z.files}
-
-
 def adamw_chunk(state: dict[str, np.ndarray], x: np.ndarray, targets: np.ndarray, batch: np.ndarray,
                 trained: np.ndarray, lr: float, weight_decay: float,
                 betas: tuple[float, float] = (0.9, 0.999), eps: float = 1e-8) -> dict[str, np.ndarray]:
@@ -133,133 +112,65 @@ def _target_map(model: Model, trained: np.ndarray) -> np.ndarray:
     return out
 
 
-def position_rows(examples: DataFrame, seed: int, epoch: int, batch_size: int,
-                  chunk_batches: int) -> tuple[DataFrame, int]:
-    """Examples in a repeatable shuffled order with exact ``pos``, ``batch`` and ``chunk``,
-    and the number of examples (summed from the per-partition counts)."""
-    spark = examples.sparkSession
-    keyed = examples.select(
-        "row_id", "features", "labels",
-        F.xxhash64(F.lit(seed), F.lit(epoch), F.col("row_id")).alias("_key"),
-    )
-    # Range partitions sized like any shuffle of the session, so they grow with the data.
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ordered = lineage_cut(keyed.repartitionByRange(parts, "_key", "row_id").sortWithinPartitions("_key", "row_id")
-                          .withColumn("_mid", F.monotonically_increasing_id()))
-    pid = F.shiftright(F.col("_mid"), 33)
-    counts = sorted((r[0], r[1]) for r in ordered.groupBy(pid.alias("p")).count().collect())
-    offsets, total = [], 0
-    for p, c in counts:
-        offsets.extend([F.lit(p), F.lit(total)])
-        total += c
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    pos = F.element_at(F.create_map(*offsets), pid) + local
-    rows = ordered.select(
-        "row_id", "features", "labels", pos.alias("pos"),
-    ).withColumn("batch", F.floor(F.col("pos") / batch_size)).withColumn(
-        "chunk", F.floor(F.col("batch") / chunk_batches))
-    return rows, total
-
-
-def _commit(spark: SparkSession, df: DataFrame, staging: str, target: str) -> None:
-    """Write ``df`` to a fresh staging folder and publish it at ``target`` by one rename,
-    so a failed attempt never leaves a partial state where a resume would read it."""
-    df.write.mode("errorifexists").parquet(staging)
-    _rename(spark, staging, target)
-
-
-def _rename(spark: SparkSession, staging: str, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not commit {target}")
-
-
-def _last_committed(spark: SparkSession, work: str, epoch: int) -> tuple[int, bytes] | None:
-    """The newest committed chunk of an epoch and its optimiser state, if any.
-
-    Chunks commit in order, so only the folder names are listed and one small state is
-    read, however many chunks the epoch has.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{work}/state/epoch={epoch}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    chunks = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-              if st.isDirectory() and st.getPath().getName().startswith("chunk=")]
-    if not chunks:
-        return None
-    last = max(chunks)
-    state = spark.read.parquet(f"{work}/state/epoch={epoch}/chunk={last}").first()["state"]
-    return last, bytes(state)
-
-
-def _positioned(spark: SparkSession, examples: DataFrame, path: str, seed: int, epoch: int, batch_size: int,
-                chunk_batches: int) -> int:
-    """Commit the epoch's positioned chunks at ``path`` (once) and return the row count."""
-    from tessera.sources import result_tables
-
-    if result_tables.exists(spark, path):
-        return spark.read.parquet(path).count()
-    rows, n = position_rows(examples, seed, epoch, batch_size, chunk_batches)
-    if n:
-        staged = rows.repartition("chunk").sortWithinPartitions("pos").write.partitionBy("chunk")
-        staging = f"{path.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex}"
-        staged.parquet(staging)
-        _rename(spark, staging, path)
-    return n
+def train_shards(examples: DataFrame, state: dict[str, np.ndarray], targets_of: np.ndarray, trained: np.ndarray,
+                 seed: int, epoch: int, batch_size: int, lr: float, weight_decay: float,
+                 shards: int) -> list[dict[str, np.ndarray]]:
+    """One epoch of every shard, all from ``state``: the weights, loss and number of examples of each."""
+    key = F.xxhash64(F.lit(seed), F.lit(epoch), F.col("row_id"))
+    keyed = examples.select("row_id", "features", "labels", key.alias("_key"),
+                            F.pmod(F.xxhash64(key), F.lit(shards)).alias("_shard"))
+
+    def steps(current: dict[str, np.ndarray], rows: pd.DataFrame) -> dict[str, np.ndarray]:
+        x = np.stack(rows["features"].to_numpy()).astype(np.float64)
+        labels = np.stack(rows["labels"].to_numpy()).astype(np.int64)
+        targets = targets_of[np.arange(len(ASPECTS))[None, :], labels]
+        return adamw_chunk(current, x, targets, np.arange(len(rows)) // batch_size, trained, lr, weight_decay)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, current, waiting = None, state, None
+
+        def finished() -> pd.DataFrame:
+            end = steps(current, waiting) if len(waiting) else current
+            return pd.DataFrame({"w": [end["w"].ravel()], "b": [end["b"].ravel()],
+                                 "loss_sum": [float(end["loss_sum"])], "seen": [int(end["seen"])]})
+
+        for batch in batches:
+            for number, rows in batch.groupby("_shard", sort=False):
+                if number != shard:
+                    if shard is not None:
+                        yield finished()
+                    shard, current, waiting = number, state, rows.iloc[:0]
+                # Rows that do not fill a batch wait for the next ones of their shard.
+                rows = pd.concat([waiting, rows], ignore_index=True)
+                full = len(rows) // batch_size * batch_size
+                current = steps(current, rows[:full]) if full else current
+                waiting = rows[full:]
+        if shard is not None:
+            yield finished()
+
+    dealt = keyed.repartition(shards, "_shard").sortWithinPartitions("_shard", "_key", "row_id")
+    rows = dealt.mapInPandas(run, "w array<double>, b array<double>, loss_sum double, seen bigint").collect()
+    return [{"w": np.reshape(r["w"], state["w"].shape), "b": np.reshape(r["b"], state["b"].shape),
+             "loss_sum": r["loss_sum"], "seen": r["seen"]} for r in rows]
 
 
 def train(examples: DataFrame, champion: Model, version: str, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE,
           lr: float = LEARNING_RATE, seed: int = SEED, weight_decay: float = WEIGHT_DECAY,
-          chunk_batches: int = CHUNK_BATCHES, work: str | None = None) -> TrainingRun:
-    """Fine-tune the champion's sentiment heads on ``examples`` (``features``, ``labels``).
-
-    Every chunk's optimiser state is committed below ``work`` (a new folder in the
-    checkpoint root by default). Calling again with the same ``work`` after a failure
-    reuses the positioned chunks and continues after the last committed state, giving
-    the same result as an uninterrupted run.
-    """
+          shards: int = SHARDS) -> TrainingRun:
+    """Fine-tune the champion's sentiment heads on ``examples`` (``row_id``, ``features``, ``labels``)."""
     if epochs < 1:
         raise ValueError("training needs at least one epoch")
-    spark: SparkSession = examples.sparkSession
-    state, trained = _initial_state(champion)
+    start, trained = _initial_state(champion)
     targets_of = _target_map(champion, trained)
-    work = work or run_folder(spark, "challenger-training")
-    epoch_losses = []
-    n = 0
+    state, losses, n = start, [], 0
     for epoch in range(epochs):
-        path = f"{work}/epoch={epoch}"
-        n = _positioned(spark, examples, path, seed, epoch, batch_size, chunk_batches)
-        if n == 0:
+        done = train_shards(examples, state, targets_of, trained, seed, epoch, batch_size, lr, weight_decay, shards)
+        n = sum(d["seen"] for d in done)
+        if not n:
             raise ValueError("cannot train a challenger: the training set is empty")
-        chunks = math.ceil(math.ceil(n / batch_size) / chunk_batches)
-        state["loss_sum"], state["seen"] = np.array(0.0), np.array(0)
-        resume = _last_committed(spark, work, epoch)
-        first = 0
-        if resume is not None:
-            first, blob = resume[0] + 1, resume[1]
-            state = _unpack(blob)
-        for c in range(first, chunks):
-            blob = _pack(state)
-
-            def run(batches, blob=blob):
-                pdf = pd.concat(list(batches), ignore_index=True).sort_values("pos")
-                x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-                labels = np.stack(pdf["labels"].to_numpy()).astype(np.int64)
-                tgt = targets_of[np.arange(len(ASPECTS))[None, :], labels]
-                new = adamw_chunk(_unpack(blob), x, tgt, pdf["batch"].to_numpy(), trained, lr, weight_decay)
-                yield pd.DataFrame({"state": [_pack(new)]})
-
-            chunk_df = spark.read.parquet(f"{path}/chunk={c}").coalesce(1)
-            out = chunk_df.mapInPandas(run, "state binary").coalesce(1)
-            target = f"{work}/state/epoch={epoch}/chunk={c}"
-            _commit(spark, out, f"{work}/state/_staging/{uuid.uuid4().hex}", target)
-            state = _unpack(bytes(spark.read.parquet(target).first()["state"]))
-        epoch_losses.append(float(state["loss_sum"]) / max(int(state["seen"]), 1))
+        done.sort(key=lambda d: (d["seen"], d["loss_sum"]))  # sums in a fixed order give the same weights again
+        state = start | {k: sum(d["seen"] * d[k] for d in done) / n for k in ("w", "b")}
+        losses.append(sum(d["loss_sum"] for d in done) / n)
     model = Model(version, mention=dict(champion.mention))
     for i, a in enumerate(ASPECTS):
         if trained[i]:
@@ -270,4 +181,4 @@ def train(examples: DataFrame, champion: Model, version: str, epochs: int = EPOC
         elif a in champion.sentiment:
             model.sentiment[a] = dict(champion.sentiment[a])
     steps = epochs * math.ceil(n / batch_size)
-    return TrainingRun(model, epochs, batch_size, lr, n, steps, float(np.mean(epoch_losses)))
+    return TrainingRun(model, epochs, batch_size, lr, n, steps, float(np.mean(losses)))

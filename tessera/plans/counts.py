@@ -72,6 +72,20 @@ def frame_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return ct.frame_gaps(read_table(spark, folder, "frame_counts", "video_id", "frame_number"))
 
 
+def camera_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the expected sampled frames that reached the count table, per camera and day."""
+    return ct.camera_uptime(
+        read_table(spark, folder, "camera_runs", "video_id", "started_at", "run_ms"),
+        read_table(spark, folder, "cameras", "video_id", "fps"),
+        read_table(spark, folder, "frame_counts", "video_id", "frame_number", "capture_time"))
+
+
+def count_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames on the topic against frames in the count table, per camera."""
+    messages = read_table(spark, folder, "frame_messages", "partition", "offset", "value")
+    return ct.reconciliation(fr.flatten_messages(messages), _stored(spark, folder))
+
+
 def stored_duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames stored more than once, with the spread of their processing times."""
     return ct.stored_duplicates(_stored(spark, folder))
@@ -315,3 +329,18 @@ UNION ALL SELECT 'preview', CAST(seq AS VARCHAR), m, CAST(v AS DOUBLE)
 UNION ALL SELECT 'freshness', NULL, m, CAST(v AS DOUBLE)
   FROM fresh UNPIVOT INCLUDE NULLS (v FOR m IN (records, recent_records, last_update_epoch))
 """
+
+CAMERA_UPTIME_SQL = """
+WITH rates AS (SELECT video_id, max(fps) AS fps FROM cameras GROUP BY video_id),
+expected AS (
+  SELECT video_id, started_at::DATE AS day,
+         sum(greatest(floor(floor(run_ms * fps / 1000) / 5), 0))::BIGINT AS expected_frames
+  FROM camera_runs JOIN rates USING (video_id) WHERE started_at IS NOT NULL GROUP BY video_id, started_at::DATE),
+frames AS (
+  SELECT video_id, frame_number, min(capture_time)::DATE AS day FROM frame_counts
+  WHERE video_id IS NOT NULL AND capture_time IS NOT NULL AND frame_number % 5 = 0 GROUP BY video_id, frame_number),
+arrived AS (SELECT video_id, day, count(*) AS n FROM frames GROUP BY video_id, day)
+SELECT video_id, day, expected_frames, coalesce(n, 0)::BIGINT AS stored_frames,
+       CASE WHEN expected_frames > 0 THEN coalesce(n, 0)::DOUBLE / expected_frames END AS uptime
+FROM expected LEFT JOIN arrived USING (video_id, day)
+"""

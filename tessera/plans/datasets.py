@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.constants import ASPECTS, SEED, TRAIN_SAMPLE_RATE
 from tessera.operators import datasets as ds
-from tessera.session import lineage_cut
+from tessera.session import lineage_cut, run_folder
+from tessera.sources import result_tables
 from tessera.sources.tables import read_table
 
+PREPARED = T.StructType([
+    T.StructField("row_id", T.LongType()), T.StructField("split", T.StringType()), T.StructField("text", T.StringType()),
+    *(T.StructField(a, T.IntegerType()) for a in ASPECTS),
+])
+
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labelled_reviews", "row_id", "split", "review", *ASPECTS)
@@ -33,9 +40,18 @@ def training_sample(spark: SparkSession, folder: str, rate: float = TRAIN_SAMPLE
 
 
 def training_data_prepare(spark: SparkSession, folder: str, rate: float = TRAIN_SAMPLE_RATE,
-                          seed: int = SEED) -> DataFrame:
-    """The prepared dataset: valid validation rows and the sampled training rows."""
-    return ds.prepare(labelled(spark, folder), rate, seed)
+                          seed: int = SEED, out: str | None = None) -> DataFrame:
+    """Write the prepared dataset below ``out`` and return it: valid validation rows and the sampled training rows.
+
+    By default a new folder is used. See :func:`write_prepared` for what is written.
+    """
+    paths = write_prepared(spark, folder, out or run_folder(spark, "prepared"), rate, seed)
+    return load_prepared(spark, paths["val"]).unionByName(load_prepared(spark, paths["train"]))
+
+
+def load_prepared(spark: SparkSession, path: str) -> DataFrame:
+    """One split of a prepared dataset, as a trainer reads it."""
+    return result_tables.read(spark, path, PREPARED)
 
 
 def training_data_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +78,6 @@ def write_prepared(spark: SparkSession, folder: str, out: str, rate: float = TRA
     readers switch to the new dataset at once and nothing is deleted. An empty training
     sample is an error, as a trainer could not learn from it.
     """
-    from tessera.sources import result_tables
-
     rows = labelled(spark, folder)
     prepared = lineage_cut(ds.prepare(rows, rate, seed))
     if prepared.where(F.col("split") == "train").limit(1).count() == 0:

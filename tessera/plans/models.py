@@ -14,7 +14,7 @@ from tessera.operators import metrics as mt
 from tessera.operators import models as md
 from tessera.plans.datasets import PREPARED_DATASET_SQL as _PREPARED
 from tessera.plans.datasets import labelled
-from tessera.session import checkpoint_root
+from tessera.session import run_folder
 from tessera.sources import result_tables
 from tessera.sources.tables import read_table
 
@@ -112,22 +112,21 @@ def evaluate_stored(spark: SparkSession, val_examples: DataFrame, model: md.Mode
                     fingerprint: str | None = None) -> DataFrame:
     """Model metrics on a validation set, scored once per model version and dataset.
 
-    Metrics are kept below ``store`` (default: a metrics folder in the checkpoint root)
+    Metrics are kept below ``store`` (default: a new folder in the checkpoint root, as version
+    names are unique within one registry only)
     keyed by version and dataset fingerprint; a second call with the same pair reads them
     back instead of scoring again. Pass ``fingerprint`` when scoring several models on
     one snapshot.
     """
     mt.require_servable(model)
-    store = store or f"{checkpoint_root(spark).rstrip('/')}/tessera-metrics"
+    store = store or run_folder(spark, "metrics")
     fingerprint = fingerprint or dataset_fingerprint(val_examples)
     key = f"{store}/model_version={model.version}/dataset={fingerprint}"
     schema = "model_version string, aspect string, pairs bigint, accuracy double, f1 double"
     if not result_tables.exists(spark, key):
         staging = f"{store}/_staging/{uuid.uuid4().hex}"
         mt.evaluate(val_examples, model).coalesce(1).write.mode("errorifexists").parquet(staging)
-        fs, src = result_tables._fs(spark, staging)
-        fs.mkdirs(result_tables._path(spark, key).getParent())
-        fs.rename(src, result_tables._path(spark, key))
+        result_tables.move_new(spark, staging, key)
     return spark.read.schema(schema).parquet(key)
 
 

@@ -55,6 +55,13 @@ class Registry:
         md.heads_frame(self.spark, model).drop("model_version").write.mode("errorifexists").parquet(path)
         return path
 
+    def back_up(self, version: str) -> str:
+        """Keep a copy of a version's heads outside the base tables; returns its folder."""
+        path = f"{self.model_store.rstrip('/')}_backups/model_version={version}"
+        if not result_tables.exists(self.spark, path):
+            self.heads().where(F.col("model_version") == version).write.mode("errorifexists").parquet(path)
+        return path
+
     def store_run(self, run: tr.TrainingRun) -> str:
         """Store a trained challenger and its training summary beside the model store."""
         path = self.store(run.model)
@@ -131,12 +138,13 @@ def compare(reg: Registry, challenger: str | None = None) -> tuple[str, str | No
     mt.require_servable(new_model)
     snapshot = lineage_cut(pm.examples(spark, reg.folder, "val"))
     fingerprint = pm.dataset_fingerprint(snapshot)
-    new = pm.evaluate_stored(spark, snapshot, new_model, fingerprint=fingerprint)
+    store = f"{reg.model_store.rstrip('/')}_metrics"
+    new = pm.evaluate_stored(spark, snapshot, new_model, store, fingerprint)
     champion = reg.champion()
     old = None
     try:
         old_model = md.load_model(heads, champion)
-        old = pm.evaluate_stored(spark, snapshot, old_model, fingerprint=fingerprint)
+        old = pm.evaluate_stored(spark, snapshot, old_model, store, fingerprint)
     except (LookupError, ValueError):
         old = None
     return challenger, champion, old, new
@@ -149,26 +157,35 @@ def champion_challenger_pairing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decide(reg: Registry, challenger: str | None = None) -> DataFrame:
-    """Score, decide and append the decision to the registry's log; returns the record."""
+    """Score, decide and append the decision to the registry's log; returns the record.
+
+    The replaced champion is backed up before the decision takes effect. A decision that
+    another one has overtaken is refused.
+    """
+    number = pr.next_number(reg.spark, reg.decision_log)
     challenger, champion, old, new = compare(reg, challenger)
-    backup = f"{reg.model_store.rstrip('/')}/model_version={champion}"
+    backup = reg.back_up(champion) if old is not None else None
     record = lineage_cut(pr.decision(challenger, old, new, backup_path=backup))
-    pr.append_decision(reg.spark, record, reg.decision_log)
+    pr.append_decision(reg.spark, record, reg.decision_log, number)
     return record
 
 
-def promotion_decision(spark: SparkSession, folder: str) -> DataFrame:
-    """The decision record for the latest pending challenger, appended to a decision log."""
-    return decide(registry_for(spark, folder))
+def promotion_decision(spark: SparkSession, folder: str, registry: Registry | None = None) -> DataFrame:
+    """The decision record for the latest pending challenger, appended to the registry's log.
+
+    Pass the registry that the scoring stream reads; by default a new one is made from the tables.
+    """
+    return decide(registry or registry_for(spark, folder))
 
 
-def retrain_cycle(spark: SparkSession, folder: str) -> DataFrame:
+def retrain_cycle(spark: SparkSession, folder: str, registry: Registry | None = None) -> DataFrame:
     """Train a challenger from the champion, score both on one snapshot and decide.
 
     Returns one row: the challenger, the training loss, both F1 scores, the decision and
-    the champion afterwards, which the scoring stream uses from its next batch on.
+    the champion afterwards, which a scoring stream on the same registry uses from its next
+    batch on.
     """
-    reg = registry_for(spark, folder)
+    reg = registry or registry_for(spark, folder)
     run = train_challenger(reg)
     reg.store_run(run)
     record = decide(reg, run.model.version).first()

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.constants import SEED, SENTIMENT_SAMPLE_ROWS
+from tessera.constants import ASPECTS, SEED, SENTIMENT_SAMPLE_ROWS
 from tessera.operators import sentiment as st
+from tessera.operators.reviews import published_text
 from tessera.sources.tables import read_table
 
 
@@ -82,6 +83,13 @@ def sentiment_dashboard(spark: SparkSession, folder: str, n: int = SENTIMENT_SAM
     return reduce(DataFrame.unionByName, [bars, pie, panel])
 
 
+def shop_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """What the reviews of each shop praise or criticise, from the stored labels of their texts."""
+    feed = read_table(spark, folder, "review_feed", "line_no", "text", "shop")
+    lines = feed.select("shop", published_text(F.col("text")).alias("review"))
+    return st.shop_sentiment(lines, read_table(spark, folder, "sentiment_results", "text", *ASPECTS))
+
+
 # --------------------------------------------------------------------------- SQL statements
 # What the jobs above return, written as SQL over the tables (one view per table name);
 # the test suite runs them with DuckDB and compares.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +27,23 @@ def _path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
+def move_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder unless the target exists; of several writers only one gets True."""
+    jvm = spark.sparkContext._jvm
+    fs, destination = _fs(spark, target)
+    fs.mkdirs(destination.getParent())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(_path(spark, source), destination, no_options)
+    except Py4JJavaError:
+        if exists(spark, target):
+            return False
+        raise
+    return True
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -81,7 +99,8 @@ def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
 def append(spark: SparkSession, df: DataFrame, root: str, batch_id: int, schema: T.StructType) -> bool:
     """Commit ``df`` as batch ``batch_id`` of the current generation.
 
-    Returns False, writing nothing, when that batch id is already committed.
+    Returns False, changing nothing, when that batch id is already committed, also if another
+    writer commits it meanwhile.
     """
     create(spark, root, schema)
     gen = current_generation(spark, root)
@@ -90,10 +109,7 @@ def append(spark: SparkSession, df: DataFrame, root: str, batch_id: int, schema:
         return False
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(staging)
-    fs, src = _fs(spark, staging)
-    if not fs.rename(src, _path(spark, target)):
-        raise RuntimeError(f"could not commit batch {batch_id} of {root}")
-    return True
+    return move_new(spark, staging, target)
 
 
 def overwrite(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType) -> int:
@@ -104,9 +120,8 @@ def overwrite(spark: SparkSession, df: DataFrame, root: str, schema: T.StructTyp
     gen = (current_generation(spark, root) or 0) + 1
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{staging}/batch_id=0")
-    fs, src = _fs(spark, staging)
-    if not fs.rename(src, _path(spark, _generation_path(root, gen))):
-        raise RuntimeError(f"could not publish generation {gen} of {root}")
+    if not move_new(spark, staging, _generation_path(root, gen)):
+        raise RuntimeError(f"another writer published generation {gen} of {root} meanwhile")
     return gen
 
 

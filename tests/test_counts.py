@@ -29,7 +29,8 @@ def test_merge_adds_only_new_keys_and_is_idempotent(spark, sf001, scratch):
     assert added == want_new.count()
     assert pc.merge_into_table(spark, table, messages, 2) == 0
     cols = [c for c in COUNT_TABLE.fieldNames()]
-    assert _rows(result_tables.read(spark, table, COUNT_TABLE).where(F.col("processed_at") < "2027-01-01"), cols) == \
+    last = stored.agg(F.max("processed_at")).first()[0]
+    assert _rows(result_tables.read(spark, table, COUNT_TABLE).where(F.col("processed_at") <= F.lit(last)), cols) == \
         _rows(stored.select(*cols), cols)
 
 
@@ -60,3 +61,30 @@ def test_compaction_replaces_the_table_by_a_new_generation(spark, sf001, scratch
     assert gen == 1 and result_tables.generations(spark, table) == [0, 1]
     cols = COUNT_TABLE.fieldNames()
     assert _rows(result_tables.read(spark, table, COUNT_TABLE), cols) == _rows(ct.compact(stored), cols)
+
+
+def test_reconciliation_follows_its_laws(spark, sf001):
+    rows = pc.count_table_reconciliation(spark, sf001).collect()
+    topic = fr.flatten_messages(spark.read.parquet(f"{sf001}/frame_messages.parquet"))
+    stored = spark.read.parquet(f"{sf001}/frame_counts.parquet")
+    keys = [{(r[0], r[1]) for r in df.select("video_id", "frame_number").distinct().collect() if None not in tuple(r)}
+            for df in (topic, stored)]
+    assert sum(r["topic_frames"] for r in rows) == len(keys[0]) and sum(r["stored_frames"] for r in rows) == len(keys[1])
+    assert sum(r["missing"] for r in rows) == len(keys[0] - keys[1]) and sum(r["extra"] for r in rows) == len(keys[1] - keys[0])
+    for r in rows:
+        both = r["matching"] + r["differing"]
+        assert (r["topic_frames"], r["stored_frames"]) == (both + r["missing"], both + r["extra"])
+    assert sum(r["matching"] for r in rows) > 0
+
+
+def test_shop_sentiment_splits_each_line_by_its_labels(spark):
+    from tessera.constants import ASPECTS
+    from tessera.operators.sentiment import shop_sentiment
+
+    lines = spark.createDataFrame([("a", "good"), ("a", "good"), ("a", "new"), (None, "good"), ("b", None)], "shop string, review string")
+    rows = [("good", *["POS"] * 8), ("good", *["NEG"] * 7, "x"), (None, *["POS"] * 8)]
+    stored = spark.createDataFrame(rows, "text string, " + ", ".join(f"{a} string" for a in ASPECTS))
+    got = {(r["shop"], r["aspect"]): tuple(r)[2:] for r in shop_sentiment(lines, stored).collect()}
+    assert len(got) == 16
+    assert got["a", ASPECTS[0]] == (3, 2, 1.0, 0.0, 1.0) and got["a", ASPECTS[7]] == (3, 2, 2.0, 0.0, 0.0)
+    assert got[None, ASPECTS[0]] == (1, 1, 0.5, 0.0, 0.5)

@@ -47,7 +47,6 @@ def test_training_sample_is_the_md5_order(spark):
 
 
 def test_take_first_recurses_exactly(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "DIRECT_RANK_ROWS", 10)
     monkeypatch.setattr(sampling, "PREFIX_CHARS", 1)
     df = _candidates(spark, 400).withColumn("_h", F.md5(F.col("row_id").cast("string")))
     rows = df.collect()

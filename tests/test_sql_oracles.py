@@ -38,6 +38,7 @@ CASES = [
     (counts.site_vehicle_totals, counts.VEHICLES_PER_SITE_SQL),
     (counts.hourly_vehicle_counts, counts.HOURLY_VEHICLES_PER_CAMERA_SQL),
     (counts.frame_gap_report, counts.MISSING_SAMPLED_FRAMES_SQL),
+    (counts.camera_uptime, counts.CAMERA_UPTIME_SQL),
     (counts.vehicle_dashboard, counts.DASHBOARD_FIGURES_SQL),
     (sentiment.sentiment_sample, sentiment.HASH_ORDERED_SAMPLE_SQL),
     (sentiment.aspect_sentiment_counts, sentiment.SAMPLED_ASPECT_SENTIMENT_COUNTS_SQL),

@@ -1,4 +1,4 @@
-"""Challenger training: the optimiser, exact chunking and the acceptance rule."""
+"""Challenger training: the optimiser, shards and the acceptance rule."""
 
 from __future__ import annotations
 
@@ -57,16 +57,33 @@ def test_chunk_steps_match_plain_loops():
     assert np.array_equal(got["w"][7], w[7])
 
 
-def test_chunking_does_not_change_the_result(spark, sf001):
+def test_shards_are_averaged_by_their_examples(spark, sf001):
     champion = pm.load(spark, sf001)
     ex = pm.examples(spark, sf001, "train").cache()
-    one = tr.train(ex, champion, "c1", chunk_batches=1000)
-    many = tr.train(ex, champion, "c2", chunk_batches=1)
+    state, trained = tr._initial_state(champion)
+    done = tr.train_shards(ex, state, tr._target_map(champion, trained), trained, 42, 0, 4, 1e-3, 0.01, 3)
+    assert len(done) == 3 and sum(d["seen"] for d in done) == ex.count()
+    run = tr.train(ex, champion, "c1", lr=1e-3, shards=3)
+    want = sum(d["seen"] * d["w"] for d in done) / ex.count()
+    for i, a in enumerate(ASPECTS):
+        if champion.sentiment_ok(a):
+            assert np.allclose([run.model.sentiment[a][k][1].weights for k in range(3)], want[i])
+
+
+def test_small_arrow_batches_do_not_change_the_result(spark, sf001):
+    champion = pm.load(spark, sf001)
+    ex = pm.examples(spark, sf001, "train").cache()
+    whole = tr.train(ex, champion, "c1", shards=2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        parts = tr.train(ex, champion, "c2", shards=2)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for a in ASPECTS:
         if champion.sentiment_ok(a):
-            for k in range(3):
-                assert np.allclose(one.model.sentiment[a][k][1].weights, many.model.sentiment[a][k][1].weights)
-    assert one.avg_loss == pytest.approx(many.avg_loss)
+            assert all(np.allclose(whole.model.sentiment[a][k][1].weights, parts.model.sentiment[a][k][1].weights)
+                       for k in range(3))
+    assert whole.avg_loss == pytest.approx(parts.avg_loss)
 
 
 def test_challenger_is_accepted(spark, sf001):
@@ -90,31 +107,3 @@ def test_empty_training_set_is_an_error(spark, sf001):
     ex = pm.examples(spark, sf001, "train").limit(0)
     with pytest.raises(ValueError, match="empty"):
         tr.train(ex, pm.load(spark, sf001), "never")
-
-
-def test_training_resumes_after_a_failure(spark, sf001, scratch, monkeypatch):
-    champion = pm.load(spark, sf001)
-    ex = pm.examples(spark, sf001, "train").cache()
-    whole = tr.train(ex, champion, "c1", chunk_batches=2, work=f"{scratch}/whole")
-
-    real = tr._unpack
-    calls = {"n": 0}
-
-    def failing(blob):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("driver lost")
-        return real(blob)
-
-    # Fails while the driver reads back the second committed chunk state (or, in the
-    # task that receives a copy of this counter, while running the second chunk).
-    monkeypatch.setattr(tr, "_unpack", failing)
-    with pytest.raises(Exception):
-        tr.train(ex, champion, "c2", chunk_batches=2, work=f"{scratch}/resumed")
-    monkeypatch.setattr(tr, "_unpack", real)
-    resumed = tr.train(ex, champion, "c2", chunk_batches=2, work=f"{scratch}/resumed")
-    for a in ASPECTS:
-        if champion.sentiment_ok(a):
-            for k in range(3):
-                assert resumed.model.sentiment[a][k][1].weights == whole.model.sentiment[a][k][1].weights
-    assert resumed.avg_loss == whole.avg_loss
