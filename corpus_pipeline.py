@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import language, near_duplicates, packing, quality, secrets
-from tessera.llm.written import written
+from tessera.session import written
 from tessera.sources.tables import read_table
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.written import written
+from tessera.session import written
 from tessera.sources.tables import read_table
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow_text import IS_SPACE, Slice, range_hashes, slices, window_hashes
-from tessera.llm.written import written
+from tessera.session import written
 from tessera.sources.tables import read_table
 
 IS_SYMBOL = np.zeros(256, bool)
