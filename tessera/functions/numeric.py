@@ -1,23 +1,11 @@
-"""Column expressions for logits: dot products, softmax, argmax and cross-entropy."""
+"""Column expressions for logits: softmax and cross-entropy."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot_literal(vec: Column, weights: Sequence[float], bias: float) -> Column:
-    """``weights · vec + bias`` with the weights inlined as one constant array.
-
-    The products are summed left to right, starting from 0; the bias is added last.
-    """
-    w = F.lit([float(x) for x in weights])
-    products = F.zip_with(vec, w, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x) + F.lit(float(bias))
-
-
 def logsumexp3(z0: Column, z1: Column, z2: Column) -> Column:
     """``ln(e^z0 + e^z1 + e^z2)`` without overflow."""
     m = F.greatest(z0, z1, z2)
@@ -30,8 +18,3 @@ def softmax3(z: Column) -> Column:
     e = F.transform(z, lambda x: F.exp(x - m))
     s = F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x)
     return F.transform(e, lambda x: x / s)
-
-
-def argmax(z: Column) -> Column:
-    """0-based index of the largest element; the first maximum wins."""
-    return (F.array_position(z, F.array_max(z)) - 1).cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.constants import ASPECTS, CLASS_NAMES
 from tessera.functions.numeric import logsumexp3
-from tessera.operators.models import Model, predicted_name, sentiment_logits
+from tessera.operators.models import Model, all_logits, predicted_name, sentiment_logits
 
 
 def require_servable(model: Model) -> None:
@@ -24,17 +24,18 @@ def require_servable(model: Model) -> None:
 
 def prediction_pairs(examples: DataFrame, model: Model) -> DataFrame:
     """One row per (row_id, aspect): the true class name and the model's predicted name."""
-    vec = F.col("features")
+    logits = F.col("_logits")
     names = F.array(*[F.lit(n) for n in CLASS_NAMES])
     per_aspect = F.array(*[
         F.struct(
             F.lit(a).alias("aspect"),
             F.element_at(names, F.col("labels")[i] + 1).alias("label"),
-            predicted_name(model, sentiment_logits(model, vec, a), a).alias("prediction"),
+            predicted_name(model, sentiment_logits(model, logits, a), a).alias("prediction"),
         )
         for i, a in enumerate(ASPECTS)
     ])
-    return examples.select("row_id", F.inline(per_aspect))
+    scored = examples.select("row_id", "labels", all_logits(model, "features").alias("_logits"))
+    return scored.select("row_id", F.inline(per_aspect))
 
 
 def confusion(pairs: DataFrame) -> DataFrame:
@@ -78,14 +79,14 @@ def evaluate(examples: DataFrame, model: Model) -> DataFrame:
 def pair_losses(examples: DataFrame, model: Model) -> DataFrame:
     """Cross-entropy of every (row, aspect) pair: ``logsumexp(z) - z[k]`` for the true class."""
     require_servable(model)
-    vec = F.col("features")
     per_aspect = []
     for i, a in enumerate(ASPECTS):
-        z = sentiment_logits(model, vec, a)
+        z = sentiment_logits(model, F.col("_logits"), a)
         ids = F.array(*[F.lit(model.class_of_name(a, n)) for n in CLASS_NAMES])
         k = F.element_at(ids, F.col("labels")[i] + 1)
         per_aspect.append(F.struct(F.lit(a).alias("aspect"), z.alias("z"), k.alias("k")))
-    long = examples.select("row_id", F.inline(F.array(*per_aspect)))
+    scored = examples.select("row_id", "labels", all_logits(model, "features").alias("_logits"))
+    long = scored.select("row_id", F.inline(F.array(*per_aspect)))
     z = F.col("z")
     return long.select(
         "row_id", "aspect",

@@ -5,20 +5,20 @@ aspect, three ``sentiment`` rows (one per ``class_id``, each naming its class) a
 ``mention`` row. The logit of class ``k`` for aspect ``a`` is ``weights · vec + bias``.
 Models store their own class order, so predictions are compared by class name.
 
-A model is a few hundred numbers; loading it collects only its own head rows, and the
-scores are plain column arithmetic with the weights inlined, so scoring is a projection
-that stays in generated code: no join, no Python on the executors.
+A model is a few hundred numbers; loading it collects only its own head rows. Scoring is a
+projection: one matrix product gives the logits of all heads for a whole Arrow batch.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.constants import ASPECTS, CLASS_NAMES, VECTOR_WIDTH
-from tessera.functions.numeric import dot_literal
 
 HEAD_COLUMNS = ["model_version", "created_at", "head", "aspect", "class_id", "class_name", "weights", "bias"]
 
@@ -109,19 +109,41 @@ def load_model(heads: DataFrame, version: str) -> Model:
 # --------------------------------------------------------------------------- scoring
 
 
-def sentiment_logits(model: Model, vec: Column, aspect: str) -> Column:
-    """The three sentiment logits of ``aspect`` in class-id order; null if the heads are bad."""
+def all_logits(model: Model, vec: Column | str) -> Column:
+    """The logits of all heads as one array: three for each aspect in class-id order, then the mention heads.
+
+    Null where the vector is null, too short, too long or has a missing number. Compute it in a
+    step of its own: Spark would repeat it wherever it is used.
+    """
+    heads = [model.sentiment[a][k][1] if model.sentiment_ok(a) else None for a in ASPECTS for k in (0, 1, 2)]
+    heads += [h if (h := model.mention.get(a)) is not None and h.valid else None for a in ASPECTS]
+    weights = np.array([h.weights if h else np.zeros(VECTOR_WIDTH) for h in heads], float).T
+    bias = np.array([h.bias if h else 0.0 for h in heads], float)
+
+    def score(vectors: pa.Array) -> pa.Array:
+        lists = vectors.to_numpy(zero_copy_only=False)
+        good = np.array([v is not None and len(v) == VECTOR_WIDTH for v in lists], bool)
+        x = np.array([np.asarray(v, float) for v in lists[good]]).reshape(-1, VECTOR_WIDTH)
+        good[good] = ~np.isnan(x).any(axis=1)
+        logits = x[~np.isnan(x).any(axis=1)] @ weights + bias
+        offsets = np.append(0, np.cumsum(good * len(heads))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, logits.ravel(), mask=pa.array(~good))
+
+    return F.arrow_udf(score, "array<double>").asNondeterministic()(vec)
+
+
+def sentiment_logits(model: Model, logits: Column, aspect: str) -> Column:
+    """The three sentiment logits of ``aspect`` among :func:`all_logits`; null if the heads are bad."""
     if not model.sentiment_ok(aspect):
         return F.lit(None).cast("array<double>")
-    heads = model.sentiment[aspect]
-    return F.array(*[dot_literal(vec, heads[k][1].weights, heads[k][1].bias) for k in (0, 1, 2)])
+    return F.slice(logits, 3 * ASPECTS.index(aspect) + 1, 3)
 
 
-def mention_logit(model: Model, vec: Column, aspect: str) -> Column:
+def mention_logit(model: Model, logits: Column, aspect: str) -> Column:
     head = model.mention.get(aspect)
     if head is None or not head.valid:
         return F.lit(None).cast("double")
-    return dot_literal(vec, head.weights, head.bias)
+    return F.get(logits, F.lit(3 * len(ASPECTS) + ASPECTS.index(aspect)))
 
 
 def predicted_class(logits: Column) -> Column:
@@ -149,27 +171,23 @@ def label_reviews(vectors: DataFrame, model: Model, vec_col: str = "vec", keep:
     The mention head plays no part: every aspect is labelled.
     """
     keep = keep or ["row_id"]
-    vec = F.col(vec_col)
-    logits = {a: sentiment_logits(model, vec, a) for a in ASPECTS}
-    staged = vectors.select(*keep, *[logits[a].alias(f"_z_{a}") for a in ASPECTS])
-    return staged.select(
+    scored = vectors.select(*keep, all_logits(model, vec_col).alias("_logits"))
+    return scored.select(
         *keep, F.lit(model.version).alias("model_version"),
-        *[predicted_name(model, F.col(f"_z_{a}"), a).alias(a) for a in ASPECTS],
+        *[predicted_name(model, sentiment_logits(model, F.col("_logits"), a), a).alias(a) for a in ASPECTS],
     )
 
 
 def aspect_logits(vectors: DataFrame, model: Model) -> DataFrame:
     """One row per (row_id, aspect): three sentiment logits and the mention logit."""
-    vec = F.col("vec")
+    logits = F.col("_logits")
     per_aspect = F.array(*[
-        F.struct(F.lit(a).alias("aspect"), sentiment_logits(model, vec, a).alias("sentiment_logits"),
-                 mention_logit(model, vec, a).alias("mention_logit"))
+        F.struct(F.lit(a).alias("aspect"), sentiment_logits(model, logits, a).alias("sentiment_logits"),
+                 mention_logit(model, logits, a).alias("mention_logit"))
         for a in ASPECTS
     ])
-    return (
-        vectors.where(F.size("vec") == VECTOR_WIDTH)
-        .select("row_id", F.inline(per_aspect))
-    )
+    scored = vectors.where(F.size("vec") == VECTOR_WIDTH).select("row_id", all_logits(model, "vec").alias("_logits"))
+    return scored.select("row_id", F.inline(per_aspect))
 
 
 # --------------------------------------------------------------------------- validation

@@ -16,8 +16,7 @@ RELATIONAL = [
     vehicles.frame_counts_flatten, vehicles.frame_batch_dedup, vehicles.frame_key_redeliveries,
     vehicles.per_frame_class_counts, vehicles.video_vehicle_totals, counts.per_video_stats_full,
     counts.recent_frames, counts.count_table_compaction, sentiment.sentiment_sample,
-    sentiment.aspect_sentiment_counts_full, datasets.training_data_prepare, models.review_labelling,
-    models.model_evaluation,
+    sentiment.aspect_sentiment_counts_full, datasets.training_data_prepare, models.model_evaluation,
 ]
 
 
@@ -31,6 +30,11 @@ def test_no_python_in_relational_jobs(spark, sf001, job):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_every_review_is_scored_once(spark, sf001):
+    for job in (models.review_labelling, models.multi_aspect_loss, models.aspect_logits):
+        assert _plan(job(spark, sf001)).count("ArrowEvalPython [score") <= 1
+
+
 def test_flatten_reads_only_what_it_needs(spark, sf001):
     plan = _plan(vehicles.frame_counts_flatten(spark, sf001))
     assert "ReadSchema: struct<offset:bigint,partition:int,value:binary>" in plan
