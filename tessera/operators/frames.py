@@ -372,17 +372,14 @@ def key_redeliveries(messages: DataFrame) -> DataFrame:
         F.struct(*[counts.getItem(n).alias(n) for n in VEHICLE_NAMES],
                  F.col("total_vehicles").alias("total")).alias("_counts"),
     ).where(F.col("video_id").isNotNull() & F.col("frame_number").isNotNull())
-    return (
-        keyed.groupBy(*FRAME_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct("_digest").alias("distinct_values"),
-            F.min("broker_time").alias("first_broker_time"),
-            F.max("broker_time").alias("last_broker_time"),
-            F.count_distinct("_counts").alias("count_variants"),
-        )
-        .where(F.col("deliveries") >= 2)
-    )
+    # Equal bytes have equal counts, so repeats are reduced before payloads are told apart.
+    payloads = keyed.groupBy(*FRAME_KEY, "_digest").agg(
+        F.count("*").alias("_n"), F.min("broker_time").alias("_first"), F.max("broker_time").alias("_last"),
+        F.first("_counts").alias("_counts"))
+    return payloads.groupBy(*FRAME_KEY).agg(
+        F.sum("_n").alias("deliveries"), F.count("*").alias("distinct_values"), F.min("_first").alias("first_broker_time"),
+        F.max("_last").alias("last_broker_time"), F.count_distinct("_counts").alias("count_variants"),
+    ).where(F.col("deliveries") >= 2)
 
 
 def delivery_delays(messages: DataFrame, late_after_seconds: float = 60.0, accuracy: int = 10_000) -> DataFrame:

@@ -158,10 +158,11 @@ def id_reuse(messages: DataFrame) -> DataFrame:
                                  keep=("partition", "offset", "value"))
     keyed = dec.where(F.col("id").isNotNull()).select(
         "id", "offset", F.sha2(F.col("value"), 256).alias("_digest"), F.sha2(F.col("text"), 256).alias("_text"))
-    return keyed.groupBy("id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        (F.count(F.lit(1)) - F.count_distinct("_digest")).alias("redeliveries"),
-        F.count_distinct("_text").alias("distinct_texts"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
+    # Equal bytes have equal texts, so repeats are reduced before texts are told apart.
+    payloads = keyed.groupBy("id", "_digest").agg(
+        F.count("*").alias("_n"), F.first("_text").alias("_text"), F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    return payloads.groupBy("id").agg(
+        F.sum("_n").alias("messages"), (F.sum("_n") - F.count("*")).alias("redeliveries"),
+        F.count_distinct("_text").alias("distinct_texts"), F.min("_first").alias("first_offset"),
+        F.max("_last").alias("last_offset"),
     )

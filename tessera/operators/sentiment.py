@@ -7,7 +7,7 @@ rest so that undercounts are visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.constants import ASPECTS, SEED, SENTIMENT_SAMPLE_ROWS, SENTIMENTS
@@ -45,12 +45,16 @@ def aspect_counts(rows: DataFrame) -> DataFrame:
 
 def overall_mix(counts: DataFrame) -> DataFrame:
     """Three rows: each sentiment's total over all aspects and its share."""
-    totals = counts.groupBy("sentiment").agg(F.sum("reviews").cast("long").alias("labels"))
-    grand = counts.select(F.sum("reviews").cast("double")).scalar()
-    order = F.array_position(F.array(*[F.lit(s) for s in SENTIMENTS]), F.col("sentiment"))
-    return totals.select(
-        "sentiment", "labels", F.try_divide(F.col("labels").cast("double"), grand).alias("share")
-    ).orderBy(order)
+    per_label = counts.agg(*(F.sum(F.when(F.col("sentiment") == s, F.col("reviews")).otherwise(0)).alias(s)
+                             for s in SENTIMENTS))
+    return per_label.select(F.inline(shares({s: F.col(s) for s in SENTIMENTS})))
+
+
+def shares(labels: dict[str, Column]) -> Column:
+    """One struct for each sentiment: its number of labels and its share of all."""
+    total = sum(labels.values(), F.lit(0)).cast("double")
+    return F.array(*(F.struct(F.lit(s).alias("sentiment"), n.cast("bigint").alias("labels"),
+                              F.try_divide(n.cast("double"), total).alias("share")) for s, n in labels.items()))
 
 
 def last_rows(sampled: DataFrame, n: int = 10) -> DataFrame:
@@ -77,12 +81,10 @@ def mix_estimate(results: DataFrame, n: int = SENTIMENT_SAMPLE_ROWS, seed: int |
     the draw is uniform without replacement and costs one pass over the table.
     """
     drawn = results.select(*ASPECTS).withColumn("_u", F.rand(seed) if seed is not None else F.rand())
-    picked = drawn.orderBy("_u").limit(n).drop("_u")
-    counts = aspect_counts(picked)
-    sampled_rows = picked.select(F.count(F.lit(1))).scalar()
-    mix = overall_mix(counts)
-    return mix.select("sentiment", F.coalesce(F.col("share"), F.lit(0.0)).alias("share"),
-                      sampled_rows.alias("sampled_rows"))
+    picked = drawn.orderBy("_u").limit(n).agg(F.count("*").alias("sampled_rows"), *(
+        sum((F.count_if(F.col(a) == s) for a in ASPECTS), F.lit(0)).alias(s) for s in SENTIMENTS))
+    return picked.select("sampled_rows", F.inline(shares({s: F.col(s) for s in SENTIMENTS}))).select(
+        "sentiment", F.coalesce(F.col("share"), F.lit(0.0)).alias("share"), "sampled_rows")
 
 
 def shop_sentiment(lines: DataFrame, stored: DataFrame) -> DataFrame:

@@ -103,9 +103,11 @@ def video_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-camera vehicle totals, end to end through the frame message.
 
     Published messages are decoded and flattened as the consumer does, repeated frame
-    keys are kept once, and the counts are summed per camera.
+    keys are kept once, and the counts are summed per camera. The messages carry no image, as
+    none is needed here.
     """
-    msgs = frame_publish(spark, folder).select("value")
+    msgs = fr.build_frame_messages(published_frames(spark, folder), read_table(spark, folder, "frame_boxes"),
+                                   thumbnail=F.lit(None).cast("binary")).select("value")
     flat = fr.flatten_messages(msgs, keep=())
     unique = flat.dropDuplicates(fr.FRAME_KEY)
     return unique.groupBy("video_id").agg(
