@@ -8,6 +8,7 @@ each task yields its frames in small Arrow batches.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -44,14 +45,15 @@ def extract_frames(videos: DataFrame, decoder_factory: Callable[[], Decoder], ev
 
     ``videos`` has ``video_id`` and ``source_path``. With ``every``, only frames whose
     number is a multiple of it are kept (the stride is applied while decoding, before any
-    detection work). An unreadable video yields no rows.
+    detection work). A video that cannot be opened yields no rows. An error after its first
+    frame is raised, so that Spark tries again and no video is cut short unnoticed.
     """
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decoder = decoder_factory()
         for videos_pdf in batches:
             for vid, path in zip(videos_pdf["video_id"], videos_pdf["source_path"]):
-                rows = []
+                rows, number = [], 0
                 try:
                     frames = decoder(path)
                     for number, (pos_ms, image) in enumerate(frames, start=1):
@@ -63,7 +65,8 @@ def extract_frames(videos: DataFrame, decoder_factory: Callable[[], Decoder], ev
                             yield pd.DataFrame(rows, columns=["video_id", "frame_number", "pos_ms", "jpeg"])
                             rows = []
                 except OSError:
-                    pass
+                    if number:
+                        raise
                 if rows:
                     yield pd.DataFrame(rows, columns=["video_id", "frame_number", "pos_ms", "jpeg"])
 
@@ -158,13 +161,12 @@ def thumbnails(frames: DataFrame, codec_factory: Callable[[], Codec | None], wid
         for images in batches:
             out, ok = [], []
             for data in images:
-                try:
-                    small = resize_bilinear(codec.decode(data), width, height)
-                    out.append(codec.encode(small, quality))
-                    ok.append(True)
-                except Exception:
-                    out.append(data)
-                    ok.append(False)
+                small = None
+                if codec is not None:
+                    with contextlib.suppress(OSError, ValueError):  # not an image
+                        small = codec.encode(resize_bilinear(codec.decode(data), width, height), quality)
+                out.append(data if small is None else small)
+                ok.append(small is not None)
             yield pd.DataFrame({"thumbnail": out, "resized": ok})
 
     readable = frames.where(F.col("jpeg").isNotNull())

@@ -2,23 +2,6 @@
 
 from pyspark.sql import types as T
 
-DETECTION = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("confidence", T.DoubleType()),
-    T.StructField("bbox", T.ArrayType(T.DoubleType())),
-])
-
-# The seven fields of a frame message.
-FRAME_MESSAGE = T.StructType([
-    T.StructField("video_id", T.StringType()),
-    T.StructField("frame_number", T.IntegerType()),
-    T.StructField("timestamp", T.DoubleType()),
-    T.StructField("vehicle_counts", T.MapType(T.StringType(), T.IntegerType())),
-    T.StructField("total_vehicles", T.IntegerType()),
-    T.StructField("detections", T.ArrayType(DETECTION)),
-    T.StructField("frame_base64", T.StringType()),
-])
-
 # The count table written by the frame consumer.
 COUNT_TABLE = T.StructType([
     T.StructField("video_id", T.StringType()),

@@ -35,11 +35,11 @@ def append(df: DataFrame, url: str, table: str, properties: dict[str, str] | Non
 
 
 def reset(spark: SparkSession, df_schema, url: str, table: str, properties: dict[str, str] | None = None) -> int:
-    """Empty ``table`` keeping its definition and return how many rows it held."""
-    try:
-        removed = read(spark, url, f"(SELECT COUNT(*) AS n FROM {table}) q", properties).first()[0]
-    except Exception:
-        removed = 0
+    """Empty ``table`` keeping its definition and return how many rows it held.
+
+    A table whose rows cannot be counted is left alone, and the error is raised.
+    """
+    removed = read(spark, url, f"(SELECT COUNT(*) AS n FROM {table}) q", properties).first()[0]
     writer = (spark.createDataFrame([], df_schema).write.format("jdbc").option("url", url)
               .option("dbtable", table).option("truncate", "true"))
     for k, v in (properties or {}).items():

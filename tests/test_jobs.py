@@ -11,7 +11,7 @@ from tessera.plans import counts, datasets, models, resets, retrain, reviews, se
 
 MODULES = (counts, datasets, models, resets, retrain, reviews, sentiment, streams, vehicles)
 #: Parts of jobs, which return no table of their own.
-PARTS = {"labelled", "examples", "load", "heads", "promotion_log", "registry_for"}
+PARTS = {"publish_frames", "publish_reviews", "labelled", "examples", "load", "heads", "promotion_log", "registry_for"}
 
 
 def jobs():
