@@ -42,8 +42,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest doc_id. Documents without doc_id stay."""
-    members = written(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"), "near-duplicates")
+    """Of documents that share 80 % of their five-word shingles keep the one with the smallest doc_id.
+
+    Documents without doc_id stay.
+    """
+    members = written(near_duplicates.near_duplicates(docs, n=5, percent=80).select("doc_id", "component_id"), "near-duplicates")
     ids = members.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
     ids = ids.withColumnRenamed("doc_id", "member")
     kept = docs.hint("merge").join(ids, docs["doc_id"] == ids["member"], "left").where(
