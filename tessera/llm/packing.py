@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import byte_bpe
 from tessera.session import written
 from tessera.sources.tables import read_table
 
@@ -99,10 +100,10 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = SEQUENCE_LENG
     return pieces.select(shard.alias("shard"), "doc_id", "start", "length").groupBy("shard").applyInArrow(place, PLACES)
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, length): words of every text, and one token that ends it."""
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    return docs.select("doc_id", (F.coalesce(words, F.lit(0)) + 1).alias("length"))
+def token_counts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """(doc_id, length): byte-level BPE tokens of every text, and one token that ends it."""
+    tokens = byte_bpe.token_counts(docs, ranks_path or byte_bpe.vocabulary())
+    return docs.select("doc_id", (tokens + 1).alias("length"))
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
