@@ -122,14 +122,16 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, least: float = 1.0) ->
     """``docs`` with the array column ``secrets`` of spans (start, kind, end), kind being a place in ``KINDS``.
 
     Spans are ordered by start, then kind, and count code points; the end is exclusive. A
-    string that a pattern has matched in part is not reported as random too. A null or empty
-    text has no spans.
+    random string is left out only if pattern matches cover all of it, so spans may overlap.
+    A null or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     random = matches(text, STRING, KINDS.index("random"), lambda match: model.mean_ratio(match) > least)
     found = docs.withColumn("_known", pattern_spans(text)).withColumn(
         "_random", F.when(text.rlike(STRING), random).otherwise(F.array().cast(SPANS)))
-    fresh = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k.start < r.end) & (r.start < k.end)))
+    # How far the known spans, which are in order, cover a random one without a gap.
+    fresh = F.filter("_random", lambda r: F.aggregate("_known", r.start, lambda covered, k: F.when(
+        k.start <= covered, F.greatest(covered, k.end)).otherwise(covered)) < r.end)
     return found.withColumn("secrets", F.array_sort(F.concat("_known", fresh))).drop("_known", "_random")
 
 
