@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import read_table
 
 WINDOW = 3
-#: Share of the page's highest window sum below which a window holds no main text.
+#: A window holds no main text up to this share of the page's highest window sum, or up to so many
+#: characters if that is less: one long block must not hide the shorter paragraphs.
 FLOOR = 0.05
+FLOOR_CHARS = 50
 
 #: Elements whose content is no text of the page.
 HIDDEN = "script|style|noscript|template|textarea|select|iframe|object|svg|canvas|title"
@@ -117,7 +119,7 @@ def main_text(page: str | None) -> str:
     sums = np.convolve(weights, np.ones(WINDOW))
     if not sums.any():
         return ""
-    dense = np.concatenate([[False], sums > (0 if container else FLOOR * sums.max()), [False]])
+    dense = np.concatenate([[False], sums > (0 if container else min(FLOOR * sums.max(), FLOOR_CHARS)), [False]])
     surges, dives = np.flatnonzero(dense[1:] & ~dense[:-1]), np.flatnonzero(~dense[1:] & dense[:-1])
     kept: list[str] = []
     for surge, dive in zip(surges, dives):
