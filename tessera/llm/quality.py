@@ -2,9 +2,11 @@
 
 A line that many different documents of one host carry (a banner, a notice, a menu) says
 nothing about any of them. Lines are compared by a hash of their lower-cased words. A line
-is removed when more than ``share`` of the host's different texts, and at least
-``min_texts`` of them, carry it. Copies of one text count once, so a much copied text keeps
-its lines. A document that keeps less than ``min_left`` of its words is depleted and
+of several words is removed when ``min_texts`` of the host's different texts carry it, however
+large the host is; a shorter one, which may recur by chance, only if they are more than
+``share`` of the host's texts as well. Copies of one text count once, so a much copied text
+keeps its lines. So does an edited copy: lines below ``share`` stay in a text that they make up
+more than half of. A document that keeps less than ``min_left`` of its words is depleted and
 rejected.
 """
 
@@ -24,6 +26,9 @@ IS_SYMBOL[list(b"#*$%&|<>")] = True
 REPEAT_WINDOW = 5
 
 LINES = "array<bigint>"
+COUNTED_LINES = "array<struct<line: bigint, words: bigint>>"
+#: Words from which a line is not expected to recur by chance.
+SEVERAL_WORDS = 4
 VERDICT = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
            "n_removed_lines bigint, n_left_words bigint, clean_text string")
 
@@ -37,16 +42,18 @@ def line_hashes(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def distinct_line_hashes(texts: pa.Array) -> pa.Array:
-    """Per text, the distinct hashes of its lines that hold a word."""
-    counts, values = [np.zeros(1, np.int32)], []
+    """Per text, the distinct hashes of its lines that hold a word, each with its number of words."""
+    counts, values, sizes = [np.zeros(1, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for part in slices(texts):
         hashes, words = line_hashes(part)
         keep = words > 0
-        pairs = np.unique(np.rec.fromarrays([part.line_text[keep], hashes[keep].view(np.int64)]))
+        pairs, first = np.unique(np.rec.fromarrays([part.line_text[keep], hashes[keep].view(np.int64)]), return_index=True)
         counts.append(np.bincount(pairs.f0, minlength=len(part)))
         values.append(pairs.f1)
+        sizes.append(words[keep][first].astype(np.int64))
     offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(values) if values else np.zeros(0, np.int64))
+    lines = pa.StructArray.from_arrays([pa.array(np.concatenate(values)), pa.array(np.concatenate(sizes))], ["line", "words"])
+    return pa.ListArray.from_arrays(offsets, lines)
 
 
 def repeated_line_count(part: Slice) -> np.ndarray:
@@ -116,22 +123,28 @@ def judge_texts(texts: pa.Array, common: pa.Array) -> pa.Array:
 
 
 def common_lines(docs: DataFrame, share: float = 0.05, min_texts: int = 20) -> DataFrame:
-    """(host, lines): hashes of the lines that more than ``share`` of a host's different texts carry.
+    """(host, text_key, lines): for each different text with lines to remove, their hashes.
 
-    A host has at most (mean lines per text) / ``share`` such lines, so its list stays short
-    however many documents it has.
+    Lines are counted and matched as rows, so neither a host's number of texts nor that of its
+    common lines has to fit in one place.
     """
-    hashes = F.arrow_udf(distinct_line_hashes, LINES)
-    texts = docs.where("text is not null").select(
+    hashes = F.arrow_udf(distinct_line_hashes, COUNTED_LINES)
+    texts = written(docs.where("text is not null").select(
         F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("text_key"),
-        hashes("text").alias("lines")).distinct()
-    # An element -1 per text counts the host's texts along with its lines.
-    seen = texts.select("host", F.explode(F.array_append("lines", F.lit(None).cast("bigint"))).alias("line"))
-    counts = seen.groupBy("host", "line").agg(F.count("*").alias("n"))
-    total = counts.where("line is null").select("host", F.col("n").alias("texts"))
-    return (counts.where(F.col("line").isNotNull() & (F.col("n") >= min_texts)).join(total, "host")
-            .where(F.col("n") > share * F.col("texts"))
-            .groupBy("host").agg(F.array_sort(F.collect_list("line")).alias("lines")))
+        hashes("text").alias("lines")).dropDuplicates(["host", "text_key"]), "text-lines")
+    total = F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, x: n + x.words)
+    seen = texts.select("host", "text_key", total.alias("n_words"), F.explode("lines").alias("l")).select(
+        "host", "text_key", "n_words", "l.*")
+    hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
+    counts = seen.groupBy("host", "line").agg(F.count("*").alias("n"), F.max("words").alias("line_words"))
+    frequent = F.col("n") > share * F.col("texts")
+    common = counts.where(F.col("n") >= min_texts).join(hosts, "host").where(
+        frequent | (F.col("line_words") >= SEVERAL_WORDS)).select("host", "line", frequent.alias("frequent"))
+    found = seen.join(written(common, "common-lines"), ["host", "line"]).groupBy("host", "text_key").agg(
+        F.collect_list("line").alias("every"), F.collect_list(F.when(F.col("frequent"), F.col("line"))).alias("certain"),
+        F.sum(F.when(F.col("frequent"), 0).otherwise(F.col("words"))).alias("others"), F.max("n_words").alias("n_words"))
+    lines = F.when(2 * F.col("others") <= F.col("n_words"), F.col("every")).otherwise(F.col("certain"))
+    return found.select("host", "text_key", lines.alias("lines")).where(F.size("lines") > 0)
 
 
 def judge_documents(docs: DataFrame, share: float = 0.05, min_texts: int = 20, min_left: float = 0.1) -> DataFrame:
@@ -140,12 +153,12 @@ def judge_documents(docs: DataFrame, share: float = 0.05, min_texts: int = 20, m
     ``docs`` has text and source; other columns pass through unless they are named
     ``quality``. A null text has no words and fails; a null source is a host of its own.
     """
-    lines = written(common_lines(docs, share, min_texts), "common-lines")
+    lines = written(common_lines(docs, share, min_texts), "lines-to-remove")
     judge = F.arrow_udf(judge_texts, VERDICT)
     host = F.coalesce(docs["source"], F.lit(""))
-    lines = lines.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    out = docs.join(lines, host == F.col("_host"), "left")
-    out = out.withColumn("quality", judge("text", F.coalesce("_lines", F.array().cast(LINES)))).drop("_host", "_lines")
+    lines = lines.select(F.col("host").alias("_host"), F.col("text_key").alias("_text"), F.col("lines").alias("_lines"))
+    out = docs.join(lines, (host == F.col("_host")) & (F.xxhash64(docs["text"]) == F.col("_text")), "left")
+    out = out.withColumn("quality", judge("text", F.coalesce("_lines", F.array().cast(LINES)))).drop("_host", "_text", "_lines")
     q = F.col("quality")
     failed = (q.n_words < 10) | (100 * q.n_repeat_words > 20 * q.n_words)
     depleted = q.n_left_words < min_left * q.n_words
