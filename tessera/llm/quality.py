@@ -157,7 +157,8 @@ def judge_documents(docs: DataFrame, share: float = 0.05, min_texts: int = 20, m
     judge = F.arrow_udf(judge_texts, VERDICT)
     host = F.coalesce(docs["source"], F.lit(""))
     lines = lines.select(F.col("host").alias("_host"), F.col("text_key").alias("_text"), F.col("lines").alias("_lines"))
-    out = docs.join(lines, (host == F.col("_host")) & (F.xxhash64(docs["text"]) == F.col("_text")), "left")
+    # Joined the same way at every size; a text with many copies is split by the skew join.
+    out = docs.hint("merge").join(lines, (host == F.col("_host")) & (F.xxhash64(docs["text"]) == F.col("_text")), "left")
     out = out.withColumn("quality", judge("text", F.coalesce("_lines", F.array().cast(LINES)))).drop("_host", "_text", "_lines")
     q = F.col("quality")
     failed = (q.n_words < 10) | (100 * q.n_repeat_words > 20 * q.n_words)
