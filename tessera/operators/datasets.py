@@ -67,7 +67,9 @@ def cleaned_reviews(labelled: DataFrame) -> DataFrame:
 
 
 def with_validity(labelled: DataFrame) -> DataFrame:
-    """Every labelled row with its cleaned text, class ids and a ``valid`` flag."""
+    """Every labelled row with its cleaned text, class ids and a ``valid`` flag; rows that have the flag stay as they are."""
+    if "valid" in labelled.columns:
+        return labelled
     staged = labelled.select(
         "row_id", "split", "review", *[F.col(a).alias(f"raw_{a}") for a in ASPECTS],
         strip_whitespace(F.col("review")).alias("_s"),

@@ -2,12 +2,13 @@
 
 Both models are scored on one snapshot of the validation set. The challenger replaces
 the champion only if its pooled macro-F1 is strictly higher. The decision record is
-appended to the decision log whether or not it promotes; that append is the commit,
-and the log's batch numbering lets only one writer commit each decision.
+appended to the decision log whether or not it promotes; that append is the commit. Decisions
+are numbered, and one whose number is taken by then is refused.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.constants import ASPECTS
 from tessera.functions.encoding import time_label
 from tessera.schemas import METRICS_SUMMARY
-from tessera.sources import result_tables
+from tessera.sources import stored_tables
 
 DECISION = T.StructType([
     T.StructField("timestamp", T.StringType()),
@@ -78,19 +79,22 @@ def decision(challenger: str, old: DataFrame | None, new: DataFrame, clock: Colu
 
 def next_number(spark: SparkSession, log_root: str) -> int:
     """The number of the next decision. Take it before comparing models: it is gone if another decision comes first."""
-    return result_tables.read(spark, log_root, DECISION).count()
+    return read_log(spark, log_root).count()
 
 
-def append_decision(spark: SparkSession, record: DataFrame, log_root: str, number: int) -> None:
+def append_decision(record: DataFrame, log_root: str, number: int) -> None:
     """Append a decision under the number taken before it was made.
 
     If another decision has that number by now, the models compared may no longer be the
     right ones, and the append fails.
     """
-    result_tables.create(spark, log_root, DECISION)
-    if not result_tables.append(spark, record, log_root, number, DECISION):
-        raise RuntimeError("another decision was committed meanwhile; compare the models again")
+    try:
+        record.select(*DECISION.names).coalesce(1).write.parquet(f"{log_root}/number={number}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        raise RuntimeError("another decision was committed meanwhile; compare the models again") from error
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:
-    return result_tables.read(spark, log_root, DECISION)
+    return stored_tables.read(spark, log_root, DECISION)

@@ -11,8 +11,8 @@ from tessera.constants import RECENT_ROWS
 from tessera.operators import counts as ct
 from tessera.operators import frames as fr
 from tessera.schemas import COUNT_COLUMNS, COUNT_TABLE
-from tessera.session import lineage_cut, run_folder
-from tessera.sources import result_tables
+from tessera.session import lineage_cut, written
+from tessera.sources import stored_tables
 from tessera.sources.tables import read_table
 
 
@@ -24,37 +24,27 @@ def merge_into_table(spark: SparkSession, root: str, messages: DataFrame, batch_
     """Append to the count table at ``root`` the frames of ``messages`` it does not hold.
 
     Returns the number of rows added. Stored rows are never changed; running the merge
-    again adds nothing, and replaying the same ``batch_id`` is a no-op.
+    again, under the same ``batch_id`` or another, adds nothing.
     """
-    stored = result_tables.read(spark, root, COUNT_TABLE)
+    stored = stored_tables.read(spark, root, COUNT_TABLE)
     additions = lineage_cut(ct.new_frames(stored, fr.flatten_messages(messages)))
-    result_tables.append(spark, additions, root, batch_id, COUNT_TABLE)
+    stored_tables.write_batch(additions, root, batch_id=batch_id)
     return additions.count()
 
 
 def frame_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The count table after merging in every frame of the topic it does not hold yet.
-
-    The stored rows are read in place; the added rows are written to a new table below
-    the checkpoint folder and read back, so their ``processed_at`` is fixed once.
-    """
+    """The count table after merging in every frame of the topic it does not hold yet, written as a new table."""
     stored = _stored(spark, folder)
     messages = read_table(spark, folder, "frame_messages", "partition", "offset", "value")
-    additions_root = run_folder(spark, "count-merge")
-    additions = ct.new_frames(stored, fr.flatten_messages(messages))
-    result_tables.append(spark, additions, additions_root, 0, COUNT_TABLE)
-    return stored.unionByName(result_tables.read(spark, additions_root, COUNT_TABLE))
-
-
-def compact_table(spark: SparkSession, root: str) -> int:
-    """Replace the count table at ``root`` by its compacted rows; returns the generation."""
-    rows = lineage_cut(ct.compact(result_tables.read(spark, root, COUNT_TABLE)))
-    return result_tables.overwrite(spark, rows, root, COUNT_TABLE)
+    return written(stored.unionByName(ct.new_frames(stored, fr.flatten_messages(messages))), "merged-counts")
 
 
 def count_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The count table with one row per stored frame, the earliest copy kept."""
-    return ct.compact(_stored(spark, folder))
+    """The count table with one row per stored frame, the earliest copy kept, written as a new table.
+
+    The old table stays until readers are pointed to the new one, so none of them sees half of it.
+    """
+    return written(ct.compact(_stored(spark, folder)), "compacted-counts")
 
 
 def site_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,12 +159,6 @@ def vehicle_dashboard(spark: SparkSession, folder: str, n: int = RECENT_ROWS) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def reset_table(spark: SparkSession, root: str, schema=COUNT_TABLE) -> DataFrame:
-    """Empty the result table at ``root`` (created empty if missing); one row: ``removed``."""
-    removed = result_tables.reset(spark, root, schema)
-    return spark.createDataFrame([(removed,)], "removed bigint")
-
-
 # --------------------------------------------------------------------------- SQL statements
 # What the jobs above return, written as SQL over the tables (one view per table name);
 # the test suite runs them with DuckDB and compares.

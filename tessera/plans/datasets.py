@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.constants import ASPECTS, SEED, TRAIN_SAMPLE_RATE
 from tessera.operators import datasets as ds
-from tessera.session import lineage_cut, run_folder
-from tessera.sources import result_tables
+from tessera.session import run_folder, written
+from tessera.sources import files
 from tessera.sources.tables import read_table
 
 PREPARED = T.StructType([
@@ -46,12 +48,28 @@ def training_data_prepare(spark: SparkSession, folder: str, rate: float = TRAIN_
     By default a new folder is used. See :func:`write_prepared` for what is written.
     """
     paths = write_prepared(spark, folder, out or run_folder(spark, "prepared"), rate, seed)
-    return load_prepared(spark, paths["val"]).unionByName(load_prepared(spark, paths["train"]))
+    return spark.read.schema(PREPARED).json([paths["val"], paths["train"]])
+
+
+def prepared_dataset_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples of a dataset prepared from the labelled reviews, as a trainer reads them from its files."""
+    return load_prepared(spark, write_prepared(spark, folder, run_folder(spark, "prepared")))
+
+
+def load_prepared(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All samples of the train and validation files in ``paths``, each with its ``split``."""
+    train, val = (files.read_samples(spark, paths[split]).select(F.lit(split).alias("split"), "*") for split in ("train", "val"))
+    return train.unionByName(val)
+
+
+def latest_prepared(spark: SparkSession, out: str) -> dict[str, str]:
+    """The paths of the newest dataset below ``out`` that was written to its end."""
+    version = spark.read.json(f"{out}/metadata").agg(F.max("version")).first()[0]
+    return _paths(out, version)
 
 
-def load_prepared(spark: SparkSession, path: str) -> DataFrame:
-    """One split of a prepared dataset, as a trainer reads it."""
-    return result_tables.read(spark, path, PREPARED)
+def _paths(out: str, version: int) -> dict[str, str]:
+    return {name: f"{out.rstrip('/')}/{name}/version={version}" for name in ("train", "val", "rejected", "metadata")}
 
 
 def training_data_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,26 +90,20 @@ def training_examples(spark: SparkSession, folder: str, rate: float = TRAIN_SAMP
 
 def write_prepared(spark: SparkSession, folder: str, out: str, rate: float = TRAIN_SAMPLE_RATE,
                    seed: int = SEED) -> dict[str, str]:
-    """Write the train and validation sets, the metadata and the rejected rows below ``out``.
+    """Write the train and validation sets, the rejected rows and the metadata below ``out`` as JSON, one object a line.
 
-    Each output is a result table whose newest generation replaces the earlier one, so
-    readers switch to the new dataset at once and nothing is deleted. An empty training
-    sample is an error, as a trainer could not learn from it.
+    Each run writes a new version and returns its paths. The metadata comes last: with it the version
+    takes the place of the one before (see :func:`latest_prepared`), for all four outputs at once. An
+    empty training sample is an error, as a trainer could not learn from it.
     """
-    rows = labelled(spark, folder)
-    prepared = lineage_cut(ds.prepare(rows, rate, seed))
-    if prepared.where(F.col("split") == "train").limit(1).count() == 0:
+    rows = written(ds.with_validity(labelled(spark, folder)), "judged-reviews")
+    prepared = written(ds.prepare(rows, rate, seed), "samples")
+    if prepared.where("split = 'train'").isEmpty():
         raise ValueError("the sampled training set is empty")
-    outputs = {
-        "train": prepared.where(F.col("split") == "train"),
-        "val": prepared.where(F.col("split") == "val"),
-        "metadata": ds.summary(rows, rate, seed),
-        "rejected": ds.quarantine(rows),
-    }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out.rstrip('/')}/{name}"
-        result_tables.overwrite(spark, df, paths[name], df.schema)
+    paths = _paths(out, time.time_ns())
+    for name, df in {"train": prepared.where("split = 'train'"), "val": prepared.where("split = 'val'"),
+                     "rejected": ds.quarantine(rows), "metadata": ds.summary(rows, rate, seed)}.items():
+        df.write.json(paths[name])
     return paths
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.constants import SEED, TRAIN_SAMPLE_RATE, VECTOR_WIDTH
 from tessera.functions.numeric import softmax3
@@ -15,10 +14,14 @@ from tessera.operators import models as md
 from tessera.plans.datasets import PREPARED_DATASET_SQL as _PREPARED
 from tessera.plans.datasets import labelled
 from tessera.session import run_folder
-from tessera.sources import result_tables
+from tessera.sources import stored_tables
 from tessera.sources.tables import read_table
 
 
+METRICS = (T.StructType().add("model_version", "string").add("aspect", "string").add("pairs", "long")
+           .add("accuracy", "double").add("f1", "double").add("dataset", "string"))
+
+
 def heads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_heads", *md.HEAD_COLUMNS)
 
@@ -121,18 +124,23 @@ def evaluate_stored(spark: SparkSession, val_examples: DataFrame, model: md.Mode
     mt.require_servable(model)
     store = store or run_folder(spark, "metrics")
     fingerprint = fingerprint or dataset_fingerprint(val_examples)
-    key = f"{store}/model_version={model.version}/dataset={fingerprint}"
-    schema = "model_version string, aspect string, pairs bigint, accuracy double, f1 double"
-    if not result_tables.exists(spark, key):
-        staging = f"{store}/_staging/{uuid.uuid4().hex}"
-        mt.evaluate(val_examples, model).coalesce(1).write.mode("errorifexists").parquet(staging)
-        result_tables.move_new(spark, staging, key)
-    return spark.read.schema(schema).parquet(key)
-
-
-def model_evaluation(spark: SparkSession, folder: str, model_version: str | None = None) -> DataFrame:
-    """Accuracy and macro-F1 per aspect and overall on the validation split."""
-    return evaluate_stored(spark, examples(spark, folder, "val"), load(spark, folder, model_version))
+    of_model = (F.col("model_version") == model.version) & (F.col("dataset") == fingerprint)
+
+    def stored() -> DataFrame:
+        return stored_tables.read(spark, store, METRICS).where(of_model).drop("dataset")
+
+    if stored().isEmpty():
+        scored = mt.evaluate(val_examples, model).drop("model_version").coalesce(1)
+        stored_tables.write_batch(scored, store, model_version=model.version, dataset=fingerprint)
+    return stored()
+
+
+def model_evaluation(spark: SparkSession, folder: str, model_version: str | None = None, store: str | None = None) -> DataFrame:
+    """Accuracy and macro-F1 per aspect and overall on the validation split.
+
+    With a ``store``, metrics that it holds for the same model and validation set are not computed again.
+    """
+    return evaluate_stored(spark, examples(spark, folder, "val"), load(spark, folder, model_version), store)
 
 
 def multi_aspect_loss(spark: SparkSession, folder: str, model_version: str | None = None,

@@ -7,25 +7,29 @@ from pyspark.sql import types as T
 
 from tessera.schemas import COUNT_TABLE, SENTIMENT_TABLE
 from tessera.session import run_folder
-from tessera.sources import result_tables
-from tessera.sources.tables import read_table
+from tessera.sources import stored_tables
+from tessera.sources.tables import table_path
 
 
-def _start_afresh(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    """Start an empty table in place of ``name``, whose files are left alone; one row: the rows ``removed``."""
-    removed = read_table(spark, folder, name).count()
-    result_tables.create(spark, f"{run_folder(spark, name)}/table", schema)
+def start_afresh(spark: SparkSession, old: str, new: str, schema: T.StructType) -> DataFrame:
+    """Create an empty table at ``new`` to take the place of the one at ``old``, whose files are left alone.
+
+    One row: ``removed``, the number of rows of the old table, 0 if there is none.
+    """
+    removed = stored_tables.read(spark, old, schema).count()
+    stored_tables.create(spark, new, schema)
     return spark.createDataFrame([(removed,)], "removed bigint")
 
 
 def count_table_reset(spark: SparkSession, folder: str) -> DataFrame:
     """Start the count table afresh."""
-    return _start_afresh(spark, folder, "frame_counts", COUNT_TABLE)
+    return start_afresh(spark, table_path(folder, "frame_counts"), f"{run_folder(spark, 'frame-counts')}/table", COUNT_TABLE)
 
 
 def sentiment_table_reset(spark: SparkSession, folder: str) -> DataFrame:
     """Start the table of review sentiment afresh."""
-    return _start_afresh(spark, folder, "sentiment_results", SENTIMENT_TABLE)
+    return start_afresh(spark, table_path(folder, "sentiment_results"), f"{run_folder(spark, 'sentiment')}/table",
+                        SENTIMENT_TABLE)
 
 
 FRAME_COUNT_ROWS_SQL = "SELECT count(*)::BIGINT AS removed FROM frame_counts"

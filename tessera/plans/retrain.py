@@ -22,7 +22,7 @@ from tessera.operators import promotion as pr
 from tessera.operators import training as tr
 from tessera.plans import models as pm
 from tessera.session import lineage_cut, run_folder
-from tessera.sources import result_tables
+from tessera.sources import stored_tables
 
 
 @dataclass
@@ -36,10 +36,7 @@ class Registry:
 
     def heads(self) -> DataFrame:
         base = pm.heads(self.spark, self.folder)
-        if not result_tables.exists(self.spark, self.model_store):
-            return base
-        stored = self.spark.read.parquet(self.model_store).select(*md.HEAD_COLUMNS)
-        return base.unionByName(stored)
+        return base.unionByName(stored_tables.read(self.spark, self.model_store, base.schema))
 
     def decisions(self) -> DataFrame:
         base = pm.promotion_log(self.spark, self.folder).select(*[f.name for f in pr.DECISION.fields])
@@ -58,8 +55,7 @@ class Registry:
     def back_up(self, version: str) -> str:
         """Keep a copy of a version's heads outside the base tables; returns its folder."""
         path = f"{self.model_store.rstrip('/')}_backups/model_version={version}"
-        if not result_tables.exists(self.spark, path):
-            self.heads().where(F.col("model_version") == version).write.mode("errorifexists").parquet(path)
+        self.heads().where(F.col("model_version") == version).write.mode("ignore").parquet(path)
         return path
 
     def store_run(self, run: tr.TrainingRun) -> str:
@@ -166,7 +162,7 @@ def decide(reg: Registry, challenger: str | None = None) -> DataFrame:
     challenger, champion, old, new = compare(reg, challenger)
     backup = reg.back_up(champion) if old is not None else None
     record = lineage_cut(pr.decision(challenger, old, new, backup_path=backup))
-    pr.append_decision(reg.spark, record, reg.decision_log, number)
+    pr.append_decision(record, reg.decision_log, number)
     return record
 
 

@@ -8,7 +8,7 @@ from tessera.constants import ASPECTS, FRAME_MAX_OFFSETS, FRAME_TOPIC, REVIEW_MA
 from tessera.operators.reviews import Encoder
 from tessera.plans.retrain import Registry, registry_for
 from tessera.session import run_folder
-from tessera.sources import result_tables
+from tessera.sources import stored_tables
 from tessera.sources.tables import table_path
 from tessera.sources.topics import kafka_stream, table_stream
 from tessera.streaming import frames as sf
@@ -42,7 +42,7 @@ def score_stream(messages: DataFrame, registry: Registry, table_root: str, check
 def _score_topic(spark: SparkSession, folder: str, work: str) -> DataFrame:
     stream = table_stream(spark, table_path(folder, "review_messages"))
     score_stream(stream, registry_for(spark, folder, work), f"{work}/results", f"{work}/checkpoint")
-    return result_tables.read(spark, f"{work}/results", SCORED)
+    return stored_tables.read(spark, f"{work}/results", SCORED)
 
 
 def review_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:

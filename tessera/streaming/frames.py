@@ -8,7 +8,7 @@ Two modes:
   batches and restarts: de-duplication is a stateful streaming operator whose state
   lives in the query checkpoint; messages with a null key part go to a reject table.
 
-Both sinks commit each batch under its batch id (see :mod:`tessera.sources.result_tables`),
+Both sinks write each batch under its batch id (see :mod:`tessera.sources.stored_tables`),
 so a batch replayed after a failure is not appended twice, and a failing write fails the
 batch, which is then retried from the checkpoint instead of being dropped.
 """
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.constants import FRAME_TRIGGER
 from tessera.operators import frames as fr
 from tessera.schemas import COUNT_COLUMNS, COUNT_TABLE
-from tessera.sources import result_tables
+from tessera.sources import stored_tables
 
 log = logging.getLogger("tessera.frames")
 
@@ -44,9 +44,6 @@ class BatchDedupSink:
         self.stats: list[dict] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if result_tables.committed(spark, self.table_root, batch_id):
-            return
         if batch.isEmpty():
             return
         started = _now()
@@ -64,7 +61,7 @@ class BatchDedupSink:
         rows = kept.select(*COUNT_COLUMNS[:-1], F.lit(started).cast("timestamp").alias("processed_at")) \
             .observe(after, F.count(F.lit(1)).alias("kept"))
         try:
-            result_tables.append(spark, rows, self.table_root, batch_id, COUNT_TABLE)
+            stored_tables.write_batch(rows, self.table_root, batch_id=batch_id)
         except Exception:
             rows.show(self.show_on_failure, truncate=False)
             raise
@@ -95,17 +92,14 @@ class KeyedSink:
         self.reject_root = reject_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         started = F.lit(_now()).cast("timestamp")
         batch = batch.persist()
         try:
             good = batch.where(F.col("_reject").isNull()).select(*COUNT_COLUMNS[:-1], started.alias("processed_at"))
             bad = batch.where(F.col("_reject").isNotNull()).select(
                 "partition", "offset", *COUNT_COLUMNS[:-1], started.alias("processed_at"))
-            if not result_tables.committed(spark, self.reject_root, batch_id):
-                result_tables.append(spark, bad, self.reject_root, batch_id, reject_schema())
-            if not result_tables.committed(spark, self.table_root, batch_id):
-                result_tables.append(spark, good, self.table_root, batch_id, COUNT_TABLE)
+            stored_tables.write_batch(bad, self.reject_root, batch_id=batch_id)
+            stored_tables.write_batch(good, self.table_root, batch_id=batch_id)
         finally:
             batch.unpersist()
 
@@ -164,4 +158,4 @@ def ingest_table(spark: SparkSession, messages_path: str, table_root: str, check
     run_until_done(query)
     if query.exception():
         raise query.exception()
-    return result_tables.read(spark, table_root, COUNT_TABLE)
+    return stored_tables.read(spark, table_root, COUNT_TABLE)

@@ -22,7 +22,7 @@ from tessera.constants import ASPECTS, REVIEW_IDLE_STOP_SECONDS, REVIEW_TRIGGER
 from tessera.operators import metrics as mt
 from tessera.operators import models as md
 from tessera.operators.reviews import Encoder, decode_review_messages, hashing_encoder
-from tessera.sources import result_tables
+from tessera.sources import stored_tables
 
 log = logging.getLogger("tessera.reviews")
 
@@ -75,9 +75,6 @@ class ScoringSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        spark = batch.sparkSession
-        if result_tables.committed(spark, self.table_root, batch_id):
-            return
         model = self.resolver.current()
         if batch.isEmpty():
             return
@@ -89,7 +86,7 @@ class ScoringSink:
         scored = scored.persist()
         try:
             scored.show(self.preview_rows, truncate=False)
-            result_tables.append(spark, scored, self.table_root, batch_id, SCORED)
+            stored_tables.write_batch(scored, self.table_root, batch_id=batch_id)
             self.versions.append((batch_id, model.version))
         finally:
             scored.unpersist()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tessera.operators import counts as ct
 from tessera.operators import frames as fr
 from tessera.plans import counts as pc
+from tessera.plans import resets
 from tessera.schemas import COUNT_TABLE
-from tessera.sources import result_tables
+from tessera.sources import stored_tables
 
 
 def _rows(df, cols):
@@ -18,19 +19,21 @@ def _rows(df, cols):
 def test_merge_adds_only_new_keys_and_is_idempotent(spark, sf001, scratch):
     table = f"{scratch}/counts"
     stored = spark.read.parquet(f"{sf001}/frame_counts.parquet")
-    result_tables.append(spark, stored, table, 0, COUNT_TABLE)
+    stored_tables.write_batch(stored, table, batch_id=0)
     messages = spark.read.parquet(f"{sf001}/frame_messages.parquet")
     added = pc.merge_into_table(spark, table, messages, 1)
-    after = result_tables.read(spark, table, COUNT_TABLE)
+    after = stored_tables.read(spark, table, COUNT_TABLE)
     assert after.count() == stored.count() + added
     flat = fr.flatten_messages(messages).where("video_id IS NOT NULL AND frame_number IS NOT NULL")
     want_new = flat.select("video_id", "frame_number").distinct().join(
         stored.select("video_id", "frame_number").where("video_id IS NOT NULL"), ["video_id", "frame_number"], "left_anti")
     assert added == want_new.count()
-    assert pc.merge_into_table(spark, table, messages, 2) == 0
+    for batch in (1, 2):
+        assert pc.merge_into_table(spark, table, messages, batch) == 0
+    assert stored_tables.read(spark, table, COUNT_TABLE).count() == stored.count() + added
     cols = [c for c in COUNT_TABLE.fieldNames()]
     last = stored.agg(F.max("processed_at")).first()[0]
-    assert _rows(result_tables.read(spark, table, COUNT_TABLE).where(F.col("processed_at") <= F.lit(last)), cols) == \
+    assert _rows(stored_tables.read(spark, table, COUNT_TABLE).where(F.col("processed_at") <= F.lit(last)), cols) == \
         _rows(stored.select(*cols), cols)
 
 
@@ -44,23 +47,27 @@ def test_compaction_is_idempotent(spark, sf001):
 
 
 def test_reset_reports_rows_and_leaves_an_empty_table(spark, sf001, scratch):
-    table = f"{scratch}/counts"
-    assert pc.reset_table(spark, table).first()["removed"] == 0
+    first, second, third = (f"{scratch}/{name}" for name in ("first", "second", "third"))
+    assert resets.start_afresh(spark, first, second, COUNT_TABLE).first()["removed"] == 0
     stored = spark.read.parquet(f"{sf001}/frame_counts.parquet")
-    result_tables.append(spark, stored, table, 0, COUNT_TABLE)
-    assert pc.reset_table(spark, table).first()["removed"] == stored.count()
-    empty = result_tables.read(spark, table, COUNT_TABLE)
-    assert empty.count() == 0 and empty.schema.fieldNames() == COUNT_TABLE.fieldNames()
+    stored_tables.write_batch(stored, second, batch_id=0)
+    assert resets.start_afresh(spark, second, third, COUNT_TABLE).first()["removed"] == stored.count()
+    empty = spark.read.parquet(third)
+    assert empty.count() == 0 and empty.columns == COUNT_TABLE.fieldNames()
 
 
-def test_compaction_replaces_the_table_by_a_new_generation(spark, sf001, scratch):
-    table = f"{scratch}/counts"
+def test_writing_a_batch_again_replaces_only_that_batch(spark, scratch):
+    for batch, rows in ((0, 3), (1, 5), (1, 4)):
+        stored_tables.write_batch(spark.range(rows), f"{scratch}/table", batch_id=batch)
+    assert stored_tables.read(spark, f"{scratch}/table", spark.range(0).schema).count() == 7
+
+
+def test_compaction_writes_a_whole_table(spark, sf001):
+    compacted = pc.count_table_compaction(spark, sf001)
     stored = spark.read.parquet(f"{sf001}/frame_counts.parquet")
-    result_tables.append(spark, stored, table, 0, COUNT_TABLE)
-    gen = pc.compact_table(spark, table)
-    assert gen == 1 and result_tables.generations(spark, table) == [0, 1]
+    assert compacted.inputFiles() and not set(compacted.inputFiles()) & set(stored.inputFiles())
     cols = COUNT_TABLE.fieldNames()
-    assert _rows(result_tables.read(spark, table, COUNT_TABLE), cols) == _rows(ct.compact(stored), cols)
+    assert _rows(compacted, cols) == _rows(ct.compact(stored), cols)
 
 
 def test_reconciliation_follows_its_laws(spark, sf001):

@@ -81,14 +81,15 @@ def test_mix_estimate_error_bound(spark, sf001):
 
 def test_prepared_outputs_replace_earlier_ones(spark, sf001, scratch):
     from tessera.plans import datasets as pd_
-    from tessera.sources import result_tables
 
     first = pd_.write_prepared(spark, sf001, scratch)
-    again = pd_.write_prepared(spark, sf001, scratch)
-    assert first == again
-    train = result_tables.read(spark, first["train"], spark.read.parquet(f"{first['train']}/generation=2").schema)
-    assert train.count() == pd_.dataset_summary(spark, sf001).first()["train_samples"]
-    assert result_tables.generations(spark, first["train"]) == [1, 2]
+    assert pd_.latest_prepared(spark, scratch) == first
+    again = pd_.write_prepared(spark, sf001, scratch, rate=0.2)
+    assert pd_.latest_prepared(spark, scratch) == again != first
+    for paths, rate in ((first, 0.1), (again, 0.2)):
+        want = pd_.dataset_summary(spark, sf001, rate).first()
+        assert spark.read.json(paths["train"]).count() == want["train_samples"]
+        assert spark.read.json(paths["metadata"]).first()["val_valid"] == spark.read.json(paths["val"]).count()
 
 
 _SPACES = ["", " ", "\t", "\n", " ", "　", "\r\n"]

@@ -6,7 +6,6 @@ import pytest
 
 from tessera.operators import models as md
 from tessera.plans import retrain
-from tessera.sources import result_tables
 
 CHALLENGER = "absa-20260310_073000"
 
@@ -34,11 +33,3 @@ def test_the_replaced_champion_can_be_loaded(spark, sf001, scratch):
     assert record["status"] == "UPDATED" and reg.champion() == record["model_version"] != before
     kept = md.load_model(spark.read.parquet(record["backup_path"]), before)
     assert kept.sentiment == md.load_model(reg.heads(), before).sentiment
-
-
-def test_only_one_writer_commits_a_folder(spark, scratch):
-    for name in ("a", "b"):
-        spark.range(3).write.parquet(f"{scratch}/{name}")
-    assert result_tables.move_new(spark, f"{scratch}/a", f"{scratch}/out/batch")
-    assert not result_tables.move_new(spark, f"{scratch}/b", f"{scratch}/out/batch")
-    assert spark.read.parquet(f"{scratch}/out/batch").count() == 3

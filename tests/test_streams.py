@@ -52,7 +52,7 @@ def test_frame_stream_laws_and_restart(spark, sf001, topic_dir, scratch):
     stream = topics.table_stream(spark, topic_dir, max_files=1)
     query, sink = sf.start_frame_ingest(stream, table, ckpt)
     sf.run_until_done(query)
-    rows = sf.result_tables.read(spark, table, sf.COUNT_TABLE).collect()
+    rows = sf.stored_tables.read(spark, table, sf.COUNT_TABLE).collect()
     msgs = _flat_messages(spark, sf001)
     key = lambda r: (r["video_id"], r["frame_number"])
     per_key = Counter(key(m) for m in msgs)
@@ -66,7 +66,7 @@ def test_frame_stream_laws_and_restart(spark, sf001, topic_dir, scratch):
     # A restart on the same checkpoint resumes after the last batch: nothing is appended again.
     again, _ = sf.start_frame_ingest(topics.table_stream(spark, topic_dir, max_files=1), table, ckpt)
     sf.run_until_done(again)
-    assert sf.result_tables.read(spark, table, sf.COUNT_TABLE).count() == len(rows)
+    assert sf.stored_tables.read(spark, table, sf.COUNT_TABLE).count() == len(rows)
 
 
 def test_replayed_batch_is_not_appended_twice(spark, sf001, scratch):
@@ -75,7 +75,7 @@ def test_replayed_batch_is_not_appended_twice(spark, sf001, scratch):
     sink = sf.BatchDedupSink(table)
     sink(batch, 0)
     sink(batch, 0)
-    assert sf.result_tables.read(spark, table, sf.COUNT_TABLE).count() == sink.stats[0]["frames"] - sink.stats[0]["removed"]
+    assert sf.stored_tables.read(spark, table, sf.COUNT_TABLE).count() == sink.stats[0]["frames"] - sink.stats[0]["removed"]
 
 
 def test_failing_sink_fails_the_batch_and_the_retry_stores_it(spark, topic_dir, scratch):
@@ -95,10 +95,10 @@ def test_failing_sink_fails_the_batch_and_the_retry_stores_it(spark, topic_dir,
         .foreachBatch(flaky).trigger(availableNow=True).start()
     with pytest.raises(Exception):
         q.awaitTermination()
-    partial = sf.result_tables.read(spark, table, sf.COUNT_TABLE).count()
+    partial = sf.stored_tables.read(spark, table, sf.COUNT_TABLE).count()
     query, _ = sf.start_frame_ingest(topics.table_stream(spark, topic_dir, max_files=1), table, ckpt)
     sf.run_until_done(query)
-    full = sf.result_tables.read(spark, table, sf.COUNT_TABLE)
+    full = sf.stored_tables.read(spark, table, sf.COUNT_TABLE)
     assert full.count() > partial
     assert full.select("processed_at").distinct().count() == 4
 
@@ -107,15 +107,15 @@ def test_deduped_stream_stores_each_key_once(spark, sf001, topic_dir, scratch):
     table, rejects, ckpt = f"{scratch}/counts", f"{scratch}/rejects", f"{scratch}/ckpt"
     q = sf.start_deduped_ingest(topics.table_stream(spark, topic_dir, max_files=1), table, rejects, ckpt)
     sf.run_until_done(q)
-    rows = sf.result_tables.read(spark, table, sf.COUNT_TABLE).collect()
+    rows = sf.stored_tables.read(spark, table, sf.COUNT_TABLE).collect()
     msgs = _flat_messages(spark, sf001)
     keys = {(m["video_id"], m["frame_number"]) for m in msgs if m["video_id"] is not None and m["frame_number"] is not None}
     assert len(rows) == len(keys) == len({(r["video_id"], r["frame_number"]) for r in rows})
     bad = sum(1 for m in msgs if m["video_id"] is None or m["frame_number"] is None)
-    assert sf.result_tables.read(spark, rejects, sf.reject_schema()).count() == bad
+    assert sf.stored_tables.read(spark, rejects, sf.reject_schema()).count() == bad
     q2 = sf.start_deduped_ingest(topics.table_stream(spark, topic_dir, max_files=1), table, rejects, ckpt)
     sf.run_until_done(q2)
-    assert sf.result_tables.read(spark, table, sf.COUNT_TABLE).count() == len(rows)
+    assert sf.stored_tables.read(spark, table, sf.COUNT_TABLE).count() == len(rows)
 
 
 def test_hot_swap_uses_champion_current_at_batch_start(spark, sf001, scratch):
@@ -141,7 +141,7 @@ def test_hot_swap_uses_champion_current_at_batch_start(spark, sf001, scratch):
     promoted.append(("29990102_000000", "absa-missing", "UPDATED"))
     sink(spark.createDataFrame(batches[2], schema), 2)
     assert sink.versions == [(0, first), (1, "absa-20260310_073000"), (2, "absa-20260310_073000")]
-    out = sf.result_tables.read(spark, f"{scratch}/results", sr.SCORED)
+    out = sf.stored_tables.read(spark, f"{scratch}/results", sr.SCORED)
     per_offset = {r["offset"]: r["model_version"] for r in out.collect()}
     assert {per_offset[m["offset"]] for m in batches[0]} == {first}
     assert {per_offset[m["offset"]] for m in batches[1]} == {"absa-20260310_073000"}
@@ -163,7 +163,7 @@ def test_idle_stop_waits_for_a_quiet_period(spark, sf001, scratch):
     sr.run_with_idle_stop(q, sink, idle_seconds=3)
     assert not q.isActive
     assert (dt.datetime.now() - start).total_seconds() >= 3
-    assert sf.result_tables.read(spark, f"{scratch}/results", sr.SCORED).count() == 400
+    assert sf.stored_tables.read(spark, f"{scratch}/results", sr.SCORED).count() == 400
 
 
 def test_promotion_reaches_the_next_batch(spark, sf001, scratch):
@@ -191,6 +191,6 @@ def test_deadline_stops_a_running_ingest_between_batches(spark, topic_dir, scrat
     start = time.monotonic()
     sf.run_until_done(query, deadline_seconds=8)
     assert not query.isActive and time.monotonic() - start >= 8
-    stored = sf.result_tables.read(spark, table, sf.COUNT_TABLE)
+    stored = sf.stored_tables.read(spark, table, sf.COUNT_TABLE)
     # Every committed batch is whole: its rows equal its frames minus the repeats removed.
     assert stored.count() == sum(s["frames"] - s["removed"] for s in sink.stats)
