@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.constants import FRAME_STRIDE
 from tessera.functions.encoding import base64_text
 from tessera.operators import frames as fr
+from tessera.operators import tracks
 from tessera.sources.tables import read_table
 
 
@@ -133,6 +134,17 @@ def topic_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ct.per_video_stats(fr.first_per_key(flat, ["partition", "offset"]))
 
 
+def distinct_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different vehicles passed each camera, each followed over the frames that show it.
+
+    A frame that was delivered more than once counts by its earliest message.
+    """
+    messages = _messages(spark, folder, "partition", "offset", "broker_time", "value")
+    order = ["broker_time", "partition", "offset"]
+    decoded = fr.decoded(messages, [*fr.FRAME_KEY, "detections"], order).where("video_id is not null and frame_number is not null")
+    return tracks.distinct_vehicles(fr.first_per_key(decoded.drop("_object"), order))
+
+
 def late_frame_report(spark: SparkSession, folder: str, late_after_seconds: float = 60.0) -> DataFrame:
     """Per camera: how many frame messages reached the topic late and by how much."""
     return fr.delivery_delays(_messages(spark, folder, "broker_time", "value"), late_after_seconds)
