@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.constants import MAX_FRAME_MESSAGE_BYTES
 from tessera.schemas import TOPIC_RECORD
+from tessera.session import run_folder
 
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 
@@ -48,6 +49,19 @@ def table_stream(spark: SparkSession, path: str, max_files: int | None = None) -
     return reader.parquet(path).select(*RECORD_COLUMNS)
 
 
+def capped_stream(spark: SparkSession, path: str, max_messages: int) -> DataFrame:
+    """Replay a topic table with at most ``max_messages`` in each micro-batch.
+
+    The topic is written again below the checkpoint folder, in files of that many successive messages, of
+    which a micro-batch takes one.
+    """
+    folder = f"{run_folder(spark, 'topic')}/messages"
+    order = ["partition", "offset"]
+    spark.read.schema(TOPIC_RECORD).parquet(path).repartitionByRange(*order).sortWithinPartitions(*order).write.option(
+        "maxRecordsPerFile", max_messages).parquet(folder)
+    return table_stream(spark, folder, max_files=1)
+
+
 def publish(df: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
             max_request_bytes: int = MAX_FRAME_MESSAGE_BYTES, acks: str = "all", retries: int = 3) -> None:
     """Publish the ``value`` column as keyless UTF-8 messages.

@@ -62,14 +62,18 @@ class ChampionResolver:
 
 
 class ScoringSink:
-    """``foreachBatch`` sink: resolve the champion once, label the batch, append it."""
+    """``foreachBatch`` sink: resolve the champion once, label the batch, append it.
+
+    ``after_batch`` is called with the id of every batch that was stored, before the next one starts.
+    """
 
     def __init__(self, table_root: str, resolver: ChampionResolver, encoder: Encoder | None = None,
-                 preview_rows: int = 5):
+                 preview_rows: int = 5, after_batch: Callable[[int], None] | None = None):
         self.table_root = table_root
         self.resolver = resolver
         self.encoder = encoder or hashing_encoder()
         self.preview_rows = preview_rows
+        self.after_batch = after_batch
         self.last_nonempty_start: float | None = None
         self.versions: list[tuple[int, str]] = []
 
@@ -90,6 +94,8 @@ class ScoringSink:
             self.versions.append((batch_id, model.version))
         finally:
             scored.unpersist()
+        if self.after_batch:
+            self.after_batch(batch_id)
 
 
 def start_scoring(messages: DataFrame, sink: ScoringSink, checkpoint: str, name: str = "review_scoring",
