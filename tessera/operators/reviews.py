@@ -128,8 +128,8 @@ def tokenise_with(df: DataFrame, text_col: str, tokenizer_factory: Callable[[],
     """Tokenise with a caller's tokenizer, loaded once per task, over Arrow batches.
 
     ``tokenizer_factory()`` must return an object with ``encode_batch(list[str])`` whose
-    items have ``ids`` (a Hugging Face ``tokenizers.Tokenizer`` does). Ids are cut to
-    ``max_len`` and padded with ``PAD``.
+    items have ``ids`` and ``special_tokens_mask`` (a Hugging Face ``tokenizers.Tokenizer`` does). Ids are cut
+    to ``max_len``, where a closing special token stays the last one, and padded with ``PAD``.
     """
 
     @F.pandas_udf(TOKENS)
@@ -139,7 +139,8 @@ def tokenise_with(df: DataFrame, text_col: str, tokenizer_factory: Callable[[],
             encoded = tok.encode_batch([t if isinstance(t, str) else "" for t in texts])
             ids, masks = [], []
             for e in encoded:
-                row = list(e.ids)[:max_len]
+                end = e.ids[-1:] if len(e.ids) > max_len and e.special_tokens_mask[-1] else []
+                row = e.ids[: max_len - len(end)] + end
                 ids.append(row + [PAD] * (max_len - len(row)))
                 masks.append([1] * len(row) + [0] * (max_len - len(row)))
             yield pd.DataFrame({"input_ids": ids, "attention_mask": masks})

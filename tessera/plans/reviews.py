@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.constants import MAX_TOKENS
+from tessera.constants import MAX_TOKENS, REVIEW_TOPIC
 from tessera.operators import datasets as ds
 from tessera.operators import reviews as rv
+from tessera.session import run_folder, written
 from tessera.sources.tables import read_table
+from tessera.sources.topics import publish
 
 
 def review_feed_first_rows(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
@@ -16,9 +18,15 @@ def review_feed_first_rows(spark: SparkSession, folder: str, n: int = 100) -> Da
     return rv.first_rows(read_table(spark, folder, "review_feed", "line_no", "text", "shop"), n)
 
 
-def review_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """One JSON review message per line of the review file."""
-    return rv.publishable_reviews(read_table(spark, folder, "review_feed", "line_no", "text"))
+def review_publish(spark: SparkSession, folder: str, servers: str | None = None, path: str | None = None) -> DataFrame:
+    """Publish one JSON message per line of the review file to the review topic, and return the messages.
+
+    They go to Kafka if ``servers`` are given, acknowledged by all replicas and with retries, otherwise to
+    files below ``path`` or a new folder.
+    """
+    messages = written(rv.publishable_reviews(read_table(spark, folder, "review_feed", "line_no", "text")), "review-messages")
+    publish(messages, REVIEW_TOPIC, servers, path or f"{run_folder(spark, 'topic')}/{REVIEW_TOPIC}")
+    return messages
 
 
 def review_message_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,14 +64,6 @@ def review_tokenise(spark: SparkSession, folder: str, max_len: int = MAX_TOKENS)
 FIRST_HUNDRED_FEED_LINES_SQL = "SELECT line_no, text, shop FROM review_feed ORDER BY line_no LIMIT 100"
 
 
-def publish_reviews(spark: SparkSession, folder: str, servers: str | None = None, path: str | None = None) -> None:
-    """Publish one message per review-file line to the review topic (Kafka, or files),
-    acknowledged by all replicas, with retries."""
-    from tessera.constants import REVIEW_TOPIC
-    from tessera.sources.topics import publish
-
-    publish(review_publish(spark, folder), REVIEW_TOPIC, servers=servers, path=path, acks="all", retries=3)
-
 REVIEW_MESSAGES_FROM_FEED_SQL = """
 SELECT line_no - 1 AS id, review,
   json_object('id', line_no - 1, 'review', review)::VARCHAR AS value

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.constants import FRAME_STRIDE
+from tessera.constants import FRAME_STRIDE, FRAME_TOPIC
 from tessera.functions.encoding import base64_text
 from tessera.operators import frames as fr
 from tessera.operators import tracks
+from tessera.session import run_folder, written
 from tessera.sources.tables import read_table
+from tessera.sources.topics import publish
 
 
 def _messages(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
@@ -94,10 +96,16 @@ def published_frames(spark: SparkSession, folder: str, every: int = FRAME_STRIDE
     return fr.readable_prefix(frames, read_table(spark, folder, "cameras", "video_id"), every)
 
 
-def frame_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """One frame message per sampled readable frame, ready for the frame topic."""
+def frame_publish(spark: SparkSession, folder: str, servers: str | None = None, path: str | None = None) -> DataFrame:
+    """Publish one message per sampled readable frame to the frame topic, and return the messages.
+
+    They go to Kafka if ``servers`` are given, otherwise to files below ``path`` or a new folder. All
+    cameras share the topic and are told apart by ``video_id``; messages are keyless and may be up to 10 MB.
+    """
     frames = published_frames(spark, folder)
-    return fr.build_frame_messages(frames, read_table(spark, folder, "frame_boxes"))
+    messages = written(fr.build_frame_messages(frames, read_table(spark, folder, "frame_boxes")), "frame-messages")
+    publish(messages, FRAME_TOPIC, servers, path or f"{run_folder(spark, 'topic')}/{FRAME_TOPIC}")
+    return messages
 
 
 def video_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,17 +223,6 @@ SELECT video_id, frame_number, base64(jpeg) AS frame_base64 FROM video_frames WH
 """
 
 
-def publish_frames(spark: SparkSession, folder: str, servers: str | None = None, path: str | None = None) -> None:
-    """Publish every sampled frame's message to the frame topic (Kafka, or files at ``path``).
-
-    All cameras share the topic and are told apart by ``video_id``; messages are keyless
-    and may be up to 10 MB.
-    """
-    from tessera.constants import FRAME_TOPIC
-    from tessera.sources.topics import publish
-
-    publish(frame_publish(spark, folder), FRAME_TOPIC, servers=servers, path=path)
-
 VEHICLES_PER_CAMERA_FROM_SAMPLED_FRAMES_SQL = """
 WITH first_failure AS (
   SELECT video_id, min(frame_number) AS f FROM video_frames WHERE jpeg IS NULL GROUP BY video_id),

@@ -41,7 +41,7 @@ def test_encode_then_decode_returns_the_fields(spark, frames):
 
 
 def test_published_frames_read_back_decode_to_the_same_frames(spark, sf001, scratch):
-    vehicles.publish_frames(spark, sf001, path=f"{scratch}/frames")
+    vehicles.frame_publish(spark, sf001, path=f"{scratch}/frames")
     values = spark.read.text(f"{scratch}/frames").select(F.encode("value", "utf-8").alias("value"))
     decoded = fr.decode_frame_messages(values.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)),
                                        keep=())
@@ -52,7 +52,7 @@ def test_published_frames_read_back_decode_to_the_same_frames(spark, sf001, scra
 
 
 def test_published_reviews_are_json_lines(spark, sf001, scratch):
-    reviews.publish_reviews(spark, sf001, path=f"{scratch}/reviews")
+    reviews.review_publish(spark, sf001, path=f"{scratch}/reviews")
     lines = [json.loads(r[0]) for r in spark.read.text(f"{scratch}/reviews").collect()]
     feed = spark.read.parquet(f"{sf001}/review_feed.parquet").count()
     assert len(lines) == feed and sorted(x["id"] for x in lines) == list(range(feed))

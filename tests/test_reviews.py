@@ -56,6 +56,22 @@ def test_caller_tokenizer_runs_per_task(spark):
     assert rows[1]["input_ids"][0] == 3 and rows[2]["attention_mask"] == [0] * 6
 
 
+def test_a_cut_text_keeps_its_end_token(spark):
+    def factory():
+        from tokenizers import Tokenizer
+        from tokenizers.models import WordLevel
+        from tokenizers.pre_tokenizers import Whitespace
+        from tokenizers.processors import TemplateProcessing
+
+        tok = Tokenizer(WordLevel({"<s>": 0, "<pad>": 1, "</s>": 2, "<unk>": 3}, unk_token="<unk>"))
+        tok.pre_tokenizer = Whitespace()
+        tok.post_processor = TemplateProcessing(single="<s> $A </s>", special_tokens=[("<s>", 0), ("</s>", 2)])
+        return tok
+
+    rows = rv.tokenise_with(spark.createDataFrame([("a b c d e",), ("a b c d",), ("a",)], "text string"), "text", factory, 6).collect()
+    assert [r["input_ids"] for r in rows] == [[0, 3, 3, 3, 3, 2], [0, 3, 3, 3, 3, 2], [0, 3, 2, 1, 1, 1]]
+
+
 def test_decode_matches_python_on_both_table_sets(spark, data_dir):
     import math
     import os
