@@ -1,10 +1,10 @@
 """Main text of a web page by the distribution of text over its lines.
 
-Markup is stripped to one line for each block element. Lines of page furniture (menus,
-adverts, comments and so on) and, where the page marks its article, lines outside it weigh
-nothing. Inside a marked article a line weighs its characters, elsewhere those outside links. The weights are summed over a
-sliding window of lines. Main text starts where the sums surge and ends where they dive, and
-everything between is kept but the furniture.
+Markup is stripped to one line for each block element with text. A line weighs its characters outside
+links; markup only changes weights. Page furniture (menus, adverts, comments and so on) weighs nothing, and
+where a page marks its article, neither does what is outside, while links inside count. The weights
+are summed over a sliding window of lines. Main text starts where the sums surge and ends where they
+dive, and everything between is kept but the furniture.
 """
 
 from __future__ import annotations
@@ -24,12 +24,16 @@ WINDOW = 3
 #: A window holds no main text up to this share of the page's highest window sum, or up to so many
 #: characters if that is less: one long block must not hide the shorter paragraphs.
 FLOOR = 0.05
-FLOOR_CHARS = 50
+FLOOR_CHARS = 15
 
 #: Elements whose content is no text of the page.
-HIDDEN = "script|style|noscript|template|textarea|select|iframe|object|svg|canvas|title"
+HIDDEN = "noscript|template|select|iframe|object|svg|canvas"
+#: The same, and without an end they reach to the end of the page.
+RAW = "script|style|textarea|title"
 #: Elements of page furniture.
 FURNITURE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button"}
+#: Elements with text of their own, which no class name makes furniture.
+PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption td th caption article main body html".split())
 #: First words of class names, ids and roles of page furniture.
 FURNITURE_NAMES = re.compile(
     r"(?:^|\s)(?:(?:site|page|main|global|top|bottom|left|right|user|reader)[-_]?)?"
@@ -44,23 +48,23 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"""
+    rf"""<!--.*?(?:-->|\Z)|<(?:{RAW}|{HIDDEN})\b[^>]*/>|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<({HIDDEN})\b[^>]*>.*?</\2\s*>|<[!?][^>]*>|"""
     r"""<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.I | re.S)
 
 
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
         return True
-    if name in ("html", "body", "main") or "=" not in attributes:
+    if name in PROSE or "=" not in attributes:
         return False
     return any(FURNITURE_NAMES.search(" ".join(filter(None, m.groups()))) for m in NAMED.finditer(attributes)) \
         and not (in_article and name == "header")
 
 
 def lines_of(page: str) -> Iterator[tuple[str, int, str | None]]:
-    """(text, characters outside links, container) of every line that is not furniture, an empty
-    text for each stretch of furniture. The container is ``article``, ``main`` or none."""
-    tags = [(m.start(), m.end(), m[2], (m[3] or "").lower(), m[4] or "") for m in TOKEN.finditer(page)]
+    """(text, characters outside links, container) of every line with text that is not furniture, and an
+    empty text for each stretch of furniture. The container is ``article``, ``main`` or none."""
+    tags = [(m.start(), m.end(), m[3], (m[4] or "").lower(), m[5] or "") for m in TOKEN.finditer(page)]
     parts: list[str] = []
     linked = at = skip_to = links = 0
     depth = {"article": 0, "main": 0}
@@ -85,7 +89,8 @@ def lines_of(page: str) -> Iterator[tuple[str, int, str | None]]:
         elif name == "br":
             parts.append(" ")
         elif name not in INLINE:
-            yield line()
+            if any(parts) and (found := line())[0]:
+                yield found
             parts, linked = [], 0
         if name in depth and not (not closing and is_furniture("", attributes, False)):
             depth[name] = max(0, depth[name] + (-1 if closing else 1))
@@ -114,12 +119,11 @@ def main_text(page: str | None) -> str:
     """Main text of a page, its blocks separated by an empty line; empty if there is none."""
     lines = list(lines_of(page or ""))
     container = next((c for c in ("article", "main") if any(x[2] == c and x[1] for x in lines)), None)
-    # Where the page marks its article, all of its lines count and a dive is a stretch without any.
     weights = np.array([len(t) * (c == container) if container else w for t, w, c in lines], float)
     sums = np.convolve(weights, np.ones(WINDOW))
     if not sums.any():
         return ""
-    dense = np.concatenate([[False], sums > (0 if container else min(FLOOR * sums.max(), FLOOR_CHARS)), [False]])
+    dense = np.concatenate([[False], sums > min(FLOOR * sums.max(), FLOOR_CHARS), [False]])
     surges, dives = np.flatnonzero(dense[1:] & ~dense[:-1]), np.flatnonzero(~dense[1:] & dense[:-1])
     kept: list[str] = []
     for surge, dive in zip(surges, dives):
@@ -127,7 +131,7 @@ def main_text(page: str | None) -> str:
         heavy = np.flatnonzero(weights[max(0, surge - WINDOW + 1) : dive]) + max(0, surge - WINDOW + 1)
         if not len(heavy):
             continue
-        kept += [text for text, _, c in lines[heavy[0] : heavy[-1] + 1] if text and container in (None, c)]
+        kept += [text for text, _, c in lines[heavy[0] : heavy[-1] + 1] if text]
         weights[: heavy[-1] + 1] = 0
     return "\n\n".join(kept)
 
