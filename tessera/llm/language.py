@@ -23,6 +23,8 @@ from tessera.sources.tables import read_table
 
 UNKNOWN = "und"
 FEATURE_BITS = 12
+#: Texts whose counters one step holds, which bounds its memory.
+MOST_TEXTS = 512
 LONGEST_GRAM = 3
 CENTROIDS = 4
 MARGIN = 0.6
@@ -127,7 +129,7 @@ def fit(counts: np.ndarray, length: np.ndarray, languages: np.ndarray, k: int =
 def gram_rows(texts: pa.Array) -> pa.Array:
     """N-gram counts and number of letters of every text, as packed half-precision numbers."""
     rows = []
-    for part in slices(texts):
+    for part in slices(texts, max_texts=MOST_TEXTS):
         counts, length = gram_counts(part)
         rows += [{"counts": c.tobytes(), "letters": int(n)} for c, n in zip(np.minimum(counts, 6e4).astype(np.float16), length)]
     return pa.array(rows, pa.struct([("counts", pa.binary()), ("letters", pa.int64())]))
@@ -165,7 +167,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(part) for part in slices(texts)]
+        found = [shared.value.predict(part) for part in slices(texts, max_texts=MOST_TEXTS)]
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pa.StructArray.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))],
