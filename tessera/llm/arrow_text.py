@@ -12,8 +12,10 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 1 << 20
+LONG_RANGE = 256
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -52,7 +54,11 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     up, down = _powers(size)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    # Sums of powers are equal for some pairs of different ranges, but only for long ones.
+    for i in np.flatnonzero(ends - starts > LONG_RANGE):
+        hashes[i] = xxhash.xxh3_64_intdigest(values[starts[i] : ends[i]].tobytes())
+    return hashes
 
 
 @dataclass

@@ -38,6 +38,11 @@ def test_stage(spark, scratch, docs, stage):
         assert out.columns == docs.columns
 
 
+def test_no_pages(spark, scratch):
+    spark.createDataFrame([], "page_id bigint, url string, html string").write.parquet(os.path.join(scratch, "pages.parquet"))
+    assert html_text.page_texts(spark, scratch).count() == 0
+
+
 def test_pages(spark, scratch):
     pages = [(1, "http://a", None), (2, None, ""), (None, "http://a", "<p>x"), (2, None, "")]
     spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(
