@@ -3,11 +3,12 @@
 A document is the set of hashes of its word n-grams, in ascending order. The join finds every
 pair of documents that share at least ``percent`` % of their n-grams, in three steps.
 
-1. Candidates. Two sets this similar agree on some run of consecutive members of their common
-   order, seen as a ring: with at most 15 % of the union mismatched, one of the gaps between
-   mismatches holds six members. Every set lists runs of that length, all of them if it is
-   small, else those that follow fixed points of the ring. Sets with a run in common form
-   groups; most documents share no run with any other and are done.
+1. Candidates. The members of a set in their order, seen as a ring, have as many runs of ``RUN``
+   consecutive members as there are members. Each member that only one of two sets has breaks
+   ``RUN`` of these at most, so of two similar sets a known share of the runs is whole. Every set
+   lists its runs with the smallest hashes, just so many that one of them must be whole: no link
+   can be missed. Sets with a listed run in common form groups; most documents share none with
+   any other and are done.
 2. Each group's sets are stored in a prefix tree and searched for links. Groups are dealt out
    in blocks of a bounded number of n-grams; a group over that bound is split, and each task
    gets two of its blocks.
@@ -17,6 +18,7 @@ pair of documents that share at least ``percent`` % of their n-grams, in three s
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,12 @@ from tessera.sources.tables import read_table
 
 #: Bits of an n-gram's hash; the rest of a 64-bit number holds the text's place in its slice.
 GRAM_BITS = 52
-#: A set of up to so many n-grams lists all of its runs; a larger one those at ``RING_POINTS``
-#: places, which miss a pair at the limit less than once in ten million, unless every run is asked for.
-SMALL_SET = 96
-RING_POINTS = 40
+#: Members in a run. With longer ones fewer sets that merely quote each other meet, but every set lists more.
+RUN = 3
+#: Listed runs that one task compares, and that are dealt out at a time.
+TASK_RUNS = 1_000_000
+#: A listed run on its way to its task: the upper bytes of its hash, and the key of its set.
+LISTED = np.dtype([("run", "V5"), ("key", "<i8")])
 #: N-grams in a block of sets that one task holds, and that it gets two of.
 BLOCK_GRAMS = 1_000_000
 #: Hash buckets of doc_id by which texts are sifted before they are joined with the candidates.
@@ -69,19 +73,63 @@ def run_length(percent: int) -> int:
     return max(1, math.ceil(percent / (100 - percent)))
 
 
-def runs(members: np.ndarray, length: int, every_run: bool) -> np.ndarray:
-    """Hashes of a set's runs. A set shorter than a run has none: only an equal set is as similar."""
+def runs(members: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of a set's runs, in order. A set shorter than a run has none: only an equal set is as similar."""
     n = len(members)
     if n < length:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     sums = np.zeros(n + length, np.uint64)
     spread = mix(members)
     np.cumsum(np.concatenate([spread, spread[: length - 1]]), out=sums[1:])
-    found = mix(sums[length:] - sums[:n])
-    if n > SMALL_SET and not every_run:
-        points = np.arange(RING_POINTS, dtype=np.uint64) * np.uint64((1 << GRAM_BITS) // RING_POINTS)
-        found = found[np.unique(np.searchsorted(members, points) % n)]
-    return np.unique(found).view(np.int64)
+    return np.unique(mix(sums[length:] - sums[:n]))
+
+
+def listed_runs(members: np.ndarray, percent: int) -> np.ndarray:
+    """The runs with the smallest hashes: one more than a set as similar as ``percent`` % can break."""
+    length = min(RUN, run_length(percent))
+    return runs(members, length)[: len(members) * length * (100 - percent) // 100 + 1]
+
+
+def dealt_runs(batches: Iterator[pa.RecordBatch], n: int, percent: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """The listed runs of all different sets of a batch, packed by the task that compares them."""
+    for batch in batches:
+        seen: set[int] = set()
+        found, keys, waiting = [], [], 0
+        for part in [*slices(batch.column(0)), None]:
+            if part is not None:
+                members, starts, key = gram_sets(part, n)
+                for i, k in enumerate(key.tolist()):
+                    if k not in seen:
+                        seen.add(k)
+                        found.append(listed_runs(members[starts[i] : starts[i + 1]], percent))
+                        keys.append(k)
+                        waiting += len(found[-1])
+            if waiting > (TASK_RUNS if part is not None else 0):
+                hashes = np.concatenate(found)
+                rows = np.empty(len(hashes), LISTED)
+                rows["run"] = np.ascontiguousarray(hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, 3:]).view("V5").ravel()
+                rows["key"] = np.repeat(np.array(keys, np.int64), [len(f) for f in found])
+                task = (hashes % np.uint64(tasks)).astype(np.int64)
+                rows, ends = rows[np.argsort(task, kind="stable")], np.cumsum(np.bincount(task, minlength=tasks))
+                offsets = np.append(0, ends * LISTED.itemsize).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), tasks, [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
+                listed = pa.RecordBatch.from_arrays([pa.array(np.arange(tasks)), packed], ["task", "runs"])
+                yield listed.filter(pa.array(np.diff(offsets) > 0))
+                found, keys, waiting = [], [], 0
+
+
+def sets_that_meet(table: pa.Table) -> pa.Table:
+    """Of the sets that list the same run, the one with the smallest key (a) and each other (b)."""
+    rows = np.frombuffer(b"".join(table["runs"].to_pylist()), LISTED)
+    run = np.zeros((len(rows), 8), np.uint8)
+    run[:, :5] = np.ascontiguousarray(rows["run"]).view(np.uint8).reshape(-1, 5)
+    run = run.view("<u8").ravel()
+    order = np.argsort(run)
+    run, keys = run[order], rows["key"][order]
+    first = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+    smallest = np.repeat(np.minimum.reduceat(keys, first), np.diff(first, append=len(keys)))
+    met = np.flatnonzero(smallest != keys)
+    return pa.table({"a": smallest[met], "b": keys[met]}).group_by(["a", "b"]).aggregate([])
 
 
 def lists_of(values: list[np.ndarray]) -> pa.ListArray:
@@ -89,15 +137,14 @@ def lists_of(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *values]))
 
 
-def describe_sets(texts: pa.Array, n: int, percent: int, every_run: bool) -> pa.Array:
-    """Size, key and runs of every text's n-gram set."""
-    sizes, keys, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+def describe_sets(texts: pa.Array, n: int) -> pa.Array:
+    """Size and key of every text's n-gram set."""
+    sizes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for part in slices(texts):
-        members, starts, key = gram_sets(part, n)
+        _, starts, key = gram_sets(part, n)
         sizes.append(np.diff(starts))
         keys.append(key)
-        found += [runs(members[a:b], run_length(percent), every_run) for a, b in zip(starts, starts[1:])]
-    return pa.StructArray.from_arrays([np.concatenate(sizes), np.concatenate(keys), lists_of(found)], ["size", "key", "runs"])
+    return pa.StructArray.from_arrays([np.concatenate(sizes), np.concatenate(keys)], ["size", "key"])
 
 
 def link_sets(table: pa.Table, percent: int) -> pa.Table:
@@ -113,28 +160,29 @@ def link_sets(table: pa.Table, percent: int) -> pa.Table:
     for group in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
         if len(group) > 1:
             sets = [grams[int(i)].values.to_numpy().view(np.uint64) for i in group]
-            found = [runs(s, run_length(percent), every_run=True) for s in sets]
+            found = [runs(s, run_length(percent)) for s in sets]
             links += [(int(keys[group[a]]), int(keys[group[b]])) for a, b in linked_pairs(sets, found, percent)]
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def near_duplicates(docs: DataFrame, n: int = 4, percent: int = 85, every_run: bool = False) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = 4, percent: int = 85, every_run: bool = True) -> DataFrame:
     """(doc_id, size, key, component_id) of every row of ``docs`` (doc_id, text).
 
     ``size`` is the number of different n-grams, ``key`` is equal for equal sets, and
     ``component_id`` the smallest doc_id that links lead to. A text without words links with
     nothing. Rows may repeat. Rows without doc_id link others but never name a component.
-    With ``every_run`` large sets list all of their runs too: no link can be missed, for many times the shuffle.
+    No link is missed, whatever ``every_run`` says: it has no effect any more, and stays for callers that pass it.
     """
-    describe = F.arrow_udf(lambda texts: describe_sets(texts, n, percent, every_run), "size bigint, key bigint, runs array<bigint>")
+    describe = F.arrow_udf(lambda texts: describe_sets(texts, n), "size bigint, key bigint")
     docs = docs.select("doc_id", "text")
     sets = written(docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*"), "gram-sets")
     classes = sets.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("size").alias("size"))
 
-    by_run = sets.where("size > 0").select("key", F.explode("runs").alias("run"))
-    shared = by_run.groupBy("run").agg(F.min("key").alias("a"), F.max("key").alias("z")).where("a <> z")
-    candidates = by_run.join(shared, "run").where("key <> a").select("a", F.col("key").alias("b")).distinct()
+    members = sets.agg(F.sum("size")).first()[0] or 0
+    tasks = math.ceil((members * min(RUN, run_length(percent)) * (100 - percent) / 100 + 1) / TASK_RUNS)
+    listed = docs.select("text").mapInArrow(lambda batches: dealt_runs(batches, n, percent, tasks), "task bigint, runs binary")
+    candidates = listed.groupBy("task").applyInArrow(sets_that_meet, "a bigint, b bigint").distinct()
     groups = written(connected_components(candidates).withColumnRenamed("node", "key").join(classes, "key"), "groups")
 
     # Not declared deterministic, or Spark would compute the sets once to filter and once to keep them.
