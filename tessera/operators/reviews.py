@@ -8,9 +8,13 @@ column to an ``array<double>`` column (or an Arrow UDF around a real network) ca
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +23,7 @@ from tessera.constants import MAX_TOKENS, MISSING_TOKENS, VECTOR_WIDTH
 from tessera.functions.text import as_array, looks_like_object
 
 Encoder = Callable[[Column], Column]
+WORD = re.compile(r"[^\W_]+")
 
 
 def published_text(text: Column) -> Column:
@@ -72,28 +77,21 @@ def hashing_encoder(width: int = VECTOR_WIDTH, seed: int = 42) -> Encoder:
     """A feature-hashing text encoder: signed word counts in ``width`` buckets, L2-normalised.
 
     It stands in for a learned encoder with the same output shape and, like one, runs
-    as an Arrow-batched pandas UDF on the executors.
+    as an Arrow UDF on the executors. Scoring is one too, so both share a Python worker.
     """
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        import re
-
-        import numpy as np
-        import xxhash
-
-        word = re.compile(r"[^\W_]+")
-        out = []
-        for t in texts:
-            v = np.zeros(width)
-            if isinstance(t, str):
-                for w in word.findall(t.lower()):
-                    h = xxhash.xxh64_intdigest(w.encode("utf-8"), seed)
-                    v[h % width] += 1.0 if (h >> 8) & 1 == 0 else -1.0
+    def encode(texts: pa.Array) -> pa.Array:
+        vectors = np.zeros((len(texts), width))
+        for v, text in zip(vectors, texts):
+            for w in WORD.findall(text.as_py().lower()):
+                h = xxhash.xxh64_intdigest(w.encode("utf-8"), seed)
+                v[h % width] += 1.0 if (h >> 8) & 1 == 0 else -1.0
             norm = float(np.sqrt((v * v).sum()))
-            out.append((v / norm if norm > 0 else v).tolist())
-        return pd.Series(out)
+            if norm > 0:
+                v /= norm
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * np.int32(width), vectors.ravel())
 
+    encode = F.arrow_udf(encode, "array<double>")
     return lambda text: encode(F.coalesce(text, F.lit("")))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import counts as ct
 from tessera.operators import frames as fr
+from tessera.operators.models import label_reviews
+from tessera.operators.reviews import hashing_encoder
 from tessera.plans import counts, datasets, models, sentiment, vehicles
 
 RELATIONAL = [
@@ -35,6 +37,13 @@ def test_every_review_is_scored_once(spark, sf001):
         assert _plan(job(spark, sf001)).count("ArrowEvalPython [score") <= 1
 
 
+def test_encoding_and_scoring_share_a_python_worker(spark, sf001):
+    texts = spark.range(3).select(F.col("id").alias("row_id"), F.col("id").cast("string").alias("text"))
+    vectors = texts.withColumn("_vec", hashing_encoder()(F.col("text")))
+    plan = _plan(label_reviews(vectors, models.load(spark, sf001), vec_col="_vec"))
+    assert plan.count("EvalPython") == 1
+
+
 def test_flatten_reads_only_what_it_needs(spark, sf001):
     plan = _plan(vehicles.frame_counts_flatten(spark, sf001))
     assert "ReadSchema: struct<offset:bigint,partition:int,value:binary>" in plan
