@@ -173,7 +173,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))],
             ["lang", "score", "accepted"])
 
-    return docs.withColumn("language", F.arrow_udf(predict, "lang string, score double, accepted boolean")("text"))
+    # Not declared deterministic, or Spark would predict once to filter and once more to keep the language.
+    found = F.arrow_udf(predict, "lang string, score double, accepted boolean").asNondeterministic()
+    return docs.withColumn("language", found("text"))
 
 
 def held_out() -> F.Column:

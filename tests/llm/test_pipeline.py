@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -10,3 +12,12 @@ def test_documents_with_four_fifths_in_common_are_duplicates(spark, scratch, mak
     texts = [prose(200, 1), f"{prose(200, 1)} {prose(40, 2)}", prose(200, 3), f"{prose(200, 3)} {prose(60, 4)}"]
     kept = corpus_pipeline.keep_one_of_each_group(spark, make_docs(texts), scratch)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_documents, corpus_pipeline.keep_known_languages])
+def test_python_sees_each_text_once(spark, scratch, make_docs, prose, capsys, stage):
+    kept = stage(spark, make_docs([prose(60, i) for i in range(9)]), scratch)
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert kept.count() == 9
