@@ -24,7 +24,7 @@ from tessera.sources.tables import read_table
 UNKNOWN = "und"
 FEATURE_BITS = 12
 #: Texts whose counters one step holds, which bounds its memory.
-MOST_TEXTS = 512
+MOST_TEXTS = 128
 LONGEST_GRAM = 3
 CENTROIDS = 4
 MARGIN = 0.6
@@ -33,9 +33,8 @@ MARGIN = 0.6
 @lru_cache(maxsize=1)
 def letter_codes() -> np.ndarray:
     """For every code point the lower-cased letter, or 0 if it is no letter."""
-    points = np.arange(0x110000)
-    codes = np.array([ord(c.lower()[0]) if (c := chr(p)).isalpha() else 0 for p in points], np.uint32)
-    return codes
+    lower = (ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(0x110000)))
+    return np.fromiter(lower, np.uint32, 0x110000)
 
 
 def letters(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +148,8 @@ def train(labelled: DataFrame, sample: int = 3000, k: int = CENTROIDS) -> Langua
         return nothing
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     wanted = F.create_map(*(x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(sample / len(sizes) / n))))
-    grams = F.arrow_udf(gram_rows, "counts binary, letters bigint")
+    # Not declared deterministic, or Spark would count once to filter and once more to keep the counts.
+    grams = F.arrow_udf(gram_rows, "counts binary, letters bigint").asNondeterministic()
     rows = (labelled.where(place < wanted[F.col("lang")]).select("lang", "doc_id", grams("text").alias("g"))
             .where("g.letters > 0").collect())
     rows.sort(key=lambda r: (str(r["doc_id"]), r["g"]["letters"]))

@@ -24,6 +24,8 @@ from tessera.sources.tables import read_table
 IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
 REPEAT_WINDOW = 5
+#: Bytes of text judged at a time. Each takes some sixty bytes of working memory.
+STEP_BYTES = 1 << 18
 
 LINES = "array<bigint>"
 COUNTED_LINES = "array<struct<line: bigint, words: bigint>>"
@@ -44,7 +46,7 @@ def line_hashes(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 def distinct_line_hashes(texts: pa.Array) -> pa.Array:
     """Per text, the distinct hashes of its lines that hold a word, each with its number of words."""
     counts, values, sizes = [np.zeros(1, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for part in slices(texts):
+    for part in slices(texts, STEP_BYTES):
         hashes, words = line_hashes(part)
         keep = words > 0
         pairs, first = np.unique(np.rec.fromarrays([part.line_text[keep], hashes[keep].view(np.int64)]), return_index=True)
@@ -89,7 +91,7 @@ def judge_texts(texts: pa.Array, common: pa.Array) -> pa.Array:
     columns: list[list[np.ndarray]] = [[] for _ in range(7)]
     clean: list[bytes | None] = []
     at = 0
-    for part in slices(texts):
+    for part in slices(texts, STEP_BYTES):
         n = len(part)
         begins = np.flatnonzero((part.data & 0xC0) != 0x80)
         spaces = np.flatnonzero(IS_SPACE[part.data])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
+from tessera.llm import language
 
 
 def test_documents_with_four_fifths_in_common_are_duplicates(spark, scratch, make_docs, prose):
@@ -16,8 +19,18 @@ def test_documents_with_four_fifths_in_common_are_duplicates(spark, scratch, mak
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_documents, corpus_pipeline.keep_known_languages])
 def test_python_sees_each_text_once(spark, scratch, make_docs, prose, capsys, stage):
-    kept = stage(spark, make_docs([prose(60, i) for i in range(9)]), scratch)
+    # Long enough that texts of one made-up language are alike: each stage keeps them all.
+    kept = stage(spark, make_docs([prose(600, i) for i in range(9)]), scratch)
     capsys.readouterr()
     kept.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert kept.count() == 9
+
+
+def test_learning_languages_counts_each_text_once(make_docs, prose, monkeypatch):
+    plans = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or collect(rows))
+    model = language.train(make_docs([prose(60, i) for i in range(9)]))
+    assert list(np.unique(model.languages)) == ["en"]
+    assert plans[-1].count("ArrowEvalPython") == 1
