@@ -71,6 +71,11 @@ class Slice:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __getitem__(self, texts: slice) -> Slice:
+        first, last, _ = texts.indices(len(self))
+        offsets = self.offsets[first : last + 1]
+        return Slice(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def per_text(self, positions: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """Number (or summed weight) of sorted byte positions that fall in each text."""
         at = np.searchsorted(positions, self.offsets)

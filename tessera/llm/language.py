@@ -23,8 +23,9 @@ from tessera.sources.tables import read_table
 
 UNKNOWN = "und"
 FEATURE_BITS = 12
-#: Texts whose counters one step holds, which bounds its memory.
-MOST_TEXTS = 128
+#: Texts compared with the centroids at a time, and texts counted at a time, which takes several times their vectors' memory.
+MOST_TEXTS = 512
+COUNTED_TEXTS = 128
 LONGEST_GRAM = 3
 CENTROIDS = 4
 MARGIN = 0.6
@@ -85,8 +86,13 @@ class LanguageModel:
         """Language, cosine and acceptance of every text."""
         if not len(self.languages):
             return np.full(len(part), UNKNOWN), np.zeros(len(part)), np.zeros(len(part), bool)
-        counts, length = gram_counts(part)
-        cosines = unit_vectors(counts, self.weights) @ self.centroids.T
+        vectors = np.empty((len(part), len(self.weights)), self.weights.dtype)
+        length = np.empty(len(part), np.int64)
+        for at in range(0, len(part), COUNTED_TEXTS):
+            some = slice(at, at + COUNTED_TEXTS)
+            counts, length[some] = gram_counts(part[some])
+            vectors[some] = unit_vectors(counts, self.weights)
+        cosines = vectors @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(part)), best], 0, 1).astype(float)
         some = length > 0
@@ -128,7 +134,7 @@ def fit(counts: np.ndarray, length: np.ndarray, languages: np.ndarray, k: int =
 def gram_rows(texts: pa.Array) -> pa.Array:
     """N-gram counts and number of letters of every text, as packed half-precision numbers."""
     rows = []
-    for part in slices(texts, max_texts=MOST_TEXTS):
+    for part in slices(texts, max_texts=COUNTED_TEXTS):
         counts, length = gram_counts(part)
         rows += [{"counts": c.tobytes(), "letters": int(n)} for c, n in zip(np.minimum(counts, 6e4).astype(np.float16), length)]
     return pa.array(rows, pa.struct([("counts", pa.binary()), ("letters", pa.int64())]))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from tessera.llm import language
+from tessera.llm.arrow_text import slices
 
 
 def test_documents_with_four_fifths_in_common_are_duplicates(spark, scratch, make_docs, prose):
@@ -34,3 +36,11 @@ def test_learning_languages_counts_each_text_once(make_docs, prose, monkeypatch)
     model = language.train(make_docs([prose(60, i) for i in range(9)]))
     assert list(np.unique(model.languages)) == ["en"]
     assert plans[-1].count("ArrowEvalPython") == 1
+
+
+def test_texts_counted_in_steps_have_the_counts_of_the_whole(prose):
+    part, = slices(pa.array([None, "é x", *(prose(9, i) for i in range(9)), ""]))
+    counts, letters = language.gram_counts(part)
+    steps = [language.gram_counts(part[at : at + 5]) for at in range(0, len(part), 5)]
+    assert (np.vstack([s[0] for s in steps]) == counts).all()
+    assert (np.concatenate([s[1] for s in steps]) == letters).all()
